@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventide.functions.lines import click_line, uv_line
 from eventide.functions.timecols import MS_PER_HOUR, bucket_start, ts_to_ms, utc_date
 from eventide.operators import ranking, windows
-from eventide.plans.common import VALID_CLICKS_SQL, sql_floor, sql_ts, write_table
+from eventide.plans.common import VALID_CLICKS_SQL, sql_floor, sql_time_text, sql_ts, write_table
 from eventide.session import use_utc
 from eventide.sources.tables import read_clicks, valid_clicks
 
@@ -248,15 +248,6 @@ FROM ({_URL_COUNTS_SQL})
 
 TOP_URLS_SQL = URL_RANKING_SQL + " WHERE rank <= 3"
 
-_TIME_TEXT = ("strftime(make_timestamp(({x}) * 1000), '%Y-%m-%d %H:%M:%S') || '.' || "
-              "regexp_replace(lpad(CAST(((({x}) % 1000) + 1000) % 1000 AS VARCHAR), 3, '0'), '0{{1,2}}$', '')")
-
-
-def sql_time_text(ms: str) -> str:
-    """DuckDB text of epoch milliseconds in the report-line time format."""
-    return _TIME_TEXT.format(x=ms)
-
-
 CLICK_LINES_SQL = f"""
 SELECT seq, 'Event{{name=''' || coalesce(name, 'null') || ''', url=''' || url || ''', timeStamp='
        || {sql_time_text('ts')} || '}}' AS line

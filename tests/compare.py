@@ -62,7 +62,8 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     got = rows_of_spark(df, columns)
     want = rows_of_duck(con, sql, columns)
     if got != want:
-        missing = [r for r in want if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(want)][:5]
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
     return len(got)
