@@ -266,7 +266,7 @@ _FIRSTS_SQL = """
 WITH a AS (SELECT order_id, arg_min(ts, (ts, seq)) AS app_ts FROM
              (SELECT DISTINCT order_id, ts, seq FROM app_orders WHERE order_id IS NOT NULL AND ts IS NOT NULL)
            GROUP BY order_id),
-p AS (SELECT order_id, arg_min(ts, (ts, seq)) AS pay_ts, arg_min(status, (ts, seq)) AS status FROM
+p AS (SELECT order_id, arg_min(ts, (ts, seq)) AS pay_ts, arg_min_null(status, (ts, seq)) AS status FROM
         (SELECT DISTINCT order_id, status, ts, seq FROM payment_notices WHERE order_id IS NOT NULL AND ts IS NOT NULL)
       GROUP BY order_id)
 """
