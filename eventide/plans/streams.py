@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from eventide.operators.windows import pv_uv, unique_visitors, window_counts
 from eventide.session import new_work_dir, use_stateful_streaming
 from eventide.sources import tables_io
-from eventide.sources.tables import CLICK_LOG_SCHEMA, read_clicks
+from eventide.sources.tables import (APP_ORDERS_SCHEMA, CLICK_LOG_SCHEMA, PAYMENT_NOTICES_SCHEMA, read_clicks,
+                                     read_orders, read_payments)
 from eventide.streaming.clicks import click_stream, hourly_dashboard_stream, ranked_stream
-from eventide.streaming.replay import StreamJob, before_end, end_marker, read_sink, replay
+from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT, RECONCILE_OUTPUT,
+                                           EventTimeTimers, FirstPairMatcher, Reconciler)
+from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, before_end, end_marker, read_sink,
+                                       replay, replay_inputs)
 
 DELAY = "4 hours"
 
@@ -153,3 +157,110 @@ class _ForeachJob(StreamJob):
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+
+
+def stream_event_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
+    """Per-visitor event-time timers 10 s after each click, all pending timers fired at end of input."""
+    def build(stream: DataFrame) -> DataFrame:
+        clicks = click_stream(stream, DELAY, ["name"]).select("name", "seq", F.unix_millis("ts").alias("ms"))
+        fired = clicks.groupBy("name").transformWithStateInPandas(
+            EventTimeTimers(delay_ms), EVENT_TIMER_OUTPUT, "Append", "EventTime")
+        return fired.select("name", "kind", F.timestamp_millis("at_ms").alias("at"), "seq")
+
+    return run_click_job(spark, data_dir, "stream_event_time_timers", build,
+                         keep=lambda b: b.where(before_end("at")))
+
+
+ORDER_DELAY = "10 minutes"
+
+
+def side_stream(raw: DataFrame, side: int) -> DataFrame:
+    """Valid rows of an order or payment stream as ``order_id, side, ms, seq, ts``, one per ``seq``."""
+    valid = raw.where(F.col("order_id").isNotNull() & F.col("ts").isNotNull())
+    rows = valid.select("order_id", F.lit(side).alias("side"), F.col("ts").alias("ms"), "seq",
+                        F.timestamp_millis("ts").alias("ts"))
+    return rows.withWatermark("ts", ORDER_DELAY).dropDuplicates(["seq", "ts"])
+
+
+def _order_inputs(spark: SparkSession, data_dir: str) -> list[Replayed]:
+    order_marker = end_marker(spark, APP_ORDERS_SCHEMA, order_id="", source="", seq=-1)
+    pay_marker = end_marker(spark, PAYMENT_NOTICES_SCHEMA, order_id="", source="", seq=-1)
+    return [Replayed("orders", read_orders(spark, data_dir), "seq", 3, order_marker),
+            Replayed("payments", read_payments(spark, data_dir), "seq", 5, pay_marker)]
+
+
+def _quarantine_job(spark: SparkSession, work: str) -> StreamJob:
+    """Rows without order id or time from both inputs, merged by ``seq`` into quarantine tables."""
+    def build(streams: dict) -> DataFrame:
+        bad = [s.where(F.col("order_id").isNull() | F.col("ts").isNull())
+               .select(F.lit(name).alias("input"), "seq", "order_id", "ts") for name, s in streams.items()]
+        return bad[0].unionByName(bad[1])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        for name in ("orders", "payments"):
+            tables_io.merge_new_keys(spark, batch.where(F.col("input") == name).drop("input"),
+                                     f"{work}/quarantine_{name}", "seq")
+
+    job = _ForeachMulti("order_quarantine", work, APP_ORDERS_SCHEMA, build, sink_name="quarantine",
+                        inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
+    job.merge = merge
+    return job
+
+
+def stream_reconcile_payments(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
+    """Reconcile the order stream against the payment stream, as a long-running keyed job.
+
+    Each input is watermarked 10 minutes behind its own latest time and
+    deduplicated by ``seq``; the connected inputs are grouped by order id and
+    resolved by :class:`~eventide.streaming.processors.Reconciler`. Rows
+    without order id or time go to a quarantine sink.
+    """
+    use_stateful_streaming(spark)
+    work = new_work_dir(spark, "stream_reconcile_payments")
+
+    def build(streams: dict) -> DataFrame:
+        both = side_stream(streams["orders"], 0).unionByName(side_stream(streams["payments"], 1)).drop("ts")
+        out = both.groupBy("order_id").transformWithStateInPandas(
+            Reconciler(order_wait_ms), RECONCILE_OUTPUT, "Append", "EventTime")
+        return out.select("order_id", "outcome", F.timestamp_millis("app_ms").alias("app_ts"),
+                          F.timestamp_millis("pay_ms").alias("pay_ts"), "app_seq", "pay_seq",
+                          F.timestamp_millis("decided_ms").alias("decided_at"))
+
+    job = MultiStreamJob("stream_reconcile_payments", work, APP_ORDERS_SCHEMA, build,
+                         keep=lambda b: b.where(before_end("decided_at")),
+                         inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
+    replay_inputs(spark, work, _order_inputs(spark, data_dir), [job, _quarantine_job(spark, work)])
+    return read_sink(spark, job.sink)
+
+
+def stream_reconcile_unique(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
+    """Streaming match of each order id's first order and first payment within 5 s."""
+    use_stateful_streaming(spark)
+    work = new_work_dir(spark, "stream_reconcile_unique")
+
+    def build(streams: dict) -> DataFrame:
+        both = side_stream(streams["orders"], 0).unionByName(side_stream(streams["payments"], 1)).drop("ts")
+        out = both.groupBy("order_id").transformWithStateInPandas(
+            FirstPairMatcher(order_wait_ms), FIRST_PAIR_OUTPUT, "Append", "EventTime")
+        return out.select("order_id", "outcome", F.timestamp_millis("app_ms").alias("app_ts"),
+                          F.timestamp_millis("pay_ms").alias("pay_ts"),
+                          F.timestamp_millis("decided_ms").alias("decided_at"))
+
+    job = MultiStreamJob("stream_reconcile_unique", work, APP_ORDERS_SCHEMA, build,
+                         keep=lambda b: b.where(before_end("decided_at")),
+                         inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
+    replay_inputs(spark, work, _order_inputs(spark, data_dir), [job])
+    return read_sink(spark, job.sink)
+
+
+class _ForeachMulti(MultiStreamJob):
+    """A multi-input stream job whose sink is a custom per-batch function."""
+
+    merge = None
+
+    def run(self, spark: SparkSession) -> None:
+        query = (self.stream(spark).writeStream.foreachBatch(self.merge)
+                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))

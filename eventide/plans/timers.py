@@ -125,6 +125,8 @@ SELECT name, 'timer', {sql_ts('tat')},
        {sql_ts('CASE WHEN incl >= tat + 1 THEN incl ELSE r END - 1')}, s FROM f
 """
 
+EVENT_TIME_TIMERS_NO_WATERMARK_SQL = f'SELECT name, kind, "at", seq FROM ({EVENT_TIME_TIMERS_SQL})'
+
 TIMER_REPORT_LINES_SQL = f"""
 SELECT kind, seq, name,
        CASE WHEN kind = 'arrival' THEN '数据到达，当前时间为：' ELSE '定时器逻辑触发，当前处理时间为：' END

@@ -48,7 +48,7 @@ def merge_new_keys(spark: SparkSession, batch: DataFrame, table: str, key: str =
     block = F.shiftright(F.col(key), block_bits).alias("key_block")
     fresh = batch.distinct().withColumn("key_block", block)
     if _exists(spark, table):
-        present = spark.read.parquet(table).select("key_block", key)
+        present = spark.read.schema(fresh.schema).parquet(table).select("key_block", key)
         fresh = fresh.join(present, ["key_block", key], "left_anti")
     fresh.write.mode("append").partitionBy("key_block").parquet(table)
 

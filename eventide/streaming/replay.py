@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# 9999-12-31 23:59:59 UTC in epoch milliseconds: the end-of-input marker time.
-END_OF_INPUT_MS = 253_402_300_799_000
+# 2200-01-01 00:00:00 UTC in epoch milliseconds: the end-of-input marker time,
+# far after any real event and still inside pandas' nanosecond timestamp range.
+END_OF_INPUT_MS = 7_258_118_400_000
 
 
 def _order_col(order: str | Column) -> Column:
@@ -130,9 +131,12 @@ class StreamJob:
             reader = reader.option(k, v)
         return reader.load(f"{self.landing}/*")
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return self.build(self.source(spark))
+
     def run(self, spark: SparkSession) -> None:
         """Process everything landed so far, then stop."""
-        query = (self.build(self.source(spark)).writeStream
+        query = (self.stream(spark).writeStream
                  .queryName(f"{self.name}_{abs(hash(self.work)) % 10**8}")
                  .outputMode(self.output_mode)
                  .foreachBatch(batch_folder_writer(self.sink, self.keep))
@@ -170,3 +174,55 @@ def replay(spark: SparkSession, table: DataFrame, jobs: Sequence[StreamJob], ord
             land_slice(marker, landing, len(parts))
         for job in jobs:
             job.run(spark)
+
+
+@dataclass
+class MultiStreamJob(StreamJob):
+    """A streaming query over several landed inputs; ``build`` receives a dict of streams."""
+
+    inputs: dict = field(default_factory=dict)
+
+    def landing_of(self, name: str) -> str:
+        return f"{self.work}/landing_{name}"
+
+    @property
+    def landing(self) -> str:
+        return self.landing_of(next(iter(self.inputs)))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        streams = {n: spark.readStream.schema(schema).format("parquet").load(f"{self.landing_of(n)}/*")
+                   for n, schema in self.inputs.items()}
+        return self.build(streams)
+
+
+@dataclass
+class Replayed:
+    """One input of a multi-input replay: its table, order, number of slices and end marker."""
+
+    name: str
+    table: DataFrame
+    order: str | Column
+    slices: int
+    marker: DataFrame | None = None
+
+
+def replay_inputs(spark: SparkSession, work: str, inputs: Sequence[Replayed], jobs: Sequence[StreamJob]) -> None:
+    """Land several inputs slice by slice, each at its own pace, and run ``jobs`` after each step.
+
+    Step ``i`` lands slice ``i`` of every input that has one, so the inputs
+    reach the jobs in micro-batches of different sizes; the end markers land
+    last, followed by a final run.
+    """
+    parts = {i.name: slices_in_order(i.table, i.order, slice_bounds(i.table, i.order, i.slices)) for i in inputs}
+    for step in range(max(len(p) for p in parts.values())):
+        for i in inputs:
+            if step < len(parts[i.name]):
+                land_slice(parts[i.name][step], f"{work}/landing_{i.name}", step)
+        for job in jobs:
+            job.run(spark)
+    final = max(len(p) for p in parts.values())
+    for i in inputs:
+        if i.marker is not None:
+            land_slice(i.marker, f"{work}/landing_{i.name}", final)
+    for job in jobs:
+        job.run(spark)
