@@ -17,10 +17,12 @@ from eventide.sources import tables_io
 from eventide.sources.tables import (APP_ORDERS_SCHEMA, CLICK_LOG_SCHEMA, PAYMENT_NOTICES_SCHEMA, read_clicks,
                                      read_orders, read_payments)
 from eventide.streaming.clicks import click_stream, hourly_dashboard_stream, ranked_stream
-from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT, RECONCILE_OUTPUT,
-                                           EventTimeTimers, FirstPairMatcher, Reconciler)
-from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, before_end, end_marker, read_sink,
-                                       replay, replay_inputs)
+from eventide.streaming.keyed import connected_process, keyed_process
+from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT, IDLE_REPORT_OUTPUT,
+                                           LATENCY_OUTPUT, RECONCILE_OUTPUT, EventTimeTimers,
+                                           FirstPairMatcher, PaymentLatency, Reconciler, VisitorIdleReport)
+from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, before_end, end_marker,
+                                       progress_rows, read_sink, replay, replay_inputs)
 
 DELAY = "4 hours"
 
@@ -162,7 +164,8 @@ class _ForeachJob(StreamJob):
 def stream_event_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """Per-visitor event-time timers 10 s after each click, all pending timers fired at end of input."""
     def build(stream: DataFrame) -> DataFrame:
-        clicks = click_stream(stream, DELAY, ["name"]).select("name", "seq", F.unix_millis("ts").alias("ms"))
+        clicks = (click_stream(stream, DELAY, ["name"]).where(before_end("ts"))
+                  .select("name", "seq", F.unix_millis("ts").alias("ms")))
         fired = clicks.groupBy("name").transformWithStateInPandas(
             EventTimeTimers(delay_ms), EVENT_TIMER_OUTPUT, "Append", "EventTime")
         return fired.select("name", "kind", F.timestamp_millis("at_ms").alias("at"), "seq")
@@ -174,12 +177,19 @@ def stream_event_time_timers(spark: SparkSession, data_dir: str, delay_ms: int =
 ORDER_DELAY = "10 minutes"
 
 
-def side_stream(raw: DataFrame, side: int) -> DataFrame:
-    """Valid rows of an order or payment stream as ``order_id, side, ms, seq, ts``, one per ``seq``."""
+def side_stream(raw: DataFrame, side: int, payload=()) -> DataFrame:
+    """Valid rows of an order or payment stream as ``order_id, side, ms, seq, *payload, ts``.
+
+    One row per ``seq``, watermarked 10 minutes behind the input's latest
+    time; the end-of-input marker advances the watermark and is then
+    filtered out on its event time, which keeps the filter above the
+    watermark.
+    """
     valid = raw.where(F.col("order_id").isNotNull() & F.col("ts").isNotNull())
-    rows = valid.select("order_id", F.lit(side).alias("side"), F.col("ts").alias("ms"), "seq",
+    rows = valid.select("order_id", F.lit(side).alias("side"), F.col("ts").alias("ms"), "seq", *payload,
                         F.timestamp_millis("ts").alias("ts"))
-    return rows.withWatermark("ts", ORDER_DELAY).dropDuplicates(["seq", "ts"])
+    deduped = rows.withWatermark("ts", ORDER_DELAY).dropDuplicates(["seq", "ts"])
+    return deduped.where(before_end("ts"))
 
 
 def _order_inputs(spark: SparkSession, data_dir: str) -> list[Replayed]:
@@ -264,3 +274,77 @@ class _ForeachMulti(MultiStreamJob):
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+
+
+def keyed_process_custom(spark: SparkSession, data_dir: str, idle_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """A user-supplied keyed process function over the click stream: per-visitor activity reports.
+
+    :class:`~eventide.streaming.processors.VisitorIdleReport` keeps value
+    state per visitor and one event-time timer that each click moves; when a
+    visitor has been quiet for ``idle_ms`` it reports the activity since the
+    previous report.
+    """
+    def build(stream: DataFrame) -> DataFrame:
+        clicks = (click_stream(stream, DELAY).where(before_end("ts"))
+                  .select("name", "url", F.unix_millis("ts").alias("ms")))
+        out = keyed_process(clicks, ["name"], VisitorIdleReport(idle_ms), IDLE_REPORT_OUTPUT)
+        return out.select("name", F.timestamp_millis("first_ms").alias("first_ts"),
+                          F.timestamp_millis("last_ms").alias("last_ts"), "clicks", "last_url")
+
+    return run_click_job(spark, data_dir, "keyed_process_custom", build, keep=None)
+
+
+def two_input_process_custom(spark: SparkSession, data_dir: str, timeout_ms: int = 24 * 3600 * 1000) -> DataFrame:
+    """A user-supplied two-input process function over connected orders and payments.
+
+    :class:`~eventide.streaming.processors.PaymentLatency` shares per-order
+    state between both inputs: the first successful payment after the
+    order reports its latency, and a timer one day after the order reports
+    it unpaid.
+    """
+    use_stateful_streaming(spark)
+    work = new_work_dir(spark, "two_input_process_custom")
+
+    def build(streams: dict) -> DataFrame:
+        orders = side_stream(streams["orders"], 0).drop("side", "ts")
+        payments = side_stream(streams["payments"], 1, ["status"]).drop("side", "ts")
+        out = connected_process(orders, payments, "order_id", PaymentLatency(timeout_ms), LATENCY_OUTPUT)
+        return out.select("order_id", "outcome", F.timestamp_millis("order_ms").alias("order_ts"),
+                          F.timestamp_millis("paid_ms").alias("paid_ts"), "latency_ms")
+
+    job = MultiStreamJob("two_input_process_custom", work, APP_ORDERS_SCHEMA, build,
+                         inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
+    replay_inputs(spark, work, _order_inputs(spark, data_dir), [job])
+    return read_sink(spark, job.sink)
+
+
+def stream_late_click_drops(spark: SparkSession, data_dir: str, slices: int = 12) -> DataFrame:
+    """Clicks a zero-tolerance 10 s window stream drops as late, counted per micro-batch.
+
+    The click stream is watermarked 1 ms behind its latest event time (the
+    smallest delay Spark keeps a row at the maximum with), and each batch's
+    progress reports how many rows its stateful steps dropped as late.
+    """
+    use_stateful_streaming(spark)
+    name = "stream_late_click_drops"
+    job = StreamJob(name, new_work_dir(spark, name), CLICK_LOG_SCHEMA,
+                    lambda s: window_counts(click_stream(s, "1 millisecond", ["name"]), ["name"], TEN),
+                    keep=_keep_windows)
+    marker = end_marker(spark, CLICK_LOG_SCHEMA, seq=-1, url="")
+    replay(spark, read_clicks(spark, data_dir), [job], arrival_order(), slices, None, marker)
+    return spark.createDataFrame(progress_rows(job.progress),
+                                 "batch_id long, input_rows long, dropped_rows long, watermark string")
+
+
+
+# ---------------------------------------------------------------- reference SQL
+
+KEYED_PROCESS_CUSTOM_SQL = """
+WITH v AS (SELECT DISTINCT seq, name, url, ts FROM click_log WHERE ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY name ORDER BY ts, url) > 1800000 THEN 1 ELSE 0 END AS brk
+      FROM v),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY name ORDER BY ts, url ROWS UNBOUNDED PRECEDING) AS stretch FROM g)
+SELECT name, make_timestamp(min(ts) * 1000) AS first_ts, make_timestamp(max(ts) * 1000) AS last_ts,
+       count(*) AS clicks, arg_max(url, (ts, url)) AS last_url
+FROM s GROUP BY name, stretch
+"""

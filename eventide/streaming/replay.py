@@ -112,6 +112,7 @@ class StreamJob:
     keep: Callable[[DataFrame], DataFrame] | None = None
     sink_name: str = "sink"
     options: dict = field(default_factory=dict)
+    progress: list = field(default_factory=list)
 
     @property
     def landing(self) -> str:
@@ -150,6 +151,7 @@ class StreamJob:
                 query.stop()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+        self.progress.extend(query.recentProgress)
 
 
 def replay(spark: SparkSession, table: DataFrame, jobs: Sequence[StreamJob], order: str | Column = "seq",
@@ -226,3 +228,19 @@ def replay_inputs(spark: SparkSession, work: str, inputs: Sequence[Replayed], jo
             land_slice(i.marker, f"{work}/landing_{i.name}", final)
     for job in jobs:
         job.run(spark)
+
+
+def progress_rows(progress: Sequence) -> list[tuple]:
+    """``(batch_id, input_rows, rows dropped by the watermark, watermark)`` per reported batch."""
+    def get(obj, name, default=None):
+        if isinstance(obj, dict):
+            return obj.get(name, default)
+        return getattr(obj, name, default)
+
+    rows = {}
+    for p in progress:
+        ops = get(p, "stateOperators", []) or []
+        dropped = sum(int(get(op, "numRowsDroppedByWatermark", 0) or 0) for op in ops)
+        event_time = get(p, "eventTime", {}) or {}
+        rows[int(get(p, "batchId"))] = (int(get(p, "numInputRows", 0) or 0), dropped, event_time.get("watermark"))
+    return [(b, *v) for b, v in sorted(rows.items())]
