@@ -82,8 +82,7 @@ def order_payment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both inputs as one ordered timeline per order id, the input of reconciliation."""
     app, pay = _inputs(spark, data_dir, (), ["status"])
     line = rec.connect(app, pay, "order_id", (), ["status"])
-    return line.select("order_id", F.row_number().over(rec.timeline_order()).cast("long").alias("position"),
-                       "side", "ts", "seq", "status")
+    return rec.positions(line, "order_id").select("order_id", "position", "side", "ts", "seq", "status")
 
 
 def _delays(spark: SparkSession, data_dir: str, pay_carry=()) -> DataFrame:

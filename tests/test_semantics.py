@@ -146,12 +146,12 @@ def step_model(rows, wait):
     return sorted(out, key=repr)
 
 
-def run_reconcile(spark, rows, wait):
+def run_reconcile(spark, rows, wait, **split):
     df = spark.createDataFrame(rows, "order_id string, side string, ms long, seq long")
     df = df.withColumn("ts", F.timestamp_millis("ms"))
     app = df.where("side = 'app'").select("order_id", "ts", "seq")
     pay = df.where("side = 'payment'").select("order_id", "ts", "seq")
-    out = reconcile.reconcile(app, pay, "order_id", wait)
+    out = reconcile.reconcile(app, pay, "order_id", wait, **split)
     got = ms_cols(out, "order_id", "outcome", "app_ts", "pay_ts", "app_seq", "pay_seq", "decided_at").collect()
     return sorted((tuple(r) for r in got), key=repr)
 
@@ -192,6 +192,31 @@ def test_reconcile_matches_step_model_on_random_rows(spark, seed):
         assert run_reconcile(spark, rows, wait) == step_model(rows, wait)
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+def test_reconcile_with_hot_keys_split_by_time_matches_step_model(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(f"k{rnd.randrange(6)}", rnd.choice(["app", "payment"]), rnd.randrange(0, 60) * 500, i)
+            for i in range(500)]
+    for wait in (5000, 0, 12000):
+        assert run_reconcile(spark, rows, wait, hot_rows=3, split_ms=2000) == step_model(rows, wait)
+
+
+def test_timeline_positions_of_split_hot_keys(spark):
+    rnd = random.Random(11)
+    rows = [(f"k{rnd.randrange(4)}", rnd.choice(["app", "payment"]), rnd.randrange(0, 40) * 500, i)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "order_id string, side string, ms long, seq long") \
+        .withColumn("ts", F.timestamp_millis("ms"))
+    app = df.where("side = 'app'").select("order_id", "ts", "seq")
+    pay = df.where("side = 'payment'").select("order_id", "ts", "seq")
+    line = reconcile.connect(app, pay)
+    split = {(r.order_id, r.seq, r.side): r.position
+             for r in reconcile.positions(line, "order_id", hot_rows=3, split_ms=3000).collect()}
+    whole = {(r.order_id, r.seq, r.side): r.position
+             for r in reconcile.positions(line, "order_id", hot_rows=10 ** 9).collect()}
+    assert split == whole and len(whole) == 300
+
+
 def test_reconcile_unique_is_reconcile_on_unique_keys(spark):
     rnd = random.Random(9)
     rows = []
