@@ -11,10 +11,11 @@ the number of buckets.
 A timer at time ``t`` fires at the first watermark ``>= t``. The watermark
 rises only at "record" rows, whose time exceeds all earlier times, and the
 first watermark reaching ``t`` is one below the earliest record time
-``>= t + 1``. That forward as-of lookup runs per one-second bucket of time:
-a bucket holds at most 1000 distinct record times, and a bucket with no
+``>= t + 1``. That forward as-of lookup runs per ten-second bucket of time:
+a bucket holds at most 10,000 distinct record times, and a bucket with no
 answer takes the earliest record of the next non-empty bucket, from a table
-with one row per non-empty second.
+with one row per non-empty bucket (about 60,000 for a week, whatever the
+number of clicks).
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_ms, floor_ms, ms_to_ts, ts_to_ms
+from eventide.session import shared_dir
 
 SEQ_BUCKET = 1 << 17
-TIME_BUCKET_MS = 1000
+TIME_BUCKET_MS = 10_000
 
 
 def prior_max(df: DataFrame, value: str, order: str = "seq", out: str = "prior_max",
@@ -119,7 +121,12 @@ def event_time_timers(clicks: DataFrame, keys: Sequence[str], delay: int | str =
     smallest of the rows that set it.
     """
     delay_ms = duration_ms(delay)
-    traced = with_watermark_trace(clicks, 0, order, bucket_width)
+    shared_dir(clicks.sparkSession)
+    # Arrivals, timers and record times all read the traced rows: write them
+    # once to the shared checkpoint folder instead of recomputing the scan,
+    # the deduplicating shuffle and the scan windows for every branch.
+    traced = (with_watermark_trace(clicks, 0, order, bucket_width)
+              .select(*keys, order, "ts", "ms", "prior_max", "watermark").checkpoint())
     arrivals = traced.select(*keys, F.lit("arrival").alias("kind"), F.col("ts").alias("at"),
                              "watermark", order)
     incl = F.greatest("prior_max", "ms")

@@ -11,7 +11,7 @@ for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.lines import click_line, uv_line
@@ -152,10 +152,10 @@ def hot_visitor_windows(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     """The ``n`` most active visitors of each hour and their share of its clicks."""
     clicks = _clicks(spark, data_dir, ["name"]).withColumn("window_start", bucket_start("ts", MS_PER_HOUR))
     counts = clicks.groupBy("window_start", "name").agg(F.count(F.lit(1)).alias("clicks"))
-    with_total = counts.withColumn("total", F.sum("clicks").over(Window.partitionBy("window_start")))
-    ranked = ranking.rank_counts(with_total, ["window_start"], "name", n=n, nulls_last=True)
-    return ranked.select("window_start", "rank", "name", "clicks",
-                         (F.col("clicks") / F.col("total")).alias("share"))
+    totals = counts.groupBy("window_start").agg(F.sum("clicks").alias("total"))
+    ranked = ranking.rank_counts(counts, ["window_start"], "name", n=n, nulls_last=True)
+    return ranked.join(totals, "window_start").select(
+        "window_start", "rank", "name", "clicks", (F.col("clicks") / F.col("total")).alias("share"))
 
 
 def visitor_last_page(spark: SparkSession, data_dir: str) -> DataFrame:

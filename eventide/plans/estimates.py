@@ -9,7 +9,7 @@ beyond the sketch's error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import MS_PER_HOUR, bucket_start, ms_to_ts, ts_to_ms, utc_date
@@ -71,13 +71,14 @@ def approx_top_urls(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
     Counts are aggregated per task before the shuffle and then exactly, so
     every estimate equals the true count, well inside the allowed error; the
-    per-hour total comes from the same shuffle. At most ``1 / share`` rows
-    per hour.
+    per-hour totals are summed from the same counts (one row per hour). At
+    most ``1 / share`` rows per hour.
     """
     clicks = _clicks(spark, data_dir, ["url"]).withColumn("window_start", bucket_start("ts", MS_PER_HOUR))
     counts = clicks.groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("clicks_estimate"))
-    with_total = counts.withColumn("n", F.sum("clicks_estimate").over(Window.partitionBy("window_start")))
-    return (with_total.where(F.col("clicks_estimate") >= F.col("n") * F.lit(share))
+    totals = counts.groupBy("window_start").agg(F.sum("clicks_estimate").alias("n"))
+    return (counts.join(totals, "window_start")
+            .where(F.col("clicks_estimate") >= F.col("n") * F.lit(share))
             .select("window_start", "url", "clicks_estimate"))
 
 

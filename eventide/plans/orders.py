@@ -111,14 +111,25 @@ def payment_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.join(median, "day")
 
 
-def lower_quantile(df: DataFrame, group: str, value: str, q: float) -> DataFrame:
-    """The ceil(q * n)-th smallest ``value`` per ``group``, exactly, as ``group, value``."""
-    hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("k"))
-    upto = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group)
-    cum = (hist.withColumn("cum", F.sum("k").over(upto))
-           .withColumn("n", F.sum("k").over(whole)))
-    reached = cum.where(F.col("cum") >= F.ceil(F.col("n") * F.lit(q)))
+def lower_quantile(df: DataFrame, group: str, value: str, q: float, coarse: int = 1000) -> DataFrame:
+    """The ceil(q * n)-th smallest ``value`` per ``group``, exactly, as ``group, value``.
+
+    Two histogram passes instead of a sort of each group: counts per coarse
+    bucket of ``coarse`` units locate the bucket holding the wanted rank, then
+    only that bucket's distinct values are counted. Each window sees at most
+    one row per coarse bucket or per distinct value inside one bucket.
+    """
+    rows = df.select(group, value, F.floor(F.col(value) / F.lit(coarse)).cast("long").alias("_c"))
+    per_bucket = rows.groupBy(group, "_c").agg(F.count(F.lit(1)).alias("k"))
+    upto = Window.partitionBy(group).orderBy("_c").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (per_bucket.withColumn("cum", F.sum("k").over(upto))
+           .withColumn("n", F.sum("k").over(Window.partitionBy(group)))
+           .withColumn("want", F.ceil(F.col("n") * F.lit(q))))
+    chosen = (cum.where((F.col("cum") >= F.col("want")) & (F.col("cum") - F.col("k") < F.col("want")))
+              .select(group, "_c", (F.col("want") - (F.col("cum") - F.col("k"))).alias("rank_in")))
+    inside = rows.join(chosen, [group, "_c"]).groupBy(group, value, "rank_in").agg(F.count(F.lit(1)).alias("k"))
+    inner = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    reached = inside.withColumn("cum", F.sum("k").over(inner)).where(F.col("cum") >= F.col("rank_in"))
     return reached.groupBy(group).agg(F.min(value).alias("value"))
 
 

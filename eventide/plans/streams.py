@@ -8,6 +8,8 @@ received. Checkpoints and sinks live in the shared folder.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from eventide.sources.tables import (APP_ORDERS_SCHEMA, CLICK_LOG_SCHEMA, PAYMEN
 from eventide.streaming.clicks import click_stream, hourly_dashboard_stream, ranked_stream
 from eventide.streaming.keyed import connected_process, keyed_process
 from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT, IDLE_REPORT_OUTPUT,
-                                           LATENCY_OUTPUT, RECONCILE_OUTPUT, EventTimeTimers,
-                                           FirstPairMatcher, PaymentLatency, Reconciler, VisitorIdleReport)
-from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, before_end, end_marker,
-                                       progress_rows, read_sink, replay, replay_inputs)
+                                           LATENCY_OUTPUT, PROCESSING_TIMER_OUTPUT, RECONCILE_OUTPUT,
+                                           EventTimeTimers, FirstPairMatcher, PaymentLatency,
+                                           ProcessingTimeTimers, Reconciler, VisitorIdleReport)
+from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, before_end, end_marker, land_slice,
+                                       progress_rows, read_sink, replay, replay_inputs, slice_bounds,
+                                       slices_in_order)
 
 DELAY = "4 hours"
 
@@ -337,6 +341,67 @@ def stream_late_click_drops(spark: SparkSession, data_dir: str, slices: int = 12
 
 
 
+def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
+                                  buckets: int = 16, slices: int = 3, wait_s: int = 90) -> DataFrame:
+    """Live processing-time timers: each click's arrival on the stream and a timer ``delay_ms`` later.
+
+    Arrival is the micro-batch's processing time. Rows are spread over
+    ``buckets`` keys rather than one global key, so no task takes the whole
+    stream; timers of equal time from different buckets are merged into one
+    at the sink, as a single global key fires them once. Deliveries count
+    once per ``seq`` (copies share their ``received_at``). The landed slices
+    are read one file per micro-batch on a one-second processing-time
+    trigger; the query is stopped once every click has arrived and every
+    timer has fired, or after ``wait_s`` seconds.
+    """
+    use_stateful_streaming(spark)
+    work = new_work_dir(spark, "stream_processing_time_timers")
+    arrivals, timers_table = f"{work}/arrivals", f"{work}/timers"
+
+    def build(stream: DataFrame) -> DataFrame:
+        keyed = (stream.select("seq", "received_at").withWatermark("received_at", "1 hour")
+                 .dropDuplicates(["seq", "received_at"])
+                 .select("seq", F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("bucket")))
+        return keyed.groupBy("bucket").transformWithStateInPandas(
+            ProcessingTimeTimers(delay_ms), PROCESSING_TIMER_OUTPUT, "Append", "ProcessingTime")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tables_io.merge_new_keys(spark, batch.where(F.col("kind") == "arrival").select("seq", "at_ms"),
+                                 arrivals, "seq")
+        due = batch.where(F.col("kind") == "timer").groupBy("at_ms").agg(F.min("seq").alias("seq"))
+        tables_io.merge_new_keys(spark, due, timers_table, "at_ms")
+
+    table = read_clicks(spark, data_dir)
+    landing = f"{work}/landing"
+    for i, part in enumerate(slices_in_order(table, arrival_order(), slice_bounds(table, arrival_order(), slices))):
+        land_slice(part, landing, i)
+    source = (spark.readStream.schema(CLICK_LOG_SCHEMA).format("parquet").option("maxFilesPerTrigger", 1)
+              .load(f"{landing}/*"))
+    query = (build(source).writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(processingTime="1 second").start())
+    expected = table.select("seq").distinct().count()
+    try:
+        deadline = time.time() + wait_s
+        while time.time() < deadline and query.isActive:
+            time.sleep(2)
+            if _timers_done(spark, arrivals, timers_table, expected):
+                break
+    finally:
+        query.stop()
+    arrived = spark.read.parquet(arrivals).select(F.lit("arrival").alias("kind"), "at_ms", "seq")
+    due = spark.read.parquet(timers_table).select(F.lit("timer").alias("kind"), "at_ms", "seq")
+    return arrived.unionByName(due).select("kind", F.timestamp_millis("at_ms").alias("at"), "seq")
+
+
+def _timers_done(spark: SparkSession, arrivals: str, timers_table: str, expected: int) -> bool:
+    if not (tables_io._exists(spark, arrivals) and tables_io._exists(spark, timers_table)):
+        return False
+    arrived = spark.read.parquet(arrivals)
+    if arrived.count() < expected:
+        return False
+    return spark.read.parquet(timers_table).count() >= arrived.select("at_ms").distinct().count()
+
+
 # ---------------------------------------------------------------- reference SQL
 
 KEYED_PROCESS_CUSTOM_SQL = """

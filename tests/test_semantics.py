@@ -6,6 +6,7 @@ Inputs are small hand-built rows; times are epoch milliseconds.
 from __future__ import annotations
 
 import heapq
+import math
 import random
 from collections import defaultdict
 
@@ -247,3 +248,44 @@ def test_time_text_and_lines(spark):
     tup = spark.createDataFrame([("order-1", "app", 1000)], "o string, s string, t long") \
         .select(tuple_text("o", "s", "t").alias("x")).first().x
     assert tup == "(order-1,app,1000)"
+
+
+# ---------------------------------------------------------------- user hooks
+
+def test_window_reduce_hook_is_split_and_merged(spark):
+    out = windows.window_reduce(clicks_df(spark), ["name"], "10 seconds", F.col("seq"),
+                                lambda a, b: F.greatest(a, b), parts=3)
+    got = as_ms(ms_cols(out, "window_start", "name", "value", "rows").collect(), "window_start", "name", "value", "rows")
+    assert got == [(0, "Alice", 4, 3), (0, "Bob", 1, 1), (0, "Cary", 3, 1), (10000, "Bob", 7, 3),
+                   (20000, "Mary", 8, 1)]
+
+
+def test_window_aggregate_hook_with_finisher(spark):
+    out = windows.window_aggregate(
+        clicks_df(spark), ["name"], "10 seconds", "5 seconds", [F.count(F.lit(1)).alias("n")],
+        finish=lambda df: df.withColumn("span_ms", F.unix_millis("window_end") - F.unix_millis("window_start")))
+    rows = out.collect()
+    assert sum(r.n for r in rows) == 2 * len(CLICKS) and {r.span_ms for r in rows} == {10000}
+
+
+def test_window_apply_hook_sees_whole_groups(spark):
+    def distinct_pages(pdf):
+        return pdf.groupby(["window_start", "name"]).agg(pages=("url", "nunique")).reset_index()
+
+    out = windows.window_apply(clicks_df(spark), ["name"], "10 seconds", distinct_pages,
+                               "window_start timestamp, name string, pages long")
+    got = as_ms(ms_cols(out, "window_start", "name", "pages").collect(), "window_start", "name", "pages")
+    assert (0, "Alice", 2) in got and (10000, "Bob", 2) in got
+
+
+def test_lower_quantile_is_exact(spark):
+    from eventide.plans.orders import lower_quantile
+    rnd = random.Random(3)
+    rows = [("d1", rnd.randrange(-3000, 90000)) for _ in range(501)] + [("d2", 5)] * 3 + [("d3", -7)] + \
+           [("d4", v) for v in (999, 1000, 1000, 1999, 2000)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    for q in (0.5, 0.9, 0.01):
+        got = {r.g: r.value for r in lower_quantile(df, "g", "v", q, coarse=1000).collect()}
+        for g in {r[0] for r in rows}:
+            values = sorted(v for k, v in rows if k == g)
+            assert got[g] == values[math.ceil(q * len(values)) - 1]
