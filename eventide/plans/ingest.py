@@ -128,8 +128,8 @@ def upsert_order_status(spark: SparkSession, root: str, orders: DataFrame, payme
     version of the table. Applying a batch twice changes nothing.
     """
     o_table, p_table, status = f"{root}/orders", f"{root}/payments", f"{root}/status"
-    known_o = tables_io.read_merged(spark, o_table).select("seq") if tables_io._exists(spark, o_table) else None
-    known_p = tables_io.read_merged(spark, p_table).select("seq") if tables_io._exists(spark, p_table) else None
+    known_o = tables_io.read_merged(spark, o_table).select("seq") if tables_io.exists(spark, o_table) else None
+    known_p = tables_io.read_merged(spark, p_table).select("seq") if tables_io.exists(spark, p_table) else None
     new_o = orders.distinct() if known_o is None else orders.distinct().join(known_o, "seq", "left_anti")
     new_p = payments.distinct() if known_p is None else payments.distinct().join(known_p, "seq", "left_anti")
     touched_path = new_work_dir(spark, "touched")

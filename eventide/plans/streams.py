@@ -116,7 +116,7 @@ def stream_tap_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     use_stateful_streaming(spark)
     work = new_work_dir(spark, "stream_tap_user_clicks")
     raw_copy = StreamJob("tap_raw", work, CLICK_LOG_SCHEMA, lambda s: s, sink_name="raw",
-                         keep=lambda b: b.where(F.col("ts").isNull() | (F.col("seq") != -1)))
+                         keep=lambda b: b.where(F.col("ts").isNull() | before_end(F.timestamp_millis("ts"))))
     counts = StreamJob("tap_counts", work, CLICK_LOG_SCHEMA,
                        lambda s: window_counts(click_stream(s, DELAY, ["name"]), ["name"], TEN),
                        sink_name="counts", keep=_keep_windows)
@@ -138,10 +138,9 @@ def stream_click_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, quarantine = f"{work}/clean", f"{work}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        real = batch.where(F.col("seq") != -1)
-        tables_io.merge_new_keys(spark, real.where(F.col("ts").isNotNull()).select(
+        tables_io.merge_new_keys(spark, batch.where(F.col("ts").isNotNull()).select(
             "seq", "name", "url", F.timestamp_millis("ts").alias("ts"), "received_at"), clean, "seq")
-        tables_io.merge_new_keys(spark, real.where(F.col("ts").isNull()), quarantine, "seq")
+        tables_io.merge_new_keys(spark, batch.where(F.col("ts").isNull()), quarantine, "seq")
 
     job = _ForeachJob("stream_click_sink", work, CLICK_LOG_SCHEMA, lambda s: s, merge=merge)
     replay(spark, read_clicks(spark, data_dir), [job], arrival_order(), 2, None, None)
@@ -394,7 +393,7 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
 
 
 def _timers_done(spark: SparkSession, arrivals: str, timers_table: str, expected: int) -> bool:
-    if not (tables_io._exists(spark, arrivals) and tables_io._exists(spark, timers_table)):
+    if not (tables_io.exists(spark, arrivals) and tables_io.exists(spark, timers_table)):
         return False
     arrived = spark.read.parquet(arrivals)
     if arrived.count() < expected:

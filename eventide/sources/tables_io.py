@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 20
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,7 +48,7 @@ def merge_new_keys(spark: SparkSession, batch: DataFrame, table: str, key: str =
     """
     block = F.shiftright(F.col(key), block_bits).alias("key_block")
     fresh = batch.distinct().withColumn("key_block", block)
-    if _exists(spark, table):
+    if exists(spark, table):
         present = spark.read.schema(fresh.schema).parquet(table).select("key_block", key)
         fresh = fresh.join(present, ["key_block", key], "left_anti")
     fresh.write.mode("append").partitionBy("key_block").parquet(table)
@@ -59,7 +60,7 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
     done = [int(d.split("=", 1)[1]) for d in _list_dirs(spark, table)
-            if d.startswith("version=") and _exists(spark, f"{table}/{d}/_SUCCESS")]
+            if d.startswith("version=") and exists(spark, f"{table}/{d}/_SUCCESS")]
     return max(done) if done else None
 
 
