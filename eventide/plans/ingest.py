@@ -165,7 +165,8 @@ def order_payment_status_upsert(spark: SparkSession, data_dir: str, out: str | N
 # ---------------------------------------------------------------- reference SQL
 
 INGEST_CLICKS_SQL = f"""
-SELECT DISTINCT seq, name, url, {sql_ts('ts')} AS ts, received_at FROM click_log WHERE ts IS NOT NULL
+SELECT DISTINCT seq, name, url, {sql_ts('ts')} AS ts, received_at AT TIME ZONE 'UTC' AS received_at
+FROM click_log WHERE ts IS NOT NULL
 """
 
 MERGE_CLICK_BATCHES_SQL = INGEST_CLICKS_SQL

@@ -136,7 +136,7 @@ FROM ({EVENT_TIME_TIMERS_SQL})
 """
 
 PROCESSING_TIME_TIMERS_SQL = """
-WITH d AS (SELECT DISTINCT seq, received_at FROM click_log)
+WITH d AS (SELECT DISTINCT seq, received_at AT TIME ZONE 'UTC' AS received_at FROM click_log)
 SELECT 'arrival' AS kind, received_at AS "at", seq FROM d
 UNION ALL
 SELECT 'timer', received_at + INTERVAL 10 SECOND, min(seq) FROM d GROUP BY received_at + INTERVAL 10 SECOND
