@@ -341,7 +341,7 @@ def stream_late_click_drops(spark: SparkSession, data_dir: str, slices: int = 12
 
 
 def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
-                                  buckets: int = 16, slices: int = 3, wait_s: int = 90) -> DataFrame:
+                                  buckets: int = 16, slices: int = 3, wait_s: int = 900) -> DataFrame:
     """Live processing-time timers: each click's arrival on the stream and a timer ``delay_ms`` later.
 
     Arrival is the micro-batch's processing time. Rows are spread over
@@ -379,14 +379,18 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
     query = (build(source).writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(processingTime="1 second").start())
     expected = table.select("seq").distinct().count()
+    done = False
     try:
         deadline = time.time() + wait_s
-        while time.time() < deadline and query.isActive:
+        while time.time() < deadline and query.isActive and not done:
             time.sleep(2)
-            if _timers_done(spark, arrivals, timers_table, expected):
-                break
+            done = _timers_done(spark, arrivals, timers_table, expected)
     finally:
         query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    if not done:
+        raise TimeoutError(f"not every click arrived and every timer fired within {wait_s} s")
     arrived = spark.read.parquet(arrivals).select(F.lit("arrival").alias("kind"), "at_ms", "seq")
     due = spark.read.parquet(timers_table).select(F.lit("timer").alias("kind"), "at_ms", "seq")
     return arrived.unionByName(due).select("kind", F.timestamp_millis("at_ms").alias("at"), "seq")
