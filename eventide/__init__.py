@@ -1,0 +1 @@
+"""Event-time clickstream analytics and order/payment reconciliation on Apache Spark."""

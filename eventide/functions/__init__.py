@@ -1,0 +1 @@
+"""Column helpers: epoch-millisecond time arithmetic and report-line rendering."""

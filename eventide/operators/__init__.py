@@ -1,0 +1 @@
+"""DataFrame operators: windows, rankings, watermarks and timers, reconciliation, sampling."""

@@ -391,18 +391,23 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
         raise RuntimeError(str(query.exception()))
     if not done:
         raise TimeoutError(f"not every click arrived and every timer fired within {wait_s} s")
-    arrived = spark.read.parquet(arrivals).select(F.lit("arrival").alias("kind"), "at_ms", "seq")
-    due = spark.read.parquet(timers_table).select(F.lit("timer").alias("kind"), "at_ms", "seq")
+    arrived = _read_timer_table(spark, arrivals).select(F.lit("arrival").alias("kind"), "at_ms", "seq")
+    due = _read_timer_table(spark, timers_table).select(F.lit("timer").alias("kind"), "at_ms", "seq")
     return arrived.unionByName(due).select("kind", F.timestamp_millis("at_ms").alias("at"), "seq")
 
 
+def _read_timer_table(spark: SparkSession, path: str) -> DataFrame:
+    """A merged arrival or timer table; it may hold no data file yet."""
+    return spark.read.schema("seq long, at_ms long, key_block long").parquet(path)
+
+
 def _timers_done(spark: SparkSession, arrivals: str, timers_table: str, expected: int) -> bool:
     if not (tables_io.exists(spark, arrivals) and tables_io.exists(spark, timers_table)):
         return False
-    arrived = spark.read.parquet(arrivals)
+    arrived = _read_timer_table(spark, arrivals)
     if arrived.count() < expected:
         return False
-    return spark.read.parquet(timers_table).count() >= arrived.select("at_ms").distinct().count()
+    return _read_timer_table(spark, timers_table).count() >= arrived.select("at_ms").distinct().count()
 
 
 # ---------------------------------------------------------------- reference SQL
