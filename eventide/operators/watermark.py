@@ -3,10 +3,10 @@
 The watermark of a stream with zero out-of-order tolerance is the greatest
 event time seen so far minus 1 ms. Over a table in arrival order (``seq``)
 that is a running maximum, which a plain ``Window.orderBy`` would compute in
-a single task. Here it is a two-level scan instead: a running maximum inside
-fixed-width ``seq`` buckets (one window partition per bucket) plus an
-exclusive prefix maximum over the per-bucket maxima, a table whose size is
-the number of buckets.
+a single task. Here it is a scan in three levels instead: a running maximum
+inside fixed-width ``seq`` buckets (one window partition per bucket), an
+exclusive prefix maximum over the bucket maxima inside groups of buckets,
+and one over the group maxima, a table of one row per 2^27 ``seq`` values.
 
 A timer at time ``t`` fires at the first watermark ``>= t``. The watermark
 rises only at "record" rows, whose time exceeds all earlier times, and the
@@ -29,23 +29,32 @@ from eventide.functions.timecols import duration_ms, floor_ms, ms_to_ts, ts_to_m
 from eventide.session import shared_dir
 
 SEQ_BUCKET = 1 << 17
+BUCKET_GROUP = 1024
 TIME_BUCKET_MS = 10_000
 
 
 def prior_max(df: DataFrame, value: str, order: str = "seq", out: str = "prior_max",
-              bucket_width: int = SEQ_BUCKET) -> DataFrame:
+              bucket_width: int = SEQ_BUCKET, group_width: int = BUCKET_GROUP) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows with a smaller ``order`` (null for the first).
 
-    ``order`` must be unique. Work per task is bounded by ``bucket_width``
-    rows; the prefix step sees one row per bucket.
+    ``order`` must be unique. Rows are scanned per bucket of ``bucket_width``
+    ``order`` values; the per-bucket maxima are scanned per group of
+    ``group_width`` buckets, and only the per-group maxima (one row per
+    ``bucket_width * group_width`` values) meet in one ordered window.
     """
     bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
     rows = df.withColumn("_b", bucket)
     before = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumn("_in", F.max(value).over(before))
-    per_bucket = rows.groupBy("_b").agg(F.max(value).alias("_m"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_b", F.max("_m").over(earlier).alias("_pre"))
+    per_bucket = (rows.groupBy("_b").agg(F.max(value).alias("_m"))
+                  .withColumn("_g", F.floor(F.col("_b") / F.lit(group_width)).cast("long")))
+    in_group = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_group = per_bucket.groupBy("_g").agg(F.max("_m").alias("_gm"))
+    earlier_groups = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    group_prefix = per_group.select("_g", F.max("_gm").over(earlier_groups).alias("_gpre"))
+    prefix = (per_bucket.withColumn("_bpre", F.max("_m").over(in_group))
+              .join(group_prefix, "_g", "left")
+              .select("_b", F.greatest("_bpre", "_gpre").alias("_pre")))
     joined = inside.join(prefix, "_b", "left")
     return joined.withColumn(out, F.greatest("_in", "_pre")).drop("_b", "_in", "_pre")
 

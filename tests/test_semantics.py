@@ -84,6 +84,19 @@ def test_watermark_on_arrival(spark):
     assert [got[i] for i in range(9)] == [None, 999, 1999, 4998, 4999, 9998, 9999, 11999, 11999]
 
 
+@pytest.mark.parametrize("bucket_width, group_width", [(1, 1), (2, 2), (3, 2), (1, 3), (100, 1024)])
+def test_running_max_is_layout_independent(spark, bucket_width, group_width):
+    rnd = random.Random(bucket_width * 7 + group_width)
+    rows = [(i, rnd.randrange(0, 1000)) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, v long")
+    got = {r.seq: r.prior_max for r in watermark.prior_max(df, "v", "seq", "prior_max", bucket_width,
+                                                             group_width).collect()}
+    best = None
+    for seq, v in rows:
+        assert got[seq] == best
+        best = v if best is None else max(best, v)
+
+
 def test_event_time_timers(spark):
     rows = watermark.event_time_timers(clicks_df(spark), ["name"], "10 seconds", bucket_width=4, time_bucket_ms=3000)
     timers = as_ms(ms_cols(rows.where("kind = 'timer'"), "name", "at", "watermark", "seq").collect(),
