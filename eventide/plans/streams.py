@@ -26,7 +26,7 @@ from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT
                                            ProcessingTimeTimers, Reconciler, VisitorIdleReport)
 from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, before_end, end_marker, land_slice,
                                        progress_rows, read_sink, replay, replay_inputs, slice_bounds,
-                                       slices_in_order)
+                                       slices_in_order, state_partitions)
 
 DELAY = "4 hours"
 
@@ -155,10 +155,11 @@ class _ForeachJob(StreamJob):
         self.merge = merge
 
     def run(self, spark: SparkSession) -> None:
-        query = (self.build(self.source(spark)).writeStream
-                 .foreachBatch(self.merge)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
+        with state_partitions(spark):
+            query = (self.build(self.source(spark)).writeStream
+                     .foreachBatch(self.merge)
+                     .option("checkpointLocation", self.checkpoint)
+                     .trigger(availableNow=True).start())
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
@@ -272,8 +273,9 @@ class _ForeachMulti(MultiStreamJob):
     merge = None
 
     def run(self, spark: SparkSession) -> None:
-        query = (self.stream(spark).writeStream.foreachBatch(self.merge)
-                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
+        with state_partitions(spark):
+            query = (self.stream(spark).writeStream.foreachBatch(self.merge)
+                     .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
@@ -376,8 +378,9 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
         land_slice(part, landing, i)
     source = (spark.readStream.schema(CLICK_LOG_SCHEMA).format("parquet").option("maxFilesPerTrigger", 1)
               .load(f"{landing}/*"))
-    query = (build(source).writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(processingTime="1 second").start())
+    with state_partitions(spark):
+        query = (build(source).writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint")
+                 .trigger(processingTime="1 second").start())
     expected = table.select("seq").distinct().count()
     done = False
     try:

@@ -20,6 +20,7 @@ once together with the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,6 +96,22 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | None = None
     return reader.parquet(sink).drop("batch")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start a streaming query with ``partitions`` state partitions (default: one per core).
+
+    A new checkpoint keeps the count it starts with; a restarted query reads
+    it from its checkpoint. The session setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 @dataclass
 class StreamJob:
     """A streaming query over landed slices, run incrementally to completion.
@@ -137,13 +154,14 @@ class StreamJob:
 
     def run(self, spark: SparkSession) -> None:
         """Process everything landed so far, then stop."""
-        query = (self.stream(spark).writeStream
-                 .queryName(f"{self.name}_{abs(hash(self.work)) % 10**8}")
-                 .outputMode(self.output_mode)
-                 .foreachBatch(batch_folder_writer(self.sink, self.keep))
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True)
-                 .start())
+        with state_partitions(spark):
+            query = (self.stream(spark).writeStream
+                     .queryName(f"{self.name}_{abs(hash(self.work)) % 10**8}")
+                     .outputMode(self.output_mode)
+                     .foreachBatch(batch_folder_writer(self.sink, self.keep))
+                     .option("checkpointLocation", self.checkpoint)
+                     .trigger(availableNow=True)
+                     .start())
         try:
             query.awaitTermination()
         finally:
