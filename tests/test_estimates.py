@@ -141,3 +141,16 @@ def test_forecast_beats_flat_baseline_on_held_out_day(spark, data_root):
     total_actual = sum(actual.values())
     assert err <= 1.5 * flat_err + 0.05 * total_actual
     assert abs(sum(forecast.values()) - total_actual) <= 0.3 * total_actual
+
+
+def test_visitor_estimates_do_not_depend_on_partitioning(spark, small):
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set(key, parts)
+            results.append(sorted(tuple(r) for r in estimates.approx_unique_visitors(spark, small).collect()))
+    finally:
+        spark.conf.set(key, previous)
+    assert results[0] == results[1]
