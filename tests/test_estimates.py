@@ -154,3 +154,16 @@ def test_visitor_estimates_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set(key, previous)
     assert results[0] == results[1]
+
+
+def test_generated_clicks_do_not_depend_on_layout(spark, small):
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    results = []
+    try:
+        for parts in ("2", "13"):
+            spark.conf.set(key, parts)
+            results.append(sorted(tuple(r) for r in estimates.generate_clicks(spark, small).collect()))
+    finally:
+        spark.conf.set(key, previous)
+    assert results[0] == results[1]
