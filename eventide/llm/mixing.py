@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
+from eventide.llm.tables import broadcast_if_few, stored
 
 MOST_COPIES = 2.0
 RANGES = 1 << 12
@@ -82,10 +82,8 @@ def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float =
 
 def with_source_values(docs: DataFrame, values: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """Join a value per source to each document. The values are broadcast if they are few."""
-    few = values.limit(most_rows + 1).count() <= most_rows
-    named = values.withColumnRenamed("source", "value_source")
-    return docs.join(F.broadcast(named) if few else named,
-                     F.col("source").eqNullSafe(F.col("value_source"))).drop("value_source")
+    named = broadcast_if_few(values.withColumnRenamed("source", "value_source"), most_rows)
+    return docs.join(named, F.col("source").eqNullSafe(F.col("value_source"))).drop("value_source")
 
 
 def cut_at_target(ranked: DataFrame) -> DataFrame:
@@ -124,5 +122,6 @@ def crossing(sums: DataFrame, part: str) -> DataFrame:
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5) -> DataFrame:
     """The mixed documents with all their columns, each repeated as often as it is taken."""
     drawn = copies(docs, weights, share).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("n"))
-    times = drawn.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
-    return docs.join(times, docs["doc_id"] == times["taken_id"]).select(*[docs[c] for c in docs.columns])
+    times = stored(drawn.select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), "n").alias("times")), "mix")
+    joined = docs.join(broadcast_if_few(times), docs["doc_id"] == times["taken_id"])
+    return joined.select(*[docs[c] for c in docs.columns], F.explode(times["times"]).alias("_time")).drop("_time")

@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document is the set of its distinct five-word runs. For each document the
-smallest value under each of ``BANDS * ROWS`` hash functions is found; bands of
-``ROWS`` minima propose candidates, and the low four bits of the minima, packed
+smallest value under each of ``SIGNED`` hash functions is found; bands of ``ROWS``
+minima propose candidates, and the low two bits of the minima, packed
 into a few longs, estimate each candidate's similarity by counting equal
 groups of bits. Only pairs whose estimate comes near the threshold are compared
 on their full sets.
@@ -24,41 +24,43 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from eventide.llm.components import components
-from eventide.llm.tables import stored
+from eventide.llm.tables import broadcast_if_few, stored
 from eventide.llm.words import mixed, shingles
 
 WIDTH = 5
 SIMILARITY = (75, 100)  # intersection : union of linked documents, at least
 BANDS, ROWS = 40, 5     # a pair at 0.75 shares no band once in 50,000 cases
-KEPT_BITS = 4
-SIGNED = 192            # minima kept in the signature: 12 longs of 16 groups of 4 bits
-MARGIN = 0.2            # over five standard errors of the estimate at 0.75
+KEPT_BITS = 2
+SIGNED = 512            # minima in the signature: 16 longs of 32 groups of 2 bits
+MARGIN = 0.105          # four and a half standard errors of the estimate at 0.75
+
+REMEMBERED = 4_000_000  # five-word runs that a worker keeps while it compares pairs
 
 _draw = np.random.default_rng(20_011)
-FACTORS = (_draw.integers(0, 1 << 31, BANDS * ROWS, np.uint32) << np.uint32(1) | np.uint32(1))[:, None]
-SHIFTS = _draw.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None]
+FACTORS = (_draw.integers(0, 1 << 31, SIGNED, np.uint32) << np.uint32(1) | np.uint32(1))[:, None]
+SHIFTS = _draw.integers(0, 1 << 32, SIGNED, np.uint32)[:, None]
 SKETCH = "doc_id long, n_shingles long, set_key long, signature array<long>, bands array<long>"
 
 
 def minima(runs: np.ndarray) -> np.ndarray:
     """The smallest value of the runs under each hash function."""
-    low = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    low = np.full(SIGNED, 0xFFFFFFFF, np.uint32)
     short = runs.astype(np.uint32)
-    for start in range(0, len(short), 4096):
-        low = np.minimum(low, (short[start:start + 4096] * FACTORS + SHIFTS).min(1))
+    for start in range(0, len(short), 512):
+        low = np.minimum(low, (short[start:start + 512] * FACTORS + SHIFTS).min(1))
     return low
 
 
 def signature(low: np.ndarray) -> np.ndarray:
-    """The low four bits of each minimum, sixteen to a long."""
-    bits = mixed(low[:SIGNED].astype(np.uint64)) & np.uint64((1 << KEPT_BITS) - 1)
+    """The low two bits of each minimum, 32 to a long."""
+    bits = mixed(low.astype(np.uint64)) & np.uint64((1 << KEPT_BITS) - 1)
     places = np.arange(0, 64, KEPT_BITS, dtype=np.uint64)
     return np.bitwise_or.reduce(bits.reshape(-1, len(places)) << places, axis=1).view(np.int64)
 
 
 def band_keys(low: np.ndarray) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in low.reshape(BANDS, ROWS).T:
+    for row in low[:BANDS * ROWS].reshape(BANDS, ROWS).T:
         keys = mixed(keys ^ row)
     return keys.view(np.int64)
 
@@ -79,12 +81,11 @@ def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def estimate(left: Column, right: Column) -> Column:
-    """Similarity estimated from two signatures: the share of equal four-bit groups, less the one in
-    sixteen that agree by chance."""
+    """Similarity estimated from two signatures: the share of equal two-bit groups, less the one in
+    four that agree by chance."""
     def differing(pair: Column) -> Column:
         folded = pair.bitwiseOR(F.shiftrightunsigned(pair, 1))
-        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2))
-        return F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
+        return F.bit_count(folded.bitwiseAND(F.lit(0x5555555555555555)))
 
     unequal = sum((differing(left[i].bitwiseXOR(right[i])) for i in range(SIGNED * KEPT_BITS // 64)), F.lit(0))
     chance = 2.0 ** -KEPT_BITS
@@ -92,18 +93,28 @@ def estimate(left: Column, right: Column) -> Column:
 
 
 def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pairs whose full sets are similar enough. Pairs come sorted by ``a``, so its set is
-    usually at hand from the pair before."""
+    """The pairs whose full sets are similar enough. Sets are kept for pairs to come, up to
+    ``REMEMBERED`` runs in all."""
     enough, whole = SIMILARITY
-    last, runs = None, None
+    known: dict[int, np.ndarray] = {}
+    held = 0
+
+    def runs_of(doc_id: int, text: str) -> np.ndarray:
+        nonlocal held
+        if doc_id not in known:
+            if held > REMEMBERED:
+                known.clear()
+                held = 0
+            known[doc_id] = shingles(text, WIDTH)
+            held += len(known[doc_id])
+        return known[doc_id]
+
     for batch in batches:
         keep = []
-        for a, left, right in zip(batch["a"], batch["a_text"], batch["b_text"]):
-            if a != last:
-                last, runs = a, shingles(left, WIDTH)
-            other = shingles(right, WIDTH)
-            common = len(np.intersect1d(runs, other, assume_unique=True))
-            keep.append(whole * common >= enough * (len(runs) + len(other) - common))
+        for a, b, left, right in zip(batch["a"], batch["b"], batch["a_text"], batch["b_text"]):
+            one, other = runs_of(a, left), runs_of(b, right)
+            common = len(np.intersect1d(one, other, assume_unique=True))
+            keep.append(whole * common >= enough * (len(one) + len(other) - common))
         yield batch.loc[keep, ["a", "b"]]
 
 
@@ -111,7 +122,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, job: str) -> DataFrame:
     """Those of the candidate pairs ``(a, b)`` that are linked by their full texts."""
     pairs = stored(pairs, f"{job}-candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(involved, "doc_id", "left_semi"), f"{job}-texts")
+    texts = stored(docs.join(broadcast_if_few(involved), "doc_id", "left_semi"), f"{job}-texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
     both = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text")
     return stored(both.sortWithinPartitions("a").mapInPandas(linked, "a long, b long"), f"{job}-links")
@@ -131,13 +142,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     worded = sketches.where("set_key IS NOT NULL")
     classes = stored(worded.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "near-dup-classes")
     first = classes.select(F.col("first_id").alias("doc_id")).distinct()
-    heads = worded.join(first, "doc_id", "left_semi").select("doc_id", "signature", "bands")
+    heads = worded.join(broadcast_if_few(first), "doc_id", "left_semi")
 
     members = heads.select("doc_id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(leaders.drop("n"), "band"), "near-dup-buckets")
-    signatures = stored(heads.select("doc_id", "signature")
-                        .join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "near-dup-signatures")
+    buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(buckets, "band"), "near-dup-buckets")
+    signatures = stored(heads.select("doc_id", "n_shingles", "signature").join(
+        broadcast_if_few(shared.select("doc_id").distinct()), "doc_id", "left_semi"), "near-dup-signatures")
 
     led = led_by_most_similar(shared, signatures)
     first_links = confirmed(led, docs, "near-dup-led")
@@ -152,18 +163,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", root.alias("component_id"), (root == F.col("doc_id")).alias("kept"))
 
 
-def close_enough(left: str, right: str) -> Column:
+def close_enough() -> Column:
+    """Whether a pair may be linked, by its sizes and by its signatures. The columns of the second
+    document begin with ``other_``."""
     enough, whole = SIMILARITY
-    return estimate(F.col(left), F.col(right)) >= enough / whole - MARGIN
+    sizes = F.col("n_shingles"), F.col("other_n_shingles")
+    return (F.least(*sizes) * whole >= F.greatest(*sizes) * enough) & (
+        estimate(F.col("signature"), F.col("other_signature")) >= enough / whole - MARGIN)
+
+
+def as_other(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"other_{c}") for c in rows.columns])
 
 
 def led_by_most_similar(shared: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Each document with the most similar of the leaders of its buckets."""
-    pairs = shared.where("doc_id != leader").select("doc_id", "leader").distinct()
-    both = (pairs.join(signatures, "doc_id")
-            .join(signatures.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other")), "leader")
-            .where(close_enough("signature", "other")))
-    best = F.max(F.struct(estimate(F.col("signature"), F.col("other")), -F.col("leader"))).alias("best")
+    """Each document with the most similar of the leaders of its buckets.
+
+    A bucket is led by the member that meets the most documents over all bands. Among
+    many copies of one text that is the one nearest to the original, which most
+    of them resemble more than they resemble each other.
+    """
+    reach = shared.groupBy("doc_id").agg(F.sum("n").alias("reach"))
+    first = F.max(F.struct("reach", -F.col("doc_id"))).alias("first")
+    leaders = shared.join(reach, "doc_id").groupBy("band").agg(first).select(
+        "band", (-F.col("first.col2")).alias("leader"))
+    pairs = shared.join(leaders, "band").where("doc_id != leader").select("doc_id", "leader").distinct()
+    both = pairs.join(signatures, "doc_id").join(
+        as_other(signatures), F.col("leader") == F.col("other_doc_id")).where(close_enough())
+    similar = estimate(F.col("signature"), F.col("other_signature"))
+    best = F.max(F.struct(similar, -F.col("leader"))).alias("best")
     return both.groupBy("doc_id").agg(best).select(
         (-F.col("best.col2")).alias("a"), F.col("doc_id").alias("b"))
 
@@ -180,9 +208,9 @@ def unconnected_pairs(shared: DataFrame, signatures: DataFrame, roots: DataFrame
         F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("parts"))
     split = stored(placed.join(parts.where("parts > 1").select("band", F.col("largest.root").alias("main")), "band")
                    .join(signatures, "doc_id"), "near-dup-split")
-    other = split.select("band", F.col("doc_id").alias("b"), F.col("root").alias("b_root"),
-                         F.col("signature").alias("b_signature"))
-    apart = (F.col("root") != F.col("b_root")) & (
-        (F.col("b_root") == F.col("main")) | (F.col("doc_id") < F.col("b")))
-    pairs = split.where("root != main").join(other, "band").where(apart & close_enough("signature", "b_signature"))
-    return pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+    apart = (F.col("root") != F.col("other_root")) & (
+        (F.col("other_root") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id")))
+    pairs = split.where("root != main").join(
+        as_other(split), F.col("band") == F.col("other_band")).where(apart & close_enough())
+    return pairs.select(F.least("doc_id", "other_doc_id").alias("a"),
+                        F.greatest("doc_id", "other_doc_id").alias("b")).distinct()

@@ -19,6 +19,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_few(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark ``df`` for a broadcast join if it has at most ``rows`` rows, which should hold a few
+    numbers each. A larger one is left to a shuffle join."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int,
                     excerpt: int | None = None) -> DataFrame:
     """``(doc_id, text, label)`` of at most ``size`` labelled documents, the same ones in every run.
