@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +51,12 @@ class WordEncoder:
         return b"".join(map(self.of_word, (text or "").replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> WordEncoder:
+    """The worker's encoder, kept with its words from one task to the next."""
+    return WordEncoder(tokenizer)
+
+
 class OpenSequences:
     """A segment tree over remaining capacities that finds the tightest sequence with enough room."""
 
@@ -109,7 +116,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SE
     columns = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shipped.value)
+        encoder = encoder_of(shipped.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
