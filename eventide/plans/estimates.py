@@ -32,11 +32,16 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str, rsd: float = UV_R
 
     The null name counts as one visitor on top of the estimate.
     """
-    hourly = _clicks(spark, data_dir, ["name"]).groupBy(bucket_start("ts", MS_PER_HOUR).alias("window_start"))
-    return hourly.agg(
-        F.count(F.lit(1)).alias("clicks"),
-        (F.approx_count_distinct("name", rsd) + F.max(F.col("name").isNull()).cast("int"))
-        .cast("double").alias("uv_estimate"))
+    return visitor_estimates(_clicks(spark, data_dir, ["name"]), rsd)
+
+
+def visitor_estimates(clicks: DataFrame, rsd: float = UV_RSD) -> DataFrame:
+    """Clicks and estimated visitors per hour. An estimate is never below one or above the clicks."""
+    hourly = clicks.groupBy(bucket_start("ts", MS_PER_HOUR).alias("window_start"))
+    estimate = F.approx_count_distinct("name", rsd) + F.max(F.col("name").isNull()).cast("int")
+    count = F.count(F.lit(1))
+    return hourly.agg(count.alias("clicks"),
+                      F.greatest(F.lit(1), F.least(estimate, count)).cast("double").alias("uv_estimate"))
 
 
 def daily_visitor_sketches(clicks: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -144,16 +149,26 @@ def seasonal_forecast(hourly: DataFrame, train_days: list[int], target_day: int)
                     "hour_of_day", (F.col("mean") * F.coalesce("trend", F.lit(1.0))).alias("forecast_clicks")))
 
 
+def whole_days(hourly: DataFrame) -> list[int]:
+    """The days the log covers from their first to their last hour; hours between may be quiet."""
+    spans = hourly.groupBy("day").agg(F.min("hour_of_day").alias("first"), F.max("hour_of_day").alias("last"))
+    rows = spans.orderBy("day").collect()
+    if rows and rows[-1]["last"] < 23:
+        rows.pop()
+    if rows and rows[0]["first"] > 0:
+        rows.pop(0)
+    return [int(r["day"]) for r in rows]
+
+
 def click_volume_forecast(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Hourly click forecast for the day after the last complete day, for the ``top`` URLs.
 
-    Complete days have clicks in all 24 hours; they form the history. The
-    top URLs are those with most clicks over the history (ties by URL).
+    All days form the history, except the first and the last if the log begins or
+    ends within them. The top URLs are those with most clicks over the history
+    (ties by URL).
     """
     hourly = hourly_url_clicks(_clicks(spark, data_dir, ["url"]))
-    complete = (hourly.groupBy("day").agg(F.count_distinct("hour_of_day").alias("h"))
-                .where(F.col("h") == 24).select("day"))
-    days = sorted(int(r["day"]) for r in complete.collect())
+    days = whole_days(hourly)
     if not days:
         raise ValueError("no complete day of clicks to learn from")
     history = hourly.where(F.col("day").isin(days))

@@ -123,23 +123,19 @@ def order_status(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def upsert_order_status(spark: SparkSession, root: str, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Apply one batch of order and payment deliveries to the status table under ``root``.
 
-    Deliveries are merged by ``seq`` (new ones only), then the status rows of
-    the order ids with new deliveries are recomputed and replaced in a new
-    version of the table. Applying a batch twice changes nothing.
+    Deliveries are merged by ``seq`` (new ones only), then the status rows of all
+    order ids in the batch are recomputed and replaced in a new version of the
+    table. So a batch can be applied again, also after a failure between the steps.
     """
     o_table, p_table, status = f"{root}/orders", f"{root}/payments", f"{root}/status"
-    known_o = tables_io.read_merged(spark, o_table).select("seq") if tables_io.exists(spark, o_table) else None
-    known_p = tables_io.read_merged(spark, p_table).select("seq") if tables_io.exists(spark, p_table) else None
-    new_o = orders.distinct() if known_o is None else orders.distinct().join(known_o, "seq", "left_anti")
-    new_p = payments.distinct() if known_p is None else payments.distinct().join(known_p, "seq", "left_anti")
     touched_path = new_work_dir(spark, "touched")
-    (new_o.select("order_id").unionByName(new_p.select("order_id")).distinct()
+    (orders.select("order_id").unionByName(payments.select("order_id")).distinct()
      .write.mode("overwrite").parquet(touched_path))
     tables_io.merge_new_keys(spark, orders, o_table, "seq")
     tables_io.merge_new_keys(spark, payments, p_table, "seq")
     touched = spark.read.parquet(touched_path)
-    all_o = tables_io.read_merged(spark, o_table).join(touched, "order_id", "left_semi")
-    all_p = tables_io.read_merged(spark, p_table).join(touched, "order_id", "left_semi")
+    all_o = tables_io.read_merged(spark, o_table, orders.schema).join(touched, "order_id", "left_semi")
+    all_p = tables_io.read_merged(spark, p_table, payments.schema).join(touched, "order_id", "left_semi")
     fresh = order_status(all_o, all_p)
     if tables_io.latest_version(spark, status) is not None and touched.limit(1).count() == 0:
         return tables_io.read_latest(spark, status)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BITS = 20
 
@@ -44,18 +45,24 @@ def merge_new_keys(spark: SparkSession, batch: DataFrame, table: str, key: str =
 
     Rows repeating a key within the batch insert once (they are copies). The
     table's files are listed when the merge is planned, so the append never
-    reads its own output, and it becomes visible only when the job commits.
+    reads its own output, and it becomes visible only when the job commits. Only
+    the blocks of keys that the batch spans are read, and the rows of a block are
+    brought together before they are written, so a merge adds few files.
     """
     block = F.shiftright(F.col(key), block_bits).alias("key_block")
     fresh = batch.distinct().withColumn("key_block", block)
     if exists(spark, table):
-        present = spark.read.schema(fresh.schema).parquet(table).select("key_block", key)
+        low, high = batch.agg(F.min(block), F.max(block)).first()
+        present = (spark.read.schema(fresh.schema).parquet(table)
+                   .where(F.col("key_block").between(F.lit(low), F.lit(high))).select("key_block", key))
         fresh = fresh.join(present, ["key_block", key], "left_anti")
-    fresh.write.mode("append").partitionBy("key_block").parquet(table)
+    fresh.hint("rebalance", "key_block").write.mode("append").partitionBy("key_block").parquet(table)
 
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("key_block")
+def read_merged(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """A merged table's rows. With its ``schema`` it can be read before it holds any."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table).drop("key_block")
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
