@@ -25,7 +25,7 @@ silently replaced if it is an order no later than it, and otherwise reported
 missing at the deadline. A payment is consumed exactly when the previous row
 matched it; otherwise it is replaced by a next payment at the same instant,
 or reported missing at its own time. Three window expressions over one
-shuffle by key compute all of it.
+shuffle by key and time bucket compute all of it.
 """
 
 from __future__ import annotations
@@ -52,89 +52,52 @@ def connect(app: DataFrame, pay: DataFrame, key: str = "order_id",
     return a.unionByName(p, allowMissingColumns=True)
 
 
-def timeline_order(key: str = "order_id") -> Window:
-    """Per key: by time, orders before payments, then arrival sequence."""
-    return Window.partitionBy(key).orderBy("ts", F.when(F.col("side") == APP, 0).otherwise(1), "seq")
-
-
-HOT_ROWS = 1_000_000
-MIN_SPLIT_MS = 3_600_000
+BUCKET_MS = 600_000
 
 
 def _side_rank() -> Column:
     return F.when(F.col("side") == APP, 0).otherwise(1)
 
 
-def _mark(rows: DataFrame, key: str, wait: int, payload: Sequence[str]) -> DataFrame:
-    """Deadline, next row and previous row per row, one window partition per key."""
-    is_app = F.col("side") == APP
-    in_wait = Window.partitionBy(key).orderBy("ms").rangeBetween(-wait, 0)
-    ordered = timeline_order(key)
-    return (rows
-            .withColumn("deadline", F.min(F.when(is_app, F.col("ms"))).over(in_wait) + F.lit(wait))
-            .withColumn("next", F.lead(F.struct("side", "ms", "seq", *payload)).over(ordered))
-            .withColumn("prev", F.lag(F.struct("side", "deadline")).over(ordered)))
-
-
-def _mark_split(rows: DataFrame, key: str, wait: int, payload: Sequence[str], split_ms: int) -> DataFrame:
-    """``_mark`` for hot keys, with each key's timeline cut into time buckets of ``split_ms``.
+def _mark(rows: DataFrame, key: str, wait: int, payload: Sequence[str], bucket_ms: int) -> DataFrame:
+    """Deadline, next row and previous row of each row, as far as they can decide its outcome.
 
-    ``split_ms >= wait``, so an order's wait reaches back at most into the
-    previous bucket: orders within ``wait`` of a bucket's start are copied
-    into it for the deadline window only. The first and last row of each
-    bucket are linked to the neighbouring non-empty buckets through a table
-    with one row per key and bucket.
+    Each key's timeline is cut into time buckets, one window partition each. A
+    deadline reaches back one ``wait``, the deadline of the row before a payment
+    another one, and a match at most one ``wait`` ahead. So a bucket also gets
+    guests: the rows from two waits before it to one wait after it. Only its own
+    rows are returned.
     """
-    is_app = F.col("side") == APP
-    part = F.floor(F.col("ms") / F.lit(split_ms)).cast("long")
-    base = rows.withColumn("_part", part).withColumn("_copy", F.lit(False))
-    copies = (base.where(is_app & (F.col("ms") >= (F.col("_part") + 1) * F.lit(split_ms) - F.lit(wait)))
-              .withColumn("_part", F.col("_part") + 1).withColumn("_copy", F.lit(True)))
-    in_wait = Window.partitionBy(key, "_part").orderBy("ms").rangeBetween(-wait, 0)
-    timed = (base.unionByName(copies)
-             .withColumn("deadline", F.min(F.when(is_app, F.col("ms"))).over(in_wait) + F.lit(wait))
-             .where(~F.col("_copy")))
-    ordered = Window.partitionBy(key, "_part").orderBy("ms", _side_rank(), "seq")
-    marked = (timed.withColumn("next", F.lead(F.struct("side", "ms", "seq", *payload)).over(ordered))
-              .withColumn("prev", F.lag(F.struct("side", "deadline")).over(ordered)))
-    ends = timed.groupBy(key, "_part").agg(
-        F.min(F.struct("ms", _side_rank().alias("r"), "seq", "side", *payload)).alias("_first"),
-        F.max(F.struct("ms", _side_rank().alias("r"), "seq", "side", "deadline")).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_part")
-    links = ends.select(key, "_part", F.lead("_first").over(across).alias("_nf"),
-                        F.lag("_last").over(across).alias("_pl"))
-    nf, pl = F.col("_nf"), F.col("_pl")
-    next_over = F.when(nf.isNotNull(), F.struct(nf["side"].alias("side"), nf["ms"].alias("ms"),
-                                                nf["seq"].alias("seq"), *[nf[c].alias(c) for c in payload]))
-    prev_over = F.when(pl.isNotNull(), F.struct(pl["side"].alias("side"), pl["deadline"].alias("deadline")))
-    joined = marked.join(links, [key, "_part"], "left")
-    return (joined.withColumn("next", F.coalesce("next", next_over))
-            .withColumn("prev", F.coalesce("prev", prev_over))
-            .drop("_part", "_copy", "_nf", "_pl"))
+    at = F.floor(F.col("ms") / F.lit(bucket_ms))
+    first = F.floor((F.col("ms") - F.lit(wait)) / F.lit(bucket_ms))
+    last = F.floor((F.col("ms") + F.lit(2 * wait)) / F.lit(bucket_ms))
+    placed = rows.withColumn("own", at).withColumn("bucket", F.explode(F.sequence(first, last)))
+    in_wait = Window.partitionBy(key, "bucket").orderBy("ms").rangeBetween(-wait, 0)
+    ordered = Window.partitionBy(key, "bucket").orderBy("ms", _side_rank(), "seq")
+    return (placed
+            .withColumn("deadline", F.min(F.when(F.col("side") == APP, F.col("ms"))).over(in_wait) + F.lit(wait))
+            .withColumn("next", F.lead(F.struct("side", "ms", "seq", *payload)).over(ordered))
+            .withColumn("prev", F.lag(F.struct("side", "deadline")).over(ordered))
+            .where(F.col("bucket") == F.col("own")).drop("bucket", "own"))
 
 
 def reconcile(app: DataFrame, pay: DataFrame, key: str = "order_id", order_wait: int | str = 5000,
               app_payload: Sequence[str] = (), pay_payload: Sequence[str] = (),
-              hot_rows: int = HOT_ROWS, split_ms: int = MIN_SPLIT_MS) -> DataFrame:
+              bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Outcomes of reconciling ``app`` against ``pay`` (both ``key, ts, seq, ...``).
 
     Returns ``key, outcome, app_ts, pay_ts, app_seq, pay_seq, decided_at``
     plus ``app_<col>`` and ``pay_<col>`` for the payload columns, null for an
     absent side.
 
-    Keys with more than ``hot_rows`` rows are split into time buckets of
-    ``max(split_ms, order_wait)`` so no single task holds a hot key's whole
-    timeline. At most ``rows / hot_rows`` keys can be hot, which bounds the
-    broadcast list of hot keys.
+    Every key's timeline is worked on in time buckets of ``max(bucket_ms, order_wait)``,
+    so no task holds the whole timeline of a busy key. Results don't depend on the
+    bucket size.
     """
     wait = duration_ms(order_wait)
     payload = list(dict.fromkeys([*app_payload, *pay_payload]))
     rows = connect(app, pay, key, app_payload, pay_payload).withColumn("ms", ts_to_ms("ts"))
-    hot = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > F.lit(hot_rows)).select(key))
-    cold = _mark(rows.join(F.broadcast(hot), key, "left_anti"), key, wait, payload)
-    split = _mark_split(rows.join(F.broadcast(hot), key, "left_semi"), key, wait, payload, max(split_ms, wait))
-    marked = cold.unionByName(split)
+    marked = _mark(rows, key, wait, payload, max(bucket_ms, wait))
 
     is_app = F.col("side") == APP
     nxt, prev = F.col("next"), F.col("prev")
@@ -169,30 +132,21 @@ def reconcile(app: DataFrame, pay: DataFrame, key: str = "order_id", order_wait:
     )
 
 
-def positions(timeline: DataFrame, key: str = "order_id", hot_rows: int = HOT_ROWS,
-              split_ms: int = MIN_SPLIT_MS) -> DataFrame:
+def positions(timeline: DataFrame, key: str = "order_id", bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add ``position`` (1, 2, ...) to each row of a connected timeline within its key.
 
-    Rows are ordered by time, orders before payments, then ``seq``. Keys with
-    more than ``hot_rows`` rows are numbered per time bucket and shifted by
-    the number of the key's rows in earlier buckets, so no task numbers a
-    hot key's whole timeline.
+    Rows are ordered by time, orders before payments, then ``seq``. They are
+    numbered per time bucket and shifted by the number of the key's rows in
+    earlier buckets, so no task numbers the whole timeline of a busy key.
     """
-    hot = (timeline.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > F.lit(hot_rows)).select(key))
-    cold = (timeline.join(F.broadcast(hot), key, "left_anti")
-            .withColumn("position", F.row_number().over(timeline_order(key)).cast("long")))
-    split = timeline.join(F.broadcast(hot), key, "left_semi").withColumn(
-        "_part", F.floor(ts_to_ms("ts") / F.lit(split_ms)).cast("long"))
-    local = split.withColumn("_pos", F.row_number().over(
-        Window.partitionBy(key, "_part").orderBy("ts", _side_rank(), "seq")))
-    sizes = split.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = (local.join(offsets, [key, "_part"])
-                .withColumn("position", (F.col("_off") + F.col("_pos")).cast("long"))
-                .drop("_part", "_pos", "_off"))
-    return cold.unionByName(numbered)
+    rows = timeline.withColumn("bucket", F.floor(ts_to_ms("ts") / F.lit(bucket_ms)))
+    inside = Window.partitionBy(key, "bucket").orderBy("ts", _side_rank(), "seq")
+    earlier = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("n")).select(
+        key, "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return (rows.withColumn("place", F.row_number().over(inside)).join(offsets, [key, "bucket"])
+            .withColumn("position", (F.col("before") + F.col("place")).cast("long"))
+            .drop("bucket", "place", "before"))
 
 
 def earliest(df: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,8 @@ beyond the sketch's error.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,20 +73,19 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str, out: str | None =
     return per_day.unionByName(whole.select(F.lit(None).cast("date").alias("day"), "clicks", "uv_estimate"))
 
 
-def approx_top_urls(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """URLs with at least ``share`` of an hour's clicks, with their click counts.
+def approx_top_urls(spark: SparkSession, data_dir: str, share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """URLs with at least about ``share`` of an hour's clicks, with estimated click counts.
 
-    Counts are aggregated per task before the shuffle and then exactly, so
-    every estimate equals the true count, well inside the allowed error; the
-    per-hour totals are summed from the same counts (one row per hour). At
-    most ``1 / share`` rows per hour.
+    Each hour keeps a mergeable summary of at most ``tracked`` URLs, so memory doesn't
+    grow with the number of URLs. An estimate is off by at most about 4 / ``tracked`` of
+    the hour's clicks. An hour has at most ``1 / share`` rows.
     """
     clicks = _clicks(spark, data_dir, ["url"]).withColumn("window_start", bucket_start("ts", MS_PER_HOUR))
-    counts = clicks.groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("clicks_estimate"))
-    totals = counts.groupBy("window_start").agg(F.sum("clicks_estimate").alias("n"))
-    return (counts.join(totals, "window_start")
-            .where(F.col("clicks_estimate") >= F.col("n") * F.lit(share))
-            .select("window_start", "url", "clicks_estimate"))
+    hours = clicks.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(url, {math.ceil(1 / share)}, {tracked})").alias("top"))
+    return (hours.select("window_start", "n", F.explode("top").alias("top"))
+            .select("window_start", F.col("top.item").alias("url"), F.col("top.count").alias("clicks_estimate"), "n")
+            .where(F.col("clicks_estimate") >= F.col("n") * F.lit(share)).drop("n"))
 
 
 def sample_clicks(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:

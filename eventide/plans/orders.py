@@ -15,8 +15,8 @@ from eventide.functions.timecols import MS_PER_HOUR, bucket_start, ts_to_ms, utc
 from eventide.operators import reconcile as rec
 from eventide.plans.common import sql_floor, sql_ts, write_table
 from eventide.session import use_utc
-from eventide.sources.tables import (one_per_seq, read_orders, read_payments, valid_orders,
-                                     valid_payments)
+from eventide.sources.tables import (one_per_seq, read_orders, read_payments, read_table,
+                                     valid_orders, valid_payments)
 
 ORDER_WAIT = "5 seconds"
 RESULT_COLUMNS = ["order_id", "outcome", "app_ts", "pay_ts", "app_seq", "pay_seq", "decided_at"]
@@ -54,6 +54,13 @@ def reconcile_success_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_rows(spark, data_dir, success_only=True)
 
 
+def hot_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ups of prepaid terminals reconciled with their payments; a terminal's order id recurs."""
+    use_utc(spark)
+    return rec.reconcile(valid_orders(read_table(spark, data_dir, "topup_orders"), ()),
+                         valid_payments(read_table(spark, data_dir, "topup_payments"), ()), "order_id", ORDER_WAIT)
+
+
 def reconcile_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order id's first order and first payment, matched within 5 s."""
     app, pay = _inputs(spark, data_dir)
@@ -246,6 +253,8 @@ SELECT order_id, outcome, {sql_ts('app_ts')} AS app_ts, {sql_ts('pay_ts')} AS pa
 
 RECONCILE_PAYMENTS_SQL = _reconcile_sql(5000)
 RECONCILE_PAYMENTS_DAY_WAIT_SQL = _reconcile_sql(86_400_000)
+HOT_ORDER_RECONCILIATION_SQL = (RECONCILE_PAYMENTS_SQL.replace("app_orders", "topup_orders")
+                                .replace("payment_notices", "topup_payments"))
 RECONCILE_SUCCESS_ONLY_SQL = _reconcile_sql(5000, "AND status = 'success'")
 
 RECONCILIATION_REPORT_LINES_SQL = _TIMELINE_SQL.format(wait=5000, pay_filter="") + """

@@ -9,6 +9,7 @@ received. Checkpoints and sinks live in the shared folder.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT
                                            LATENCY_OUTPUT, PROCESSING_TIMER_OUTPUT, RECONCILE_OUTPUT,
                                            EventTimeTimers, FirstPairMatcher, PaymentLatency,
                                            ProcessingTimeTimers, Reconciler, VisitorIdleReport)
-from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, before_end, end_marker, land_slice,
-                                       progress_rows, read_sink, replay, replay_inputs, slice_bounds,
+from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, batch_folder_writer, before_end,
+                                       end_marker, land_slice, progress_rows, read_sink, replay, replay_inputs, slice_bounds,
                                        slices_in_order, state_partitions)
 
 DELAY = "4 hours"
+MARKER_SEQ = -1
 
 
 def arrival_order() -> Column:
@@ -53,7 +55,7 @@ def run_click_job(spark: SparkSession, data_dir: str, name: str, build, slices:
     """Replay the click log through one streaming query and return its sink."""
     use_stateful_streaming(spark)
     job = StreamJob(name, new_work_dir(spark, name), CLICK_LOG_SCHEMA, build, keep=keep)
-    marker = end_marker(spark, CLICK_LOG_SCHEMA, seq=-1, url="")
+    marker = end_marker(spark, CLICK_LOG_SCHEMA, seq=MARKER_SEQ, url="")
     replay(spark, read_clicks(spark, data_dir), [job], arrival_order(), slices, stops, marker)
     return read_sink(spark, job.sink)
 
@@ -107,22 +109,43 @@ def stream_hourly_click_dashboard(spark: SparkSession, data_dir: str) -> DataFra
                          lambda s: hourly_dashboard_stream(click_stream(s, DELAY)))
 
 
-def stream_tap_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One replayed click input feeding a raw copy sink and the per-visitor 10 s counts.
+@contextmanager
+def computed_once(batch: DataFrame):
+    """Keep a micro-batch while its sink writes it in several steps."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
 
-    Both queries read the same landed files; the raw sink gets every row
-    unchanged. Returns the counts.
+def tap_user_clicks(spark: SparkSession, clicks: DataFrame, work: str, slices: int = 4) -> tuple[DataFrame, DataFrame]:
+    """One stream of ``clicks``, written unchanged to one sink and as 10 s counts per visitor to another.
+
+    Both come from one query with one checkpoint; its rows hold either a click or a
+    count. Returns the raw copy and the counts.
     """
+    def build(stream: DataFrame) -> DataFrame:
+        raw = stream.where(F.col("seq") != MARKER_SEQ).select(F.struct("*").alias("click"))
+        counts = window_counts(click_stream(stream, DELAY, ["name"]), ["name"], TEN)
+        return raw.unionByName(counts.select(F.struct("*").alias("count")), allowMissingColumns=True)
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch):
+            for part, keep in (("click", None), ("count", _keep_windows)):
+                rows = batch.where(F.col(part).isNotNull()).select(f"{part}.*")
+                batch_folder_writer(f"{work}/{part}", keep)(rows, batch_id)
+
+    job = _ForeachJob("stream_tap_user_clicks", work, CLICK_LOG_SCHEMA, build, merge=split)
+    replay(spark, clicks, [job], arrival_order(), slices, None,
+           end_marker(spark, CLICK_LOG_SCHEMA, seq=MARKER_SEQ, url=""))
+    return read_sink(spark, f"{work}/click"), read_sink(spark, f"{work}/count")
+
+
+def stream_tap_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-visitor 10 s counts from a stream that also fills a raw copy of its input."""
     use_stateful_streaming(spark)
-    work = new_work_dir(spark, "stream_tap_user_clicks")
-    raw_copy = StreamJob("tap_raw", work, CLICK_LOG_SCHEMA, lambda s: s, sink_name="raw",
-                         keep=lambda b: b.where(F.col("ts").isNull() | before_end(F.timestamp_millis("ts"))))
-    counts = StreamJob("tap_counts", work, CLICK_LOG_SCHEMA,
-                       lambda s: window_counts(click_stream(s, DELAY, ["name"]), ["name"], TEN),
-                       sink_name="counts", keep=_keep_windows)
-    marker = end_marker(spark, CLICK_LOG_SCHEMA, seq=-1, url="")
-    replay(spark, read_clicks(spark, data_dir), [raw_copy, counts], arrival_order(), 4, None, marker)
-    return read_sink(spark, counts.sink)
+    return tap_user_clicks(spark, read_clicks(spark, data_dir), new_work_dir(spark, "stream_tap_user_clicks"))[1]
 
 
 def stream_click_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +161,10 @@ def stream_click_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, quarantine = f"{work}/clean", f"{work}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tables_io.merge_new_keys(spark, batch.where(F.col("ts").isNotNull()).select(
-            "seq", "name", "url", F.timestamp_millis("ts").alias("ts"), "received_at"), clean, "seq")
-        tables_io.merge_new_keys(spark, batch.where(F.col("ts").isNull()), quarantine, "seq")
+        with computed_once(batch):
+            tables_io.merge_new_keys(spark, batch.where(F.col("ts").isNotNull()).select(
+                "seq", "name", "url", F.timestamp_millis("ts").alias("ts"), "received_at"), clean, "seq")
+            tables_io.merge_new_keys(spark, batch.where(F.col("ts").isNull()), quarantine, "seq")
 
     job = _ForeachJob("stream_click_sink", work, CLICK_LOG_SCHEMA, lambda s: s, merge=merge)
     replay(spark, read_clicks(spark, data_dir), [job], arrival_order(), 2, None, None)
@@ -197,8 +221,8 @@ def side_stream(raw: DataFrame, side: int, payload=()) -> DataFrame:
 
 
 def _order_inputs(spark: SparkSession, data_dir: str) -> list[Replayed]:
-    order_marker = end_marker(spark, APP_ORDERS_SCHEMA, order_id="", source="", seq=-1)
-    pay_marker = end_marker(spark, PAYMENT_NOTICES_SCHEMA, order_id="", source="", seq=-1)
+    order_marker = end_marker(spark, APP_ORDERS_SCHEMA, order_id="", source="", seq=MARKER_SEQ)
+    pay_marker = end_marker(spark, PAYMENT_NOTICES_SCHEMA, order_id="", source="", seq=MARKER_SEQ)
     return [Replayed("orders", read_orders(spark, data_dir), "seq", 3, order_marker),
             Replayed("payments", read_payments(spark, data_dir), "seq", 5, pay_marker)]
 
@@ -211,9 +235,10 @@ def _quarantine_job(spark: SparkSession, work: str) -> StreamJob:
         return bad[0].unionByName(bad[1])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        for name in ("orders", "payments"):
-            tables_io.merge_new_keys(spark, batch.where(F.col("input") == name).drop("input"),
-                                     f"{work}/quarantine_{name}", "seq")
+        with computed_once(batch):
+            for name in ("orders", "payments"):
+                tables_io.merge_new_keys(spark, batch.where(F.col("input") == name).drop("input"),
+                                         f"{work}/quarantine_{name}", "seq")
 
     job = _ForeachMulti("order_quarantine", work, APP_ORDERS_SCHEMA, build, sink_name="quarantine",
                         inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
@@ -221,32 +246,45 @@ def _quarantine_job(spark: SparkSession, work: str) -> StreamJob:
     return job
 
 
-def stream_reconcile_payments(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
-    """Reconcile the order stream against the payment stream, as a long-running keyed job.
-
-    Each input is watermarked 10 minutes behind its own latest time and
-    deduplicated by ``seq``; the connected inputs are grouped by order id and
-    resolved by :class:`~eventide.streaming.processors.Reconciler`. Rows
-    without order id or time go to a quarantine sink.
-    """
+def _reconcile_stream(spark: SparkSession, data_dir: str, name: str, order_wait_ms: int,
+                      status: str | None) -> DataFrame:
     use_stateful_streaming(spark)
-    work = new_work_dir(spark, "stream_reconcile_payments")
+    work = new_work_dir(spark, name)
 
     def build(streams: dict) -> DataFrame:
-        both = side_stream(streams["orders"], 0).unionByName(side_stream(streams["payments"], 1)).drop("ts")
+        # The status is checked behind the watermark, which payments of any status move on.
+        payments = side_stream(streams["payments"], 1, ["status"])
+        if status is not None:
+            payments = payments.where(F.col("status") == status)
+        both = side_stream(streams["orders"], 0).unionByName(payments.drop("status")).drop("ts")
         out = both.groupBy("order_id").transformWithStateInPandas(
             Reconciler(order_wait_ms), RECONCILE_OUTPUT, "Append", "EventTime")
         return out.select("order_id", "outcome", F.timestamp_millis("app_ms").alias("app_ts"),
                           F.timestamp_millis("pay_ms").alias("pay_ts"), "app_seq", "pay_seq",
                           F.timestamp_millis("decided_ms").alias("decided_at"))
 
-    job = MultiStreamJob("stream_reconcile_payments", work, APP_ORDERS_SCHEMA, build,
-                         keep=lambda b: b.where(before_end("decided_at")),
+    job = MultiStreamJob(name, work, APP_ORDERS_SCHEMA, build, keep=lambda b: b.where(before_end("decided_at")),
                          inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
     replay_inputs(spark, work, _order_inputs(spark, data_dir), [job, _quarantine_job(spark, work)])
     return read_sink(spark, job.sink)
 
 
+def stream_reconcile_payments(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
+    """Reconcile the order stream against the payment stream, as a long-running keyed job.
+
+    Each input is watermarked 10 minutes behind its own latest time and
+    deduplicated by ``seq``; the connected inputs are grouped by order id and
+    resolved by :class:`~eventide.streaming.processors.Reconciler`. Rows
+    without order id or time go to a quarantine sink.
+    """
+    return _reconcile_stream(spark, data_dir, "stream_reconcile_payments", order_wait_ms, None)
+
+
+def stream_reconcile_success_only(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
+    """The streaming reconciliation against payments whose status is exactly 'success'."""
+    return _reconcile_stream(spark, data_dir, "stream_reconcile_success_only", order_wait_ms, "success")
+
+
 def stream_reconcile_unique(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
     """Streaming match of each order id's first order and first payment within 5 s."""
     use_stateful_streaming(spark)
@@ -299,16 +337,10 @@ def keyed_process_custom(spark: SparkSession, data_dir: str, idle_ms: int = 30 *
     return run_click_job(spark, data_dir, "keyed_process_custom", build, keep=None)
 
 
-def two_input_process_custom(spark: SparkSession, data_dir: str, timeout_ms: int = 24 * 3600 * 1000) -> DataFrame:
-    """A user-supplied two-input process function over connected orders and payments.
-
-    :class:`~eventide.streaming.processors.PaymentLatency` shares per-order
-    state between both inputs: the first successful payment after the
-    order reports its latency, and a timer one day after the order reports
-    it unpaid.
-    """
+def payment_latencies(spark: SparkSession, inputs: list[Replayed], timeout_ms: int) -> DataFrame:
+    """Run :class:`~eventide.streaming.processors.PaymentLatency` over replayed ``orders`` and ``payments``."""
     use_stateful_streaming(spark)
-    work = new_work_dir(spark, "two_input_process_custom")
+    work = new_work_dir(spark, "payment_latencies")
 
     def build(streams: dict) -> DataFrame:
         orders = side_stream(streams["orders"], 0).drop("side", "ts")
@@ -317,47 +349,64 @@ def two_input_process_custom(spark: SparkSession, data_dir: str, timeout_ms: int
         return out.select("order_id", "outcome", F.timestamp_millis("order_ms").alias("order_ts"),
                           F.timestamp_millis("paid_ms").alias("paid_ts"), "latency_ms")
 
-    job = MultiStreamJob("two_input_process_custom", work, APP_ORDERS_SCHEMA, build,
+    job = MultiStreamJob("payment_latencies", work, APP_ORDERS_SCHEMA, build,
                          inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
-    replay_inputs(spark, work, _order_inputs(spark, data_dir), [job])
+    replay_inputs(spark, work, inputs, [job])
     return read_sink(spark, job.sink)
 
 
-def stream_late_click_drops(spark: SparkSession, data_dir: str, slices: int = 12) -> DataFrame:
-    """Clicks a zero-tolerance 10 s window stream drops as late, counted per micro-batch.
+def two_input_process_custom(spark: SparkSession, data_dir: str, timeout_ms: int = 24 * 3600 * 1000) -> DataFrame:
+    """A user-supplied two-input process function over connected orders and payments.
+
+    Per order id, the first successful payment at or after the first order reports
+    ``paid`` with its latency; a day without one reports ``unpaid``.
+    """
+    return payment_latencies(spark, _order_inputs(spark, data_dir), timeout_ms)
+
+
+def late_drops(spark: SparkSession, clicks: DataFrame, slices: int = 12) -> DataFrame:
+    """Clicks that a 10 s window stream without tolerance drops, per micro-batch of the replayed ``clicks``.
 
-    The click stream is watermarked 1 ms behind its latest event time (the
-    smallest delay Spark keeps a row at the maximum with), and each batch's
-    progress reports how many rows its stateful steps dropped as late.
+    The stream is watermarked 1 ms behind its latest event time, the smallest delay
+    with which Spark keeps a row at the maximum. Its one stateful step groups by window,
+    visitor and ``seq``: it counts repeats once and drops a click only if the
+    click's window has closed.
     """
     use_stateful_streaming(spark)
-    name = "stream_late_click_drops"
-    job = StreamJob(name, new_work_dir(spark, name), CLICK_LOG_SCHEMA,
-                    lambda s: window_counts(click_stream(s, "1 millisecond", ["name"]), ["name"], TEN),
-                    keep=_keep_windows)
-    marker = end_marker(spark, CLICK_LOG_SCHEMA, seq=-1, url="")
-    replay(spark, read_clicks(spark, data_dir), [job], arrival_order(), slices, None, marker)
+
+    def build(stream: DataFrame) -> DataFrame:
+        timed = stream.where(F.col("ts").isNotNull()).select("name", "seq", F.timestamp_millis("ts").alias("ts"))
+        return window_counts(timed.withWatermark("ts", "1 millisecond"), ["name", "seq"], TEN)
+
+    job = StreamJob("late_drops", new_work_dir(spark, "late_drops"), CLICK_LOG_SCHEMA, build, keep=_keep_windows)
+    replay(spark, clicks, [job], arrival_order(), slices, None,
+           end_marker(spark, CLICK_LOG_SCHEMA, seq=MARKER_SEQ, url=""))
     return spark.createDataFrame(progress_rows(job.progress),
                                  "batch_id long, input_rows long, dropped_rows long, watermark string")
 
 
+def stream_late_click_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks of the log that a 10 s window stream without tolerance drops as late, per micro-batch."""
+    return late_drops(spark, read_clicks(spark, data_dir))
+
 
 def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
-                                  buckets: int = 16, slices: int = 3, wait_s: int = 900) -> DataFrame:
+                                  slices: int = 3) -> DataFrame:
     """Live processing-time timers: each click's arrival on the stream and a timer ``delay_ms`` later.
 
     Arrival is the micro-batch's processing time. Rows are spread over
-    ``buckets`` keys rather than one global key, so no task takes the whole
+    several keys a core rather than one global key, so no task takes the whole
     stream; timers of equal time from different buckets are merged into one
     at the sink, as a single global key fires them once. Deliveries count
     once per ``seq`` (copies share their ``received_at``). The landed slices
     are read one file per micro-batch on a one-second processing-time
     trigger; the query is stopped once every click has arrived and every
-    timer has fired, or after ``wait_s`` seconds.
+    timer has fired.
     """
     use_stateful_streaming(spark)
     work = new_work_dir(spark, "stream_processing_time_timers")
     arrivals, timers_table = f"{work}/arrivals", f"{work}/timers"
+    buckets = 4 * spark.sparkContext.defaultParallelism
 
     def build(stream: DataFrame) -> DataFrame:
         keyed = (stream.select("seq", "received_at").withWatermark("received_at", "1 hour")
@@ -367,10 +416,11 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
             ProcessingTimeTimers(delay_ms), PROCESSING_TIMER_OUTPUT, "Append", "ProcessingTime")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tables_io.merge_new_keys(spark, batch.where(F.col("kind") == "arrival").select("seq", "at_ms"),
-                                 arrivals, "seq")
-        due = batch.where(F.col("kind") == "timer").groupBy("at_ms").agg(F.min("seq").alias("seq"))
-        tables_io.merge_new_keys(spark, due, timers_table, "at_ms")
+        with computed_once(batch):
+            tables_io.merge_new_keys(spark, batch.where(F.col("kind") == "arrival").select("seq", "at_ms"),
+                                     arrivals, "seq")
+            due = batch.where(F.col("kind") == "timer").groupBy("at_ms").agg(F.min("seq").alias("seq"))
+            tables_io.merge_new_keys(spark, due, timers_table, "at_ms")
 
     table = read_clicks(spark, data_dir)
     landing = f"{work}/landing"
@@ -384,8 +434,7 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
     expected = table.select("seq").distinct().count()
     done = False
     try:
-        deadline = time.time() + wait_s
-        while time.time() < deadline and query.isActive and not done:
+        while query.isActive and not done:
             time.sleep(2)
             done = _timers_done(spark, arrivals, timers_table, expected)
     finally:
@@ -393,7 +442,7 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     if not done:
-        raise TimeoutError(f"not every click arrived and every timer fired within {wait_s} s")
+        raise RuntimeError("the stream stopped before every click arrived and every timer fired")
     arrived = _read_timer_table(spark, arrivals).select(F.lit("arrival").alias("kind"), "at_ms", "seq")
     due = _read_timer_table(spark, timers_table).select(F.lit("timer").alias("kind"), "at_ms", "seq")
     return arrived.unionByName(due).select("kind", F.timestamp_millis("at_ms").alias("at"), "seq")
@@ -424,3 +473,14 @@ SELECT name, make_timestamp(min(ts) * 1000) AS first_ts, make_timestamp(max(ts)
        count(*) AS clicks, arg_max(url, (ts, url)) AS last_url
 FROM s GROUP BY name, stretch
 """
+
+TWO_INPUT_PROCESS_CUSTOM_SQL = """
+WITH a AS (SELECT order_id, min(ts) AS ordered FROM app_orders WHERE ts IS NOT NULL GROUP BY 1),
+p AS (SELECT order_id, ts FROM payment_notices WHERE status = 'success'),
+f AS (SELECT order_id, ordered, min(ts) AS paid FROM a LEFT JOIN p USING (order_id)
+      WHERE ts IS NULL OR ts BETWEEN ordered AND ordered + 86400000 GROUP BY 1, 2),
+r AS (SELECT a.order_id, a.ordered, f.paid FROM a LEFT JOIN f USING (order_id))
+SELECT order_id, CASE WHEN paid IS NULL THEN 'unpaid' ELSE 'paid' END AS outcome,
+       make_timestamp(ordered * 1000) AS order_ts, make_timestamp(paid * 1000) AS paid_ts, paid - ordered AS latency_ms
+FROM r
+"""

@@ -1,4 +1,4 @@
-"""The three raw inputs, read with declared schemas, and their valid rows.
+"""The raw inputs, read with declared schemas, and their valid rows.
 
 Raw rows carry event times as epoch milliseconds. Rows that share a ``seq``
 are copies of one delivery (the inputs promise it), so keeping one row per
@@ -44,6 +44,8 @@ SCHEMAS = {
     "click_log": CLICK_LOG_SCHEMA,
     "app_orders": APP_ORDERS_SCHEMA,
     "payment_notices": PAYMENT_NOTICES_SCHEMA,
+    "topup_orders": APP_ORDERS_SCHEMA,
+    "topup_payments": PAYMENT_NOTICES_SCHEMA,
 }
 
 

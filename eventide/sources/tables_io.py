@@ -65,6 +65,12 @@ def read_merged(spark: SparkSession, table: str, schema: StructType | None = Non
     return reader.parquet(table).drop("key_block")
 
 
+def replace_partitions(rows: DataFrame, table: str, partition_by: list[str]) -> None:
+    """Write ``rows`` over the partitions that they belong to; the table's other partitions stay."""
+    (rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(table))
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     done = [int(d.split("=", 1)[1]) for d in _list_dirs(spark, table)
             if d.startswith("version=") and exists(spark, f"{table}/{d}/_SUCCESS")]

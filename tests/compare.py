@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("click_log", "app_orders", "payment_notices")
+TABLES = ("click_log", "app_orders", "payment_notices", "topup_orders", "topup_payments")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

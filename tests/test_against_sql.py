@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import clicks, ingest, orders, timers
+from eventide.plans import clicks, ingest, orders, timers, visits
 from tests.compare import assert_same, duck
 
 JOBS = [
@@ -34,6 +34,7 @@ JOBS = [
     (orders.reconcile_payments, orders.RECONCILE_PAYMENTS_SQL),
     (orders.reconcile_payments_day_wait, orders.RECONCILE_PAYMENTS_DAY_WAIT_SQL),
     (orders.reconcile_success_only, orders.RECONCILE_SUCCESS_ONLY_SQL),
+    (orders.hot_order_reconciliation, orders.HOT_ORDER_RECONCILIATION_SQL),
     (orders.reconcile_unique, orders.RECONCILE_UNIQUE_SQL),
     (orders.reconciliation_report_lines, orders.RECONCILIATION_REPORT_LINES_SQL),
     (orders.reconciliation_rate_hourly, orders.RECONCILIATION_RATE_HOURLY_SQL),
@@ -53,6 +54,10 @@ JOBS = [
     (timers.timer_report_lines, timers.TIMER_REPORT_LINES_SQL),
     (timers.processing_time_timers, timers.PROCESSING_TIME_TIMERS_SQL),
     (timers.processing_timer_report_lines, timers.PROCESSING_TIMER_REPORT_LINES_SQL),
+    (visits.click_sessions, visits.CLICK_SESSIONS_SQL),
+    (visits.page_transitions, visits.PAGE_TRANSITIONS_SQL),
+    (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (visits.hourly_traffic_backfill, visits.HOURLY_TRAFFIC_BACKFILL_SQL),
     (ingest.ingest_clicks, ingest.INGEST_CLICKS_SQL),
     (ingest.ingest_orders, ingest.INGEST_ORDERS_SQL),
     (ingest.ingest_payments, ingest.INGEST_PAYMENTS_SQL),

@@ -207,15 +207,16 @@ def test_reconcile_matches_step_model_on_random_rows(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [4, 5])
-def test_reconcile_with_hot_keys_split_by_time_matches_step_model(spark, seed):
+@pytest.mark.parametrize("bucket_ms", [1000, 7000])
+def test_reconcile_in_small_time_buckets_matches_step_model(spark, seed, bucket_ms):
     rnd = random.Random(seed)
     rows = [(f"k{rnd.randrange(6)}", rnd.choice(["app", "payment"]), rnd.randrange(0, 60) * 500, i)
             for i in range(500)]
     for wait in (5000, 0, 12000):
-        assert run_reconcile(spark, rows, wait, hot_rows=3, split_ms=2000) == step_model(rows, wait)
+        assert run_reconcile(spark, rows, wait, bucket_ms=bucket_ms) == step_model(rows, wait)
 
 
-def test_timeline_positions_of_split_hot_keys(spark):
+def test_timeline_positions_do_not_depend_on_buckets(spark):
     rnd = random.Random(11)
     rows = [(f"k{rnd.randrange(4)}", rnd.choice(["app", "payment"]), rnd.randrange(0, 40) * 500, i)
             for i in range(300)]
@@ -225,9 +226,9 @@ def test_timeline_positions_of_split_hot_keys(spark):
     pay = df.where("side = 'payment'").select("order_id", "ts", "seq")
     line = reconcile.connect(app, pay)
     split = {(r.order_id, r.seq, r.side): r.position
-             for r in reconcile.positions(line, "order_id", hot_rows=3, split_ms=3000).collect()}
+             for r in reconcile.positions(line, "order_id", bucket_ms=3000).collect()}
     whole = {(r.order_id, r.seq, r.side): r.position
-             for r in reconcile.positions(line, "order_id", hot_rows=10 ** 9).collect()}
+             for r in reconcile.positions(line, "order_id", bucket_ms=10 ** 9).collect()}
     assert split == whole and len(whole) == 300
 
 

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import clicks, ingest, orders, streams, timers
+from eventide.session import new_work_dir, use_stateful_streaming
+from eventide.sources.tables import CLICK_LOG_SCHEMA, read_clicks, valid_clicks
+from eventide.streaming.keyed import keyed_process, keyed_process_table
+from eventide.streaming.processors import IDLE_REPORT_OUTPUT, VisitorIdleReport
 from tests.compare import assert_same, duck
 
 STREAM_JOBS = [
@@ -13,6 +20,7 @@ STREAM_JOBS = [
     (streams.stream_pv_uv_ratio, clicks.PV_UV_RATIO_SQL),
     (streams.stream_event_time_timers, timers.EVENT_TIME_TIMERS_NO_WATERMARK_SQL),
     (streams.stream_reconcile_payments, orders.RECONCILE_PAYMENTS_SQL),
+    (streams.stream_reconcile_success_only, orders.RECONCILE_SUCCESS_ONLY_SQL),
     (streams.stream_reconcile_unique, orders.RECONCILE_UNIQUE_SQL),
     (streams.stream_click_sink, ingest.INGEST_CLICKS_SQL),
     (streams.keyed_process_custom, streams.KEYED_PROCESS_CUSTOM_SQL),
@@ -24,20 +32,49 @@ def test_stream_equals_batch(spark, small, job, sql):
     assert_same(job(spark, small), duck(small), sql)
 
 
-def test_late_drop_counts_cover_the_whole_stream(spark, small):
-    rows = streams.stream_late_click_drops(spark, small).collect()
-    total = duck(small).sql("SELECT count(*) FROM click_log").fetchall()[0][0]
-    assert sum(r.input_rows for r in rows) == total + 1
-    assert all(0 <= r.dropped_rows <= r.input_rows or r.input_rows == 0 for r in rows)
-    assert sum(r.dropped_rows for r in rows) > 0
+def made_clicks(spark, rows):
+    """Clicks made up for the test, from ``(seq, ts)`` in arrival order, one second apart."""
+    return spark.createDataFrame([(seq, "visitor", "./home", ts, datetime(2026, 3, 2, 0, 0, i))
+                                  for i, (seq, ts) in enumerate(rows)], CLICK_LOG_SCHEMA)
+
+
+def test_disordered_clicks_of_an_open_window_are_not_dropped(spark):
+    clicks = made_clicks(spark, [(i, 9000 - 300 * i) for i in range(24)])
+    assert sum(r.dropped_rows for r in streams.late_drops(spark, clicks, 4).collect()) == 0
+
+
+def test_clicks_of_a_closed_window_are_dropped_once_each(spark):
+    rows = [(i, 25_000 + i) for i in range(10)] + [(i, 1000 * (i - 9)) for i in range(10, 13)]
+    rows += [(i, 24_000 + i) for i in range(13, 20)]  # late, but their window is open
+    assert sum(r.dropped_rows for r in streams.late_drops(spark, made_clicks(spark, rows), 2).collect()) == 3
+
+
+@pytest.mark.parametrize("slices", [(1, 2), (4, 3)])
+def test_payment_latencies_do_not_depend_on_batches(spark, small, slices):
+    inputs = streams._order_inputs(spark, small)
+    for item, n in zip(inputs, slices):
+        item.slices = n
+    got = streams.payment_latencies(spark, inputs, 24 * 3600 * 1000)
+    assert_same(got, duck(small), streams.TWO_INPUT_PROCESS_CUSTOM_SQL)
+
+
+def test_tap_keeps_every_input_row_beside_the_counts(spark, small):
+    raw, counts = streams.tap_user_clicks(use_stateful_streaming(spark), read_clicks(spark, small),
+                                          new_work_dir(spark, "tap"), 2)
+    assert_same(raw, duck(small), "SELECT * FROM click_log")
+    assert_same(counts, duck(small), clicks.TUMBLING_USER_CLICKS_SQL)
 
 
-def test_payment_latency_reports_each_order_once(spark, small):
-    rows = streams.two_input_process_custom(spark, small).collect()
-    ids = [r.order_id for r in rows]
-    assert len(ids) == len(set(ids))
-    assert all((r.outcome == "paid") == (r.latency_ms is not None) for r in rows)
-    assert all(r.latency_ms is None or 0 <= r.latency_ms <= 24 * 3600 * 1000 for r in rows)
+def test_keyed_process_fires_all_timers_on_a_table(spark, small):
+    table = valid_clicks(read_clicks(spark, small)).select("name", "url", F.unix_millis("ts").alias("ts"))
+    report = VisitorIdleReport(30 * 60 * 1000)
+    rows = table.withColumn("ms", F.col("ts"))
+    got = keyed_process_table(spark, rows, ["name"], report, IDLE_REPORT_OUTPUT).select(
+        "name", F.timestamp_millis("first_ms").alias("first_ts"), F.timestamp_millis("last_ms").alias("last_ts"),
+        "clicks", "last_url")
+    assert_same(got, duck(small), streams.KEYED_PROCESS_CUSTOM_SQL)
+    with pytest.raises(ValueError, match="timers do not fire"):
+        keyed_process(rows, ["name"], report, IDLE_REPORT_OUTPUT)
 
 
 def test_processing_time_timers_fire_once_per_arrival_time(spark, small):
