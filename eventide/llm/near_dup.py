@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     led = led_by_most_similar(shared, signatures)
     first_links = confirmed(led, docs, "near-dup-led")
-    rest = unconnected_pairs(shared, signatures, components(first_links))
+    rest = unconnected_pairs(docs, shared, signatures, components(first_links))
     links = first_links.unionByName(confirmed(rest, docs, "near-dup-rest"))
     same_id = worded.join(classes, ["set_key", "n_shingles"]).where("doc_id != first_id").select(
         F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
@@ -196,21 +196,53 @@ def led_by_most_similar(shared: DataFrame, signatures: DataFrame) -> DataFrame:
         (-F.col("best.col2")).alias("a"), F.col("doc_id").alias("b"))
 
 
-def unconnected_pairs(shared: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
+def runs_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "runs": [
+            shingles(text, WIDTH).view(np.int64) for text in batch["text"]]})
+
+
+def own_runs(docs: DataFrame, members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``(doc_id, own)``: how many runs of a member no other member has.
+
+    A member can share at most its other runs with any of them. Ids that stand for
+    several texts are left out, as the number would not tell which text has the runs.
+    """
+    texts = docs.join(broadcast_if_few(members), "doc_id", "left_semi")
+    runs = texts.mapInPandas(runs_of_each, "doc_id long, runs array<long>").select(
+        "doc_id", F.explode("runs").alias("run"))
+    alone = runs.groupBy("run").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    single = signatures.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts = 1").select("doc_id")
+    return alone.groupBy("doc_id").agg(F.count("*").alias("own")).join(single, "doc_id", "left_semi")
+
+
+def may_share_enough() -> Column:
+    """Whether two documents could be linked if they shared every run that is not one's own alone."""
+    enough, whole = SIMILARITY
+    common = F.least(F.col("n_shingles") - F.col("own"), F.col("other_n_shingles") - F.col("other_own"))
+    return common * whole >= (F.col("n_shingles") + F.col("other_n_shingles") - common) * enough
+
+
+def unconnected_pairs(docs: DataFrame, shared: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
     """The similar pairs within a bucket that the first links leave in different components.
 
     In each bucket the members outside its largest component are compared with
     all members of other components; no pair lies wholly inside that largest one.
+    Edited copies of one text often resemble each other almost enough. What each has
+    to itself rules many of these pairs out, with certainty and before they are formed.
     """
     placed = shared.select("band", "doc_id").join(
         roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     parts = placed.groupBy("band", "root").count().groupBy("band").agg(
         F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("parts"))
-    split = stored(placed.join(parts.where("parts > 1").select("band", F.col("largest.root").alias("main")), "band")
-                   .join(signatures, "doc_id"), "near-dup-split")
+    open_buckets = stored(placed.join(parts.where("parts > 1").select("band", F.col("largest.root").alias("main")),
+                                      "band"), "near-dup-open")
+    own = own_runs(docs, open_buckets.select("doc_id").distinct(), signatures)
+    known = signatures.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    split = stored(open_buckets.join(known, "doc_id"), "near-dup-split")
     apart = (F.col("root") != F.col("other_root")) & (
         (F.col("other_root") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id")))
     pairs = split.where("root != main").join(
-        as_other(split), F.col("band") == F.col("other_band")).where(apart & close_enough())
+        as_other(split), F.col("band") == F.col("other_band")).where(apart & may_share_enough() & close_enough())
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"),
                         F.greatest("doc_id", "other_doc_id").alias("b")).distinct()

@@ -48,6 +48,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert len(found) == len(rows)
 
 
+def test_edited_copies_near_the_threshold_equal_brute_force(spark):
+    draw = random.Random(5)
+    text = made_up(1)[0].split() * 2
+    rows = []
+    for i in range(60):  # made up: copies with few to many words replaced
+        words = list(text)
+        for at in draw.sample(range(len(words)), draw.randint(1, 8)):
+            words[at] = f"w{draw.randint(0, 40)}"
+        rows.append((i, " ".join(words), None, ""))
+    test_near_duplicates_equal_brute_force(spark.createDataFrame(rows, DOCS))
+
+
 def test_packed_pieces_are_the_documents_and_leave_no_gaps(docs):
     from tokenizers import Tokenizer
     path = tokenizer("word_bpe_49k.json")
