@@ -26,8 +26,8 @@ from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT
                                            EventTimeTimers, FirstPairMatcher, PaymentLatency,
                                            ProcessingTimeTimers, Reconciler, VisitorIdleReport)
 from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, batch_folder_writer, before_end,
-                                       end_marker, land_slice, progress_rows, read_sink, replay, replay_inputs, slice_bounds,
-                                       slices_in_order, state_partitions)
+                                       end_marker, land_slice, progress_rows, read_sink, replay,
+                                       replay_inputs, slice_bounds, slices_in_order, state_partitions)
 
 DELAY = "4 hours"
 MARKER_SEQ = -1

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import MS_PER_DAY, MS_PER_HOUR, floor_ms, ms_to_ts, ts_to_ms, utc_date
+from eventide.functions.timecols import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, ts_to_ms, utc_date
 from eventide.plans.common import VALID_CLICKS_SQL, sql_floor, sql_ts
 from eventide.session import new_work_dir, use_utc
 from eventide.sources.tables import read_clicks, valid_clicks
