@@ -4,8 +4,10 @@ A document is the set of its distinct five-word runs. For each document the
 smallest value under each of ``SIGNED`` hash functions is found; bands of ``ROWS``
 minima propose candidates, and the low two bits of the minima, packed
 into a few longs, estimate each candidate's similarity by counting equal
-groups of bits. Only pairs whose estimate comes near the threshold are compared
-on their full sets.
+groups of bits. A second row of bits tells which of ``SLOTS`` slots hold an odd
+number of the document's runs. Slots in which two documents differ each
+hide at least one run that only one of them has, which rules pairs out with
+certainty. Only pairs that pass both are compared on their full sets.
 
 Large groups of copies stay cheap: equal sets are represented by one document,
 a document is first compared only with the most similar of the documents that
@@ -33,13 +35,14 @@ BANDS, ROWS = 40, 5     # a pair at 0.75 shares no band once in 50,000 cases
 KEPT_BITS = 2
 SIGNED = 512            # minima in the signature: 16 longs of 32 groups of 2 bits
 MARGIN = 0.105          # four and a half standard errors of the estimate at 0.75
+SLOTS = 1024            # slots whose odd counts are kept: 16 longs
 
 REMEMBERED = 4_000_000  # five-word runs that a worker keeps while it compares pairs
 
 _draw = np.random.default_rng(20_011)
 FACTORS = (_draw.integers(0, 1 << 31, SIGNED, np.uint32) << np.uint32(1) | np.uint32(1))[:, None]
 SHIFTS = _draw.integers(0, 1 << 32, SIGNED, np.uint32)[:, None]
-SKETCH = "doc_id long, n_shingles long, set_key long, signature array<long>, bands array<long>"
+SKETCH = "doc_id long, n_shingles long, set_key long, signature array<long>, odd array<long>, bands array<long>"
 
 
 def minima(runs: np.ndarray) -> np.ndarray:
@@ -58,6 +61,12 @@ def signature(low: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, len(places)) << places, axis=1).view(np.int64)
 
 
+def odd_slots(runs: np.ndarray) -> np.ndarray:
+    """One bit for each slot: whether it holds an odd number of the runs."""
+    counts = np.bincount((runs % np.uint64(SLOTS)).astype(np.intp), minlength=SLOTS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def band_keys(low: np.ndarray) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in low[:BANDS * ROWS].reshape(BANDS, ROWS).T:
@@ -73,11 +82,11 @@ def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(runs):
                 low = minima(runs)
                 key = np.uint64(xxh3_64_intdigest(runs.tobytes())).astype(np.int64)
-                rows.append((doc_id, len(runs), key, signature(low), band_keys(low)))
+                rows.append((doc_id, len(runs), key, signature(low), odd_slots(runs), band_keys(low)))
             else:
-                rows.append((doc_id, 0, None, None, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signature", "bands"]).astype(
-            {"set_key": "Int64"})
+                rows.append((doc_id, 0, None, None, None, None))
+        columns = ["doc_id", "n_shingles", "set_key", "signature", "odd", "bands"]
+        yield pd.DataFrame(rows, columns=columns).astype({"set_key": "Int64"})
 
 
 def estimate(left: Column, right: Column) -> Column:
@@ -147,12 +156,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = heads.select("doc_id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(buckets, "band"), "near-dup-buckets")
-    signatures = stored(heads.select("doc_id", "n_shingles", "signature").join(
+    signatures = stored(heads.select("doc_id", "n_shingles", "signature", "odd").join(
         broadcast_if_few(shared.select("doc_id").distinct()), "doc_id", "left_semi"), "near-dup-signatures")
 
     led = led_by_most_similar(shared, signatures)
     first_links = confirmed(led, docs, "near-dup-led")
-    rest = unconnected_pairs(docs, shared, signatures, components(first_links))
+    rest = unconnected_pairs(shared, signatures, components(first_links))
     links = first_links.unionByName(confirmed(rest, docs, "near-dup-rest"))
     same_id = worded.join(classes, ["set_key", "n_shingles"]).where("doc_id != first_id").select(
         F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
@@ -163,12 +172,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", root.alias("component_id"), (root == F.col("doc_id")).alias("kept"))
 
 
+def fewest_unshared() -> Column:
+    """The least number of runs that only one document of a pair can have, by sizes and odd slots."""
+    differing = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("other_odd")[i])) for i in range(SLOTS // 64)),
+                    F.lit(0))
+    return F.greatest(F.abs(F.col("n_shingles") - F.col("other_n_shingles")), differing)
+
+
 def close_enough() -> Column:
-    """Whether a pair may be linked, by its sizes and by its signatures. The columns of the second
-    document begin with ``other_``."""
+    """Whether a pair may be linked, by what its sets can share at most and by its signatures. The
+    columns of the second document begin with ``other_``."""
     enough, whole = SIMILARITY
-    sizes = F.col("n_shingles"), F.col("other_n_shingles")
-    return (F.least(*sizes) * whole >= F.greatest(*sizes) * enough) & (
+    both, unshared = F.col("n_shingles") + F.col("other_n_shingles"), fewest_unshared()
+    return ((both - unshared) * whole >= (both + unshared) * enough) & (
         estimate(F.col("signature"), F.col("other_signature")) >= enough / whole - MARGIN)
 
 
@@ -196,40 +212,11 @@ def led_by_most_similar(shared: DataFrame, signatures: DataFrame) -> DataFrame:
         (-F.col("best.col2")).alias("a"), F.col("doc_id").alias("b"))
 
 
-def runs_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "runs": [
-            shingles(text, WIDTH).view(np.int64) for text in batch["text"]]})
-
-
-def own_runs(docs: DataFrame, members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """``(doc_id, own)``: how many runs of a member no other member has.
-
-    A member can share at most its other runs with any of them. Ids that stand for
-    several texts are left out, as the number would not tell which text has the runs.
-    """
-    texts = docs.join(broadcast_if_few(members), "doc_id", "left_semi")
-    runs = texts.mapInPandas(runs_of_each, "doc_id long, runs array<long>").select(
-        "doc_id", F.explode("runs").alias("run"))
-    alone = runs.groupBy("run").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-    single = signatures.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts = 1").select("doc_id")
-    return alone.groupBy("doc_id").agg(F.count("*").alias("own")).join(single, "doc_id", "left_semi")
-
-
-def may_share_enough() -> Column:
-    """Whether two documents could be linked if they shared every run that is not one's own alone."""
-    enough, whole = SIMILARITY
-    common = F.least(F.col("n_shingles") - F.col("own"), F.col("other_n_shingles") - F.col("other_own"))
-    return common * whole >= (F.col("n_shingles") + F.col("other_n_shingles") - common) * enough
-
-
-def unconnected_pairs(docs: DataFrame, shared: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
+def unconnected_pairs(shared: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
     """The similar pairs within a bucket that the first links leave in different components.
 
     In each bucket the members outside its largest component are compared with
     all members of other components; no pair lies wholly inside that largest one.
-    Edited copies of one text often resemble each other almost enough. What each has
-    to itself rules many of these pairs out, with certainty and before they are formed.
     """
     placed = shared.select("band", "doc_id").join(
         roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
@@ -237,12 +224,10 @@ def unconnected_pairs(docs: DataFrame, shared: DataFrame, signatures: DataFrame,
         F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("parts"))
     open_buckets = stored(placed.join(parts.where("parts > 1").select("band", F.col("largest.root").alias("main")),
                                       "band"), "near-dup-open")
-    own = own_runs(docs, open_buckets.select("doc_id").distinct(), signatures)
-    known = signatures.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    split = stored(open_buckets.join(known, "doc_id"), "near-dup-split")
+    split = stored(open_buckets.join(signatures, "doc_id"), "near-dup-split")
     apart = (F.col("root") != F.col("other_root")) & (
         (F.col("other_root") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id")))
     pairs = split.where("root != main").join(
-        as_other(split), F.col("band") == F.col("other_band")).where(apart & may_share_enough() & close_enough())
+        as_other(split), F.col("band") == F.col("other_band")).where(apart & close_enough())
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"),
                         F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
