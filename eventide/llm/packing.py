@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 SEQUENCE = 4096
 GROUP_BYTES = 32 << 20   # text bytes a group stands for; a group has about as many tokens at most
-LONGEST = 64
-REMEMBERED = 300_000
+LONGEST = 64             # characters of a word worth remembering
+REMEMBERED = 1_000_000   # words a worker remembers, some 200 MB, before it starts afresh
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
