@@ -1,4 +1,4 @@
-"""Batch jobs over visits: sessions, page transitions, returning visitors, and a kept hourly traffic table.
+"""Batch jobs over visits: sessions, abandoned carts, page transitions, returning visitors, and a kept hourly traffic table.
 
 Visitors' clicks are ordered by time, then ``seq``. Neighbouring clicks are found in
 time buckets, each with the clicks of one gap beside it, so no task orders the whole
@@ -7,7 +7,7 @@ history of a busy visitor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, ts_to_ms, utc_date
@@ -18,6 +18,7 @@ from eventide.sources.tables_io import replace_partitions
 
 GAP_MS = 30 * 60 * 1000
 BUCKET_MS = 2 * MS_PER_HOUR
+CART, PAY = "./cart", "./cart?step=pay"
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,10 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_clicks(read_clicks(spark, data_dir)).select("name", "url", "seq", ts_to_ms("ts").alias("ms"))
 
 
-def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS,
+             closes: Column | None = None) -> DataFrame:
     """One row per session of ``clicks`` (``name, url, seq, ms``): clicks at most ``gap_ms`` apart.
+    A click for which ``closes`` holds is the last one of its session.
 
     Sessions are first built per time bucket. Where one goes on from an earlier bucket,
     its start is looked up in a table with one row per visitor and bucket.
@@ -38,7 +41,9 @@ def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS
     ordered = Window.partitionBy("name", "bucket").orderBy("ms", "seq")
     before = F.lag("ms").over(ordered)
     opens = before.isNull() | (F.col("ms") - before > gap_ms)
-    marked = (placed.withColumn("opened", F.when(opens, F.col("ms"))).where(F.col("own") == F.col("bucket"))
+    if closes is not None:
+        opens = opens | F.lag(closes).over(ordered)
+    marked = (placed.withColumn("opened", F.when(opens, F.struct("ms", "seq"))).where(F.col("own") == F.col("bucket"))
               .withColumn("start", F.last("opened", ignorenulls=True).over(ordered)))
     pages = marked.groupBy("name", "bucket", "start", "url").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("ms", "seq")).alias("first"),
@@ -51,7 +56,7 @@ def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS
     whole = (pages.join(going_on, same).withColumn("session", F.coalesce("start", "carried"))
              .groupBy("name", "session", "url")
              .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
-    return whole.groupBy("name", "session").agg(
+    return whole.groupBy("name", F.col("session.ms").alias("session"), F.col("session.seq").alias("first_seq")).agg(
         F.max("last.ms").alias("end"), F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("urls"),
         F.min_by("url", "first").alias("entry_url"), F.max_by("url", "last").alias("exit_url"))
 
@@ -63,6 +68,23 @@ def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("end") - F.col("session")).alias("duration_ms"), "clicks", "urls", "entry_url", "exit_url")
 
 
+def abandoned(clicks: DataFrame, wait_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """One row for each time that a visitor of ``clicks`` opened the cart and did not go on to pay.
+
+    Opening the cart starts a wait, or starts it again. Only going to pay before it runs
+    out ends it, so a wait is a session of these two pages that paying closes.
+    """
+    steps = clicks.where(F.col("url").isin(CART, PAY))
+    waits = sessions(steps, wait_ms, bucket_ms, closes=F.col("url") == PAY).where(F.col("exit_url") == CART)
+    return waits.select("name", ms_to_ts("session").alias("first_cart_ts"), ms_to_ts("end").alias("last_cart_ts"),
+                        F.col("clicks").alias("cart_clicks"), ms_to_ts(F.col("end") + wait_ms).alias("abandoned_at"))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who opened the cart but did not go on to pay within 30 minutes."""
+    return abandoned(_clicks(spark, data_dir))
+
+
 def transitions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """How often each url leads to each next one within ``gap_ms``; a null ``to_url`` is an exit."""
     own = F.floor(F.col("ms") / F.lit(bucket_ms))
@@ -151,6 +173,17 @@ SELECT name, {sql_ts('min(ts)')} AS session_start, {sql_ts('max(ts)')} AS sessio
 FROM numbered GROUP BY name, session
 """
 
+ABANDONED_CARTS_SQL = f"""
+WITH v AS ({VALID_CLICKS_SQL}),
+steps AS (SELECT *, lag(ts) OVER w AS before, lag(url) OVER w AS page_before
+          FROM v WHERE url IN ('{CART}', '{PAY}') WINDOW w AS (PARTITION BY name ORDER BY ts, seq)),
+waits AS (SELECT *, sum(CASE WHEN ts - before <= {GAP_MS} AND page_before = '{CART}' THEN 0 ELSE 1 END)
+          OVER (PARTITION BY name ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS wait FROM steps)
+SELECT name, {sql_ts('min(ts)')} AS first_cart_ts, {sql_ts('max(ts)')} AS last_cart_ts,
+       count(*) AS cart_clicks, {sql_ts(f'max(ts) + {GAP_MS}')} AS abandoned_at
+FROM waits GROUP BY name, wait HAVING NOT bool_or(url = '{PAY}')
+"""
+
 PAGE_TRANSITIONS_SQL = _STEPS_SQL + f"""
 SELECT url AS from_url, CASE WHEN until <= {GAP_MS} THEN next_url END AS to_url, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY url) AS share

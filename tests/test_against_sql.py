@@ -55,6 +55,7 @@ JOBS = [
     (timers.processing_time_timers, timers.PROCESSING_TIME_TIMERS_SQL),
     (timers.processing_timer_report_lines, timers.PROCESSING_TIMER_REPORT_LINES_SQL),
     (visits.click_sessions, visits.CLICK_SESSIONS_SQL),
+    (visits.abandoned_carts, visits.ABANDONED_CARTS_SQL),
     (visits.page_transitions, visits.PAGE_TRANSITIONS_SQL),
     (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
     (visits.hourly_traffic_backfill, visits.HOURLY_TRAFFIC_BACKFILL_SQL),
