@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import pv_uv, unique_visitors, window_counts
+from eventide.plans.visits import CART, GAP_MS, PAY, abandoned
 from eventide.session import new_work_dir, use_stateful_streaming
 from eventide.sources import tables_io
 from eventide.sources.tables import (APP_ORDERS_SCHEMA, CLICK_LOG_SCHEMA, PAYMENT_NOTICES_SCHEMA, read_clicks,
@@ -119,6 +120,31 @@ def computed_once(batch: DataFrame):
         batch.unpersist()
 
 
+def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who opened the cart but did not go on to pay within 30 minutes, over the click stream.
+
+    State holds a visitor's visits to the two pages until none can follow within the wait. Then the
+    rules of the batch job tell which waits ran out.
+    """
+    use_stateful_streaming(spark)
+    work = new_work_dir(spark, "stream_abandoned_carts")
+
+    def build(stream: DataFrame) -> DataFrame:
+        steps = click_stream(stream, DELAY).where(F.col("url").isin(CART, PAY))
+        step = F.struct("url", "seq", F.unix_millis("ts").alias("ms"))
+        visit = F.session_window("ts", f"{GAP_MS + 1} milliseconds")
+        return steps.groupBy("name", visit).agg(F.collect_list(step).alias("steps")).select("name", "steps")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch):
+            batch_folder_writer(f"{work}/sink")(abandoned(batch.select("name", F.inline("steps"))), batch_id)
+
+    job = _ForeachJob("stream_abandoned_carts", work, CLICK_LOG_SCHEMA, build, merge=report)
+    replay(spark, read_clicks(spark, data_dir), [job], arrival_order(), marker=end_marker(
+        spark, CLICK_LOG_SCHEMA, seq=MARKER_SEQ, url=""))
+    return read_sink(spark, job.sink)
+
+
 def tap_user_clicks(spark: SparkSession, clicks: DataFrame, work: str, slices: int = 4) -> tuple[DataFrame, DataFrame]:
     """One stream of ``clicks``, written unchanged to one sink and as 10 s counts per visitor to another.
 

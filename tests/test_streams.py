@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import clicks, ingest, orders, streams, timers
+from eventide.plans import clicks, ingest, orders, streams, timers, visits
 from eventide.session import new_work_dir, use_stateful_streaming
 from eventide.sources.tables import CLICK_LOG_SCHEMA, read_clicks, valid_clicks
 from eventide.streaming.keyed import keyed_process, keyed_process_table
@@ -22,6 +22,7 @@ STREAM_JOBS = [
     (streams.stream_reconcile_payments, orders.RECONCILE_PAYMENTS_SQL),
     (streams.stream_reconcile_success_only, orders.RECONCILE_SUCCESS_ONLY_SQL),
     (streams.stream_reconcile_unique, orders.RECONCILE_UNIQUE_SQL),
+    (streams.stream_abandoned_carts, visits.ABANDONED_CARTS_SQL),
     (streams.stream_click_sink, ingest.INGEST_CLICKS_SQL),
     (streams.keyed_process_custom, streams.KEYED_PROCESS_CUSTOM_SQL),
 ]
