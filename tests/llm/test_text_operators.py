@@ -139,6 +139,15 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_harmless_words_do_not_take_the_counts_of_toxic_ones(spark):
+    # Made up: "vile" stands for toxic words. The hashes of "vile" and of "bpkp" agree in their low 18 bits.
+    rows = [(i, f"the {'vile' if i % 2 else 'calm'} w{i} day", "a", "") for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    toxic, harmless, unseen = model.gains_of([b"vile", b"bpkp", b"zzzz"])
+    assert toxic > harmless == unseen
+
+
 def test_longest_rule_wins_and_bad_hosts_are_blocked(spark):
     urls = ["http://a.bad.com/x", "HTTP://A.B.net/en/?q#f", "http://good.com", "no host", None, "http://sub.bad.com/y"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
