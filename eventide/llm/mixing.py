@@ -63,21 +63,19 @@ def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float =
     Reads ``doc_id``, ``source`` and ``text``, and returns ``doc_id``, ``source``,
     ``size`` (words), ``source_size``, ``target`` and ``copies`` per row. Rows
     without source form a source of their own. Rows that repeat an id and size
-    are taken alike. Wordless documents add nothing and are not taken. A rerun
-    takes the same documents.
+    are taken alike, and so are rows without id that repeat a text. Wordless
+    documents add nothing and are not taken. A rerun takes the same documents.
     """
-    own = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing-sizes")
-    sizes = own.groupBy("source").agg(F.sum("size").alias("source_size"))
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    placed = with_source_values(own, targets(sizes, weights, share, most))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.col("target") / F.col("source_size") - F.col("whole")
-    # Random odds over inclusion odds, as the share of all ratios that lie below.
-    odds = F.col("uniform") / (1 - F.col("uniform"))
-    ratio = odds / (F.col("rest") / (1 - F.col("rest")))
-    ranked = (placed.withColumn("uniform", uniform).withColumn("whole", whole).withColumn("rest", rest)
-              .withColumn("rank", F.when(F.col("rest") > 0, ratio / (1 + ratio)).otherwise(1.0)))
-    return cut_at_target(ranked)
+    own = stored(measured(docs.select("doc_id", "source", "text"), seed).drop("text"), "mixing-sizes")
+    return with_copies(own, source_cuts(own, weights, share, most)).select(
+        "doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def measured(docs: DataFrame, seed: int) -> DataFrame:
+    """Add ``size`` and ``uniform``, a random number between 0 and 1 that is the same in every run."""
+    text_if_unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size", text_if_unnamed), F.lit(1 << 52))
+    return docs.withColumn("size", word_count(F.col("text"))).withColumn("uniform", (drawn + 0.5) / float(1 << 52))
 
 
 def with_source_values(docs: DataFrame, values: DataFrame, most_rows: int = 100_000) -> DataFrame:
@@ -86,26 +84,45 @@ def with_source_values(docs: DataFrame, values: DataFrame, most_rows: int = 100_
     return docs.join(named, F.col("source").eqNullSafe(F.col("value_source"))).drop("value_source")
 
 
-def cut_at_target(ranked: DataFrame) -> DataFrame:
-    """Take the documents with the smallest ranks until the source's remaining words are reached.
-
-    Ranks fall into ``RANGES`` ranges, and the range in which the words are reached
-    into as many again. A source's sample ends within the words of one such fine range.
-    """
+def with_ranges(docs: DataFrame) -> DataFrame:
+    """Add the ``coarse`` and the ``fine`` range into which a document's rank within its source falls."""
+    # Random odds over inclusion odds, as the share of all ratios that lie below.
+    odds = F.col("uniform") / (1 - F.col("uniform"))
+    ratio = odds / (F.col("rest") / (1 - F.col("rest")))
     coarse = F.least(F.floor(F.col("rank") * RANGES), F.lit(RANGES - 1))
     fine = F.least(F.floor((F.col("rank") * RANGES - F.col("coarse")) * RANGES), F.lit(RANGES - 1))
-    ranged = ranked.withColumn("coarse", coarse).withColumn("fine", fine)
+    return (docs.withColumn("rank", F.when(F.col("rest") > 0, ratio / (1 + ratio)).otherwise(1.0))
+            .withColumn("coarse", coarse).withColumn("fine", fine))
+
+
+def source_cuts(own: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """Per source its size and target, how many ``whole`` times each document is taken, and the ranges
+    at which the sample of the ``rest`` ends.
+
+    The documents with the smallest ranks are taken until the source's remaining words
+    are reached. Ranks fall into ``RANGES`` ranges, and the range in which the words are
+    reached into as many again. A source's sample ends within the words of one such fine range.
+    """
+    sizes = own.groupBy("source").agg(F.sum("size").alias("source_size"))
+    times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    plan = stored(targets(sizes, weights, share, most).withColumn("whole", F.floor(times))
+                  .withColumn("rest", times - F.col("whole")), "mixing-targets")
+    ranged = with_ranges(with_source_values(own, plan))
     wanted = F.first(F.col("target") - F.col("whole") * F.col("source_size")).alias("wanted")
-    reached = crossing(ranged.groupBy("source", "coarse").agg(F.sum("size").alias("words"), wanted), "coarse")
-    within = with_source_values(ranged, reached.select("source", F.col("coarse").alias("cut"), "left"))
-    inner = (within.where(F.col("coarse") == F.col("cut")).groupBy("source", "fine")
+    reached = stored(crossing(ranged.groupBy("source", "coarse").agg(F.sum("size").alias("words"), wanted), "coarse")
+                     .select("source", F.col("coarse").alias("cut"), "left"), "mixing-ranges")
+    inner = (with_source_values(ranged, reached).where(F.col("coarse") == F.col("cut")).groupBy("source", "fine")
              .agg(F.sum("size").alias("words"), F.first("left").alias("wanted")))
     ends = crossing(inner, "fine").select(
         "source", (F.col("fine") + (F.col("left") * 2 >= F.col("words")).cast("int")).alias("fine_cut"))
+    return stored(with_source_values(with_source_values(plan, reached.drop("left")), ends), "mixing-cuts")
+
+
+def with_copies(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add ``copies``, how often each of the measured documents is taken, and the values of its source."""
     taken = (F.col("coarse") < F.col("cut")) | ((F.col("coarse") == F.col("cut")) & (F.col("fine") < F.col("fine_cut")))
-    return with_source_values(within, ends).select(
-        "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.col("whole") + taken.cast("int")).otherwise(0).cast("int").alias("copies"))
+    copies = F.when(F.col("size") > 0, F.col("whole") + taken.cast("int")).otherwise(0).cast("int")
+    return with_ranges(with_source_values(docs, cuts)).withColumn("copies", copies)
 
 
 def crossing(sums: DataFrame, part: str) -> DataFrame:
@@ -121,7 +138,7 @@ def crossing(sums: DataFrame, part: str) -> DataFrame:
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5) -> DataFrame:
     """The mixed documents with all their columns, each repeated as often as it is taken."""
-    drawn = copies(docs, weights, share).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("n"))
-    times = stored(drawn.select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), "n").alias("times")), "mix")
-    joined = docs.join(broadcast_if_few(times), docs["doc_id"] == times["taken_id"])
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(times["times"]).alias("_time")).drop("_time")
+    rows = measured(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row")), SEED)
+    own = stored(rows.select("source", "size", "uniform"), "mixing-sizes")
+    taken = with_copies(rows.drop("text"), source_cuts(own, weights, share, MOST_COPIES)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

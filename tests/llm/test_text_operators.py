@@ -139,6 +139,15 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_keeps_documents_without_id(spark):
+    rows = [(None if i % 4 else i, f"w{i} " * (1 + i % 9), ["a", "b", None][i % 3], "clash") for i in range(3000)]
+    docs = spark.createDataFrame(rows + [(None, " ", "wordless", "clash")], DOCS)
+    mixed, target = mixing.mix(docs).collect(), {r.source: r.target for r in mixing.copies(docs).collect()}
+    for source in ("a", "b", None):
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - target[source]) <= 16
+    assert any(r.doc_id is None for r in mixed) and {r.text for r in mixed} <= {r[1] for r in rows}
+
+
 def test_harmless_words_do_not_take_the_counts_of_toxic_ones(spark):
     # Made up: "vile" stands for toxic words. The hashes of "vile" and of "bpkp" agree in their low 18 bits.
     rows = [(i, f"the {'vile' if i % 2 else 'calm'} w{i} day", "a", "") for i in range(200)]
