@@ -28,9 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = stored(near_dup.near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(broadcast_if_few(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates. Every row is a document of its own, also if
+    it repeats an id or has none."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_dup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "dropped")
+    return rows.join(broadcast_if_few(dropped), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventide.llm import chat, fingerprint, mixing, near_dup, packing, quality, tokens, topk, toxicity, url_filter
 from eventide.llm.words import shingles
 
@@ -148,6 +149,13 @@ def test_mix_keeps_documents_without_id(spark):
     assert any(r.doc_id is None for r in mixed) and {r.text for r in mixed} <= {r[1] for r in rows}
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    one, other, third = made_up(3)
+    rows = [(1, one, "a", "")] * 5 + [(None, other, "a", "")] * 5 + [(2, third, "a", ""), (None, third, "b", "")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.text for r in kept.collect()) == sorted([one, other, third])
+
+
 def test_harmless_words_do_not_take_the_counts_of_toxic_ones(spark):
     # Made up: "vile" stands for toxic words. The hashes of "vile" and of "bpkp" agree in their low 18 bits.
     rows = [(i, f"the {'vile' if i % 2 else 'calm'} w{i} day", "a", "") for i in range(200)]
