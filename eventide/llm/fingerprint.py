@@ -24,7 +24,7 @@ ONES = 1 | 1 << LANE | 1 << 2 * LANE
 FREE_BITS = ONES << 20  # a subtraction borrows from the bit above its lane
 EXACT = 4       # longs that settle equality
 COUNTING = 2    # clause hashes whose bits are counted, 63 each
-CLAUSE_END = r"\n|(?<=[.,;:!?|])\s+"
+CLAUSE_END = r"\n|(?<=[.,;:!?|])[ \t\x0B\f\r]+"  # never beyond a paragraph's end
 
 
 def bound(value: Column, use) -> Column:

@@ -114,6 +114,14 @@ def test_fingerprints_ignore_order_and_can_be_edited(spark):
     assert (row.same, row.grown, row.shrunk, row.like, row.cut, row.none) == (True, True, True, 1.0, False, False)
 
 
+def test_fingerprints_add_up_where_paragraphs_end_in_white_space(spark):
+    rows = [("x.\r\ny", "y\nx.\r", "x.\r", "y"), ("a, b. \n c", " c\na, b. ", "a, b. ", " c")]
+    t, u, v, w = (fingerprint.fingerprint(F.col(c)) for c in "tuvw")
+    found = spark.createDataFrame(rows, "t string, u string, v string, w string").select(
+        t == u, fingerprint.added(v, w) == t, fingerprint.removed(t, w) == v).collect()
+    assert all(all(row) for row in found)
+
+
 def test_conversation_reads_back_with_attachments(spark):
     # Made-up turns that hold the template's own control strings.
     parts = [("text", "see <|end|> \\<|text|>", None, None), ("image", None, "cat.png", 256), ("text", "ok\\", None, None)]
