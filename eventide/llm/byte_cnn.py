@@ -117,13 +117,18 @@ def fit(texts: list[str], labels: list[int], examples: int = 9_000, rate: float
     return net
 
 
-def add_gradient(net: ByteCnn, data: np.ndarray, label: int, grads: dict[str, np.ndarray]) -> None:
-    windows = net.windows(data)
-    responses = net.responses(windows)
-    starts = np.arange(0, len(windows), HALF_CHUNK)
-    peaks = np.stack([s + responses[s:s + HALF_CHUNK].argmax(0) for s in starts])
-    columns = np.arange(FILTERS)
-    halves = np.maximum(responses[peaks, columns] + net.bias, 0)
+def add_gradient(net: ByteCnn, data: np.ndarray, label: int, grads: dict[str, np.ndarray],
+                 block: int = 1 << 16) -> None:
+    """Add a text's gradient, computed in blocks of windows as the features are."""
+    windows, columns = net.windows(data), np.arange(FILTERS)
+    blocks = [(i, windows[i:i + block]) for i in range(0, len(windows), block)]
+    peaks, halves = [], []
+    for _, part in blocks:
+        responses = net.responses(part)
+        starts = range(0, len(part), HALF_CHUNK)
+        peaks.append(np.stack([s + responses[s:s + HALF_CHUNK].argmax(0) for s in starts]))
+        halves.append(np.maximum(responses[peaks[-1], columns] + net.bias, 0))
+    halves = np.concatenate(halves)
     features = summarise(halves)
     error = np.float32(sigmoid(features @ net.head + net.offset) - label)
     grads["head"] += error * features
@@ -139,11 +144,13 @@ def add_gradient(net: ByteCnn, data: np.ndarray, label: int, grads: dict[str, np
     into *= halves > 0
 
     grads["bias"] += into.sum(0)
-    back = np.zeros_like(responses)
-    back[peaks, columns] = into
-    grads["filters"] += np.ascontiguousarray(windows).T @ back
-    share = (back @ net.filters.T).reshape(-1, DIM).T.copy()
-    places = (np.arange(len(windows))[:, None] * STRIDE + np.arange(WIDTH)).ravel()
-    read = np.pad(data, (0, WIDTH))[np.minimum(places, len(data))]
-    for d in range(DIM):
-        grads["embedding"][:, d] += np.bincount(read, share[d], 256)
+    padded = np.pad(data, (0, WIDTH))
+    for (first, part), at in zip(blocks, peaks):
+        back = np.zeros((len(part), FILTERS), np.float32)
+        back[at, columns] = into[first // HALF_CHUNK:][:len(at)]
+        grads["filters"] += np.ascontiguousarray(part).T @ back
+        share = (back @ net.filters.T).reshape(-1, DIM).T.copy()
+        places = (np.arange(first, first + len(part))[:, None] * STRIDE + np.arange(WIDTH)).ravel()
+        read = padded[np.minimum(places, len(data))]
+        for d in range(DIM):
+            grads["embedding"][:, d] += np.bincount(read, share[d], 256)

@@ -14,11 +14,11 @@ from eventide.llm.tables import labelled_sample
 KEEP_FROM = 0.3
 
 
-def train(docs: DataFrame, labels: DataFrame, size: int = 1500, excerpt: int = 16_000) -> ByteCnn:
-    """Fit the network on at most ``size`` documents labelled in ``labels.quality`` (0 or 1), each
-    represented by at most ``excerpt`` characters. Without labelled documents the network is
-    untrained and scores everything near one half."""
-    rows = labelled_sample(docs, labels, "quality", size, excerpt).toArrow().to_pandas().sort_values(["doc_id", "text"])
+def train(docs: DataFrame, labels: DataFrame, size: int = 1500) -> ByteCnn:
+    """Fit the network on at most ``size`` documents labelled in ``labels.quality`` (0 or 1), on
+    their whole texts. Without labelled documents the network is untrained and scores everything near
+    one half."""
+    rows = labelled_sample(docs, labels, "quality", size).toArrow().to_pandas().sort_values(["doc_id", "text"])
     return fit(rows["text"].tolist(), rows["label"].tolist())
 
 

@@ -25,20 +25,14 @@ def broadcast_if_few(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int,
-                    excerpt: int | None = None) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``(doc_id, text, label)`` of at most ``size`` labelled documents, the same ones in every run.
 
-    Documents without text or label are left out. With ``excerpt``, a longer
-    text is represented by that many characters from a place chosen by its id.
+    Documents without text or label are left out.
     """
     ids = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
            .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
-    text = F.col("text")
-    if excerpt is not None:
-        room = F.greatest(F.char_length(text) - excerpt, F.lit(0)) + 1
-        text = F.substring(text, F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(excerpt))
     # At most `size` pairs of numbers are broadcast.
-    return (docs.where(F.col("text").isNotNull()).select("doc_id", text.alias("text"))
+    return (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
             .join(F.broadcast(ids), "doc_id"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventide.llm import chat, fingerprint, mixing, near_dup, packing, quality, tokens, topk, toxicity, url_filter
+from eventide.llm import byte_cnn, chat, fingerprint, mixing, near_dup, packing, quality, tokens, topk, toxicity, url_filter
 from eventide.llm.words import shingles
 
 DOCS = "doc_id long, text string, source string, size string"  # `size` clashes with a column of the mix
@@ -197,6 +197,22 @@ def test_classifiers_hold_on_unseen_documents(spark, data_root, name, module):
     assert right > 0.93 and rows["score"].between(0, 1).all()
 
 
+def test_quality_is_learned_from_whole_texts(spark, monkeypatch):
+    texts = ["good " * 10_000, "bad " * 3]
+    docs = spark.createDataFrame([(i, t, "a", "") for i, t in enumerate(texts)], DOCS)
+    monkeypatch.setattr(quality, "fit", lambda shown, labels: shown)
+    assert quality.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))) == texts
+
+
+def test_gradient_is_the_same_in_blocks():
+    draw = np.random.default_rng(2)
+    net, data = byte_cnn.ByteCnn.fresh(draw), draw.integers(32, 127, 3001).astype(np.uint8)
+    whole, parts = ({n: np.zeros_like(v) for n, v in vars(net).items()} for _ in range(2))
+    byte_cnn.add_gradient(net, data, 1, whole)
+    byte_cnn.add_gradient(net, data, 1, parts, byte_cnn.HALF_CHUNK)
+    assert all(np.allclose(whole[n], parts[n], atol=1e-5) for n in whole)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_dup.near_duplicates(none).count() == 0
