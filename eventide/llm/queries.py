@@ -1,7 +1,7 @@
 """The text jobs over a folder of tables, each a function ``(spark, data_dir) -> DataFrame``.
 
-Tables: ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding). Tokenizer files lie in the folder that the
+Tables: ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Tokenizer files lie in the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import mixing, near_dup, packing, quality, tokens, topk, toxicity
+from eventide.llm import decontamination, mixing, near_dup, packing, quality, tokens, topk, toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_MODEL = "piece_bpe_32k.model"
@@ -82,3 +82,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2 and 1 in turn."""
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixing.copies(read(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", taken)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of the benchmark, and of which items."""
+    found = decontamination.benchmark_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
