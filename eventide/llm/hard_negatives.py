@@ -207,13 +207,25 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         candidates = in_blocks(placed, BLOCK_ROWS, MOST_BLOCKS, "candidate-blocks").withColumnRenamed("folder", "block")
         anchors = in_blocks(candidates.where("is_anchor"), ANCHOR_ROWS, 1 << 30, "anchor-batches")
         zones = zone_maps(candidates, len(ranges))
-        for batch in [r[0] for r in anchors.select("folder").distinct().orderBy("folder").collect()]:
-            own = anchors.where(F.col("folder") == batch).toArrow().to_pandas()
+        for batch in batches_of(anchors.groupBy("folder").count().orderBy("folder").collect(), ANCHOR_ROWS):
+            own = anchors.where(F.col("folder").isin(batch)).toArrow().to_pandas()
             found = negatives_of(own, candidates, zones, positives, negatives, lowest, highest)
             spark.createDataFrame(found, RESULT).write.mode("append").parquet(path)
     return spark.read.schema(RESULT).parquet(path)
 
 
+def batches_of(sizes: list[tuple[int, int]], rows: int) -> list[list[int]]:
+    """Neighbouring folders put together up to ``rows`` rows."""
+    batches, held = [], rows
+    for folder, count in sizes:
+        if held + count > rows:
+            batches.append([])
+            held = 0
+        batches[-1].append(folder)
+        held += count
+    return batches
+
+
 def zone_maps(candidates: DataFrame, width: int) -> tuple[np.ndarray, Boxes]:
     """The numbers of all blocks and their ranges."""
     ranges = dimension_ranges(candidates, "block")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,38 +18,67 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
+from tokenizers.pre_tokenizers import ByteLevel
+
+from eventide.llm.tables import in_small_batches
 
 SEQUENCE = 4096
 GROUP_BYTES = 32 << 20   # text bytes a group stands for; a group has about as many tokens at most
 LONGEST = 64             # characters of a word worth remembering
-REMEMBERED = 1_000_000   # words a worker remembers, some 200 MB, before it starts afresh
+REMEMBERED = 500_000     # words a worker remembers, some 100 MB, before it starts afresh
+ENCODED_AT_ONCE = 1000
+
+#: Latin letters that are one letter in lower case too, and marks that end a word.
+LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
+MARKS = ".,;:!?"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordEncoder:
-    """Token ids of a text as little-endian 32-bit numbers, encoding each distinct word once.
+    """Token ids of texts as little-endian 32-bit numbers, encoding each distinct word once.
 
-    The vocabulary drops white space and never joins across it, so the ids of a
-    text are those of its words in order.
+    The vocabulary drops white space, never joins across it, and splits marks from
+    letters, so the ids of a text are those of its words in order, and a word's closing mark
+    stands by itself. Words of Latin letters need none of its normalisation but lower case.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer, self.letters = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self.letters.normalizer = Sequence([])
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.marks = dict(zip(MARKS, self.encoded(self.tokenizer, list(MARKS))))
         self.known: dict[str, bytes] = {"": b""}
 
-    def of_word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(word) <= LONGEST:
-                if len(self.known) >= REMEMBERED:
-                    self.known = {"": b""}
-                self.known[word] = ids
-        return ids
+    def encoded(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoded in one call."""
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.bincount(np.array(found.word_ids, np.intp), minlength=len(words)).cumsum()).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new words, by their forms without closing mark and capitals where that is the same."""
+        bare = {word: word[:-1] if word[-1] in self.marks and word[-2:-1] in LETTERS else word for word in words}
+        plain = {form: form.lower() for form in bare.values() if LETTERS.issuperset(form)}
+        ids = {}
+        for tokenizer, forms in ((self.letters, {*plain.values()}), (self.tokenizer, {*bare.values()} - plain.keys())):
+            for some in batched(forms, ENCODED_AT_ONCE):
+                ids.update(zip(some, self.encoded(tokenizer, list(some))))
+        return {word: ids[plain.get(form, form)] + (self.marks[word[-1]] if form != word else b"")
+                for word, form in bare.items()}
 
     def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.of_word, (text or "").replace("\n", " ").split(" ")))
+        found = (text or "").replace("\n", " ").split(" ")
+        new = set(found).difference(self.known)
+        if not new:
+            return b"".join(map(self.known.__getitem__, found))
+        if len(self.known) > REMEMBERED:
+            new, self.known = set(found) - {""}, {"": b""}
+        own = self.learn(new)
+        self.known.update((word, ids) for word, ids in own.items() if len(word) <= LONGEST)
+        return b"".join([own[word] if word in own else self.known[word] for word in found])
 
 
 @lru_cache(maxsize=1)
@@ -126,7 +156,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SE
                     rows.append((doc_id, number, start // 4, len(own) // 4, zlib.crc32(own)) + (own,) * with_ids)
             yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = SEQUENCE,

@@ -19,6 +19,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame, rows: int = 2000) -> DataFrame:
+    """Send at most ``rows`` documents at once to Python workers from now on. Batches are held several
+    times over, on both sides, so long texts would otherwise take much of an executor's memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return docs
+
+
 def broadcast_if_few(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     """Mark ``df`` for a broadcast join if it has at most ``rows`` rows, which should hold a few
     numbers each. A larger one is left to a shuffle join."""
