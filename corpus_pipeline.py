@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import mixing, near_dup, packing, quality, queries, toxicity
-from eventide.llm.tables import broadcast_if_few, stored
+from eventide.llm.tables import broadcast_if_few, in_small_batches, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    docs = in_small_batches(docs)
     labels = queries.read(spark, data_dir, "labels").where(~queries.quality_held_out())
     return quality.keep_good(docs, quality.train(docs, labels))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the toxicity models reject."""
+    docs = in_small_batches(docs)
     labels = queries.read(spark, data_dir, "labels").where(~queries.toxicity_held_out())
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
@@ -30,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates. Every row is a document of its own, also if
     it repeats an id or has none."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = stored(in_small_batches(docs).withColumn("_row", F.monotonically_increasing_id()), "numbered")
     groups = near_dup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     dropped = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "dropped")
     return rows.join(broadcast_if_few(dropped), "_row", "left_anti").select(docs.columns)
