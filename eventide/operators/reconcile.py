@@ -59,19 +59,22 @@ def _side_rank() -> Column:
     return F.when(F.col("side") == APP, 0).otherwise(1)
 
 
-def _mark(rows: DataFrame, key: str, wait: int, payload: Sequence[str], bucket_ms: int) -> DataFrame:
-    """Deadline, next row and previous row of each row, as far as they can decide its outcome.
+def in_buckets(rows: DataFrame, wait: int, bucket_ms: int) -> DataFrame:
+    """Place timeline rows (with their time in ``ms``) in time buckets of ``bucket_ms``, wait or longer.
 
-    Each key's timeline is cut into time buckets, one window partition each. A
-    deadline reaches back one ``wait``, the deadline of the row before a payment
+    A deadline reaches back one ``wait``, the deadline of the row before a payment
     another one, and a match at most one ``wait`` ahead. So a bucket also gets
-    guests: the rows from two waits before it to one wait after it. Only its own
-    rows are returned.
+    guests: the rows from two waits before it to one wait after it. ``own`` is the bucket
+    that a row belongs to, ``bucket`` the one that it is placed in.
     """
     at = F.floor(F.col("ms") / F.lit(bucket_ms))
     first = F.floor((F.col("ms") - F.lit(wait)) / F.lit(bucket_ms))
     last = F.floor((F.col("ms") + F.lit(2 * wait)) / F.lit(bucket_ms))
-    placed = rows.withColumn("own", at).withColumn("bucket", F.explode(F.sequence(first, last)))
+    return rows.withColumn("own", at).withColumn("bucket", F.explode(F.sequence(first, last)))
+
+
+def _mark(placed: DataFrame, key: str, wait: int, payload: Sequence[str]) -> DataFrame:
+    """Deadline, next row and previous row of each bucket's own rows, as far as they can decide its outcome."""
     in_wait = Window.partitionBy(key, "bucket").orderBy("ms").rangeBetween(-wait, 0)
     ordered = Window.partitionBy(key, "bucket").orderBy("ms", _side_rank(), "seq")
     return (placed
@@ -95,10 +98,19 @@ def reconcile(app: DataFrame, pay: DataFrame, key: str = "order_id", order_wait:
     bucket size.
     """
     wait = duration_ms(order_wait)
-    payload = list(dict.fromkeys([*app_payload, *pay_payload]))
     rows = connect(app, pay, key, app_payload, pay_payload).withColumn("ms", ts_to_ms("ts"))
-    marked = _mark(rows, key, wait, payload, max(bucket_ms, wait))
+    return bucket_outcomes(in_buckets(rows, wait, max(bucket_ms, wait)), key, wait, app_payload, pay_payload)
+
 
+def bucket_outcomes(placed: DataFrame, key: str, wait: int, app_payload: Sequence[str] = (),
+                    pay_payload: Sequence[str] = ()) -> DataFrame:
+    """The outcomes of the rows that belong to the buckets of ``placed``. Every bucket must be complete."""
+    return outcomes(_mark(placed, key, wait, list(dict.fromkeys([*app_payload, *pay_payload]))),
+                    key, app_payload, pay_payload)
+
+
+def outcomes(marked: DataFrame, key: str, app_payload: Sequence[str] = (), pay_payload: Sequence[str] = ()) -> DataFrame:
+    """What becomes of each row, given its ``deadline``, ``next`` and ``prev``."""
     is_app = F.col("side") == APP
     nxt, prev = F.col("next"), F.col("prev")
     next_in_time = nxt.isNotNull() & (nxt["ms"] <= F.col("deadline"))
@@ -199,3 +211,31 @@ def reconcile_unique(app: DataFrame, pay: DataFrame, key: str = "order_id",
     )
     rows = pairs.select(key, F.explode(F.filter(candidates, lambda c: c["keep"])).alias("r"))
     return rows.select(key, "r.outcome", "r.app_ts", "r.pay_ts", "r.decided_at")
+
+
+OPEN_ORDERS = "order_id string, ms long, seq long, pending boolean, deadline long"
+
+
+def reconcile_part(rows: DataFrame, carried: DataFrame, until_ms: int, order_wait: int | str) -> tuple[DataFrame, DataFrame]:
+    """Reconcile one stretch of time, going on from what the stretch before left open.
+
+    ``rows`` is the connected timeline up to ``until_ms``, and ``carried`` (``OPEN_ORDERS``) the orders whose
+    timers had not fired before it. Returns the outcomes decided before ``until_ms``, and the orders to
+    carry on. ``pending`` tells those still waiting for a payment, which fail at ``deadline``, from
+    those already settled, whose timers can still end a later order's wait.
+    """
+    wait = duration_ms(order_wait)
+    before = carried.select("order_id", F.lit(APP).alias("side"), ms_to_ts("ms").alias("ts"), "seq", "ms", "pending")
+    both = rows.withColumn("ms", ts_to_ms("ts")).withColumn("pending", F.lit(True)).unionByName(before)
+    in_wait = Window.partitionBy("order_id").orderBy("ms").rangeBetween(-wait, 0)
+    ordered = Window.partitionBy("order_id").orderBy("ms", _side_rank(), "seq")
+    timed = both.withColumn("deadline", F.min(F.when(F.col("side") == APP, F.col("ms"))).over(in_wait) + F.lit(wait))
+    marked = (timed.where("pending").withColumn("next", F.lead(F.struct("side", "ms", "seq")).over(ordered))
+              .withColumn("prev", F.lag(F.struct("side", "deadline")).over(ordered)))
+    last_open = (F.col("side") == APP) & F.col("next").isNull() & (F.col("deadline") >= until_ms)
+    decided = outcomes(marked.where(~last_open), "order_id")
+    waiting = marked.where(last_open).select("order_id", "ms", "seq", "pending", "deadline")
+    settled = timed.where((F.col("side") == APP) & (F.col("ms") + wait >= until_ms)).join(
+        waiting, ["order_id", "ms", "seq"], "left_anti").select(
+        "order_id", "ms", "seq", F.lit(False).alias("pending"), "deadline")
+    return decided, waiting.unionByName(settled)

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import duration_ms, interval_text
+from eventide.functions.timecols import duration_ms, interval_text, ms_to_ts, ts_to_ms
 
 
 def event_window(size: int | str, slide: int | str | None = None, ts: str = "ts") -> Column:
@@ -190,9 +190,39 @@ def window_apply(df: DataFrame, keys: Sequence[str], size: int | str,
     columns added and returns rows of ``schema``. The whole group is held in
     one Python worker, so use it only where the function needs every row;
     aggregations that merge belong in :func:`window_aggregate`.
+
+    On a watermarked stream a window's rows wait in state until it has closed and
+    then come out together, so the function is called once per window and key there too.
     """
-    framed = (df.select(event_window(size, slide), "*")
+    if df.isStreaming:
+        closed = df.groupBy(event_window(size, slide), *keys).agg(F.collect_list(F.struct(*df.columns)).alias("rows"))
+        rows = closed.select("window", F.explode("rows").alias("row")).select("window", "row.*")
+    else:
+        rows = df.select(event_window(size, slide), "*")
+    framed = (rows
               .withColumn("window_start", F.col("window.start"))
               .withColumn("window_end", F.col("window.end"))
               .drop("window"))
     return framed.groupBy("window_start", "window_end", *keys).applyInPandas(fn, schema)
+
+
+def busiest_windows(df: DataFrame, keys: Sequence[str], size: int | str, slide: int | str) -> DataFrame:
+    """Each key's sliding window with the most rows, the earliest of equal ones, and all its rows.
+
+    Returns ``*keys, window_start, window_end, most, rows``. Rows are first counted in panes
+    as long as the slide, and windows add up neighbouring panes, so no row is copied into every
+    window that holds it. The most rows are first reached where a pane enters the window, so only
+    windows that end with a filled pane count. A busy key is split by time into parts of
+    one window's length, each with the panes of the part before.
+    """
+    size_ms, slide_ms = duration_ms(size), duration_ms(slide)
+    panes = df.groupBy(*keys, F.floor(ts_to_ms("ts") / F.lit(slide_ms)).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    reach = size_ms // slide_ms
+    own = F.floor(F.col("pane") / F.lit(reach))
+    placed = panes.withColumn("own", own).withColumn("part", F.explode(F.array(own, own + 1)))
+    in_window = Window.partitionBy(*keys, "part").orderBy("pane").rangeBetween(1 - reach, 0)
+    sums = placed.withColumn("rows", F.sum("n").over(in_window)).where("own = part")
+    best = sums.groupBy(*keys).agg(F.max(F.struct("rows", -F.col("pane"))).alias("best"), F.sum("n").alias("rows"))
+    start = (1 - reach - F.col("best.col2")) * slide_ms
+    return best.select(*keys, ms_to_ts(start).alias("window_start"), ms_to_ts(start + size_ms).alias("window_end"),
+                       F.col("best.rows").alias("most"), "rows")

@@ -16,6 +16,7 @@ from eventide.plans.common import sql_ts
 from eventide.session import new_work_dir, use_utc
 from eventide.sources import tables_io
 from eventide.sources.tables import read_clicks, read_orders, read_payments
+from eventide.streaming.replay import cut_in_slices
 
 # 2026-03-05 00:00 UTC, where the log is split into two delivery batches.
 SPLIT_MS = 1_772_668_800_000
@@ -158,6 +159,14 @@ def order_payment_status_upsert(spark: SparkSession, data_dir: str, out: str | N
     return result
 
 
+def replay_click_log(spark: SparkSession, data_dir: str, path: str | None = None, slices: int = 24) -> DataFrame:
+    """The click log in equal slices by arrival, one folder each, to replay real traffic as a stream."""
+    use_utc(spark)
+    order = [F.col("received_at"), F.col("seq")]
+    cut = cut_in_slices(read_clicks(spark, data_dir), order, slices, path or new_work_dir(spark, "click_slices"))
+    return cut.select("slice", "seq", "name", "url", "ts", "received_at")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 INGEST_CLICKS_SQL = f"""
@@ -193,3 +202,8 @@ SELECT o.order_id, sends, {sql_ts('first_ms')} AS first_order_ts, coalesce(notic
        last_status, {sql_ts('last_ms')} AS last_payment_ts, coalesce(paid, false) AS paid
 FROM o LEFT JOIN p USING (order_id)
 """
+
+REPLAY_CLICK_LOG_SQL = """
+SELECT 24 * (row_number() OVER (ORDER BY received_at, seq) - 1) // count(*) OVER () AS slice,
+       seq, name, url, ts, received_at FROM click_log
+"""

@@ -7,14 +7,16 @@ status and source are carried but never decide a match.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.lines import reconciliation_line, tuple_text
-from eventide.functions.timecols import MS_PER_HOUR, bucket_start, ts_to_ms, utc_date
+from eventide.functions.timecols import MS_PER_DAY, MS_PER_HOUR, bucket_start, ms_to_ts, ts_to_ms, utc_date
 from eventide.operators import reconcile as rec
 from eventide.plans.common import sql_floor, sql_ts, write_table
-from eventide.session import use_utc
+from eventide.session import new_work_dir, use_utc
 from eventide.sources.tables import (one_per_seq, read_orders, read_payments, read_table,
                                      valid_orders, valid_payments)
 
@@ -61,6 +63,39 @@ def hot_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                          valid_payments(read_table(spark, data_dir, "topup_payments"), ()), "order_id", ORDER_WAIT)
 
 
+def reconcile_days(app: DataFrame, pay: DataFrame, path: str, order_wait: int | str = "1 day") -> None:
+    """Reconcile ``app`` and ``pay`` one UTC day after the other, each from what the day before left open.
+
+    Writes each day's outcomes to ``{path}/outcomes/day=...`` and the open orders to
+    ``{path}/open/day=...``. A day reads its own rows and the orders open before it. Orders still open
+    after the last day fail in ``{path}/outcomes/day=end``.
+    """
+    spark = app.sparkSession
+    day_of = F.floor(F.col("ts") / F.lit(MS_PER_DAY)).alias("day")
+    days = sorted(r.day for r in app.select(day_of).union(pay.select(day_of)).distinct().collect() if r.day is not None)
+    carried = spark.createDataFrame([], rec.OPEN_ORDERS)
+    for day, until in [*((d, (d + 1) * MS_PER_DAY) for d in days), (None, 1 << 62)]:
+        start = day * MS_PER_DAY if day is not None else until
+        today = (F.col("ts") >= start) & (F.col("ts") < until)
+        rows = rec.connect(valid_orders(app.where(today), ()), valid_payments(pay.where(today), ()))
+        decided, still_open = rec.reconcile_part(rows, carried, until, order_wait)
+        name = f"day={date(1970, 1, 1) + timedelta(day)}" if day is not None else "day=end"
+        decided.write.parquet(f"{path}/outcomes/{name}")
+        if day is not None:
+            still_open.write.parquet(f"{path}/open/{name}")
+            carried = spark.read.schema(rec.OPEN_ORDERS).parquet(f"{path}/open/{name}")
+
+
+def reconcile_day_by_day(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The orders that wait for a payment at the end of each day, while orders get a day to be paid."""
+    use_utc(spark)
+    path = path or new_work_dir(spark, "reconcile_days")
+    reconcile_days(read_orders(spark, data_dir), read_payments(spark, data_dir), path)
+    return spark.read.schema(f"{rec.OPEN_ORDERS}, day date").parquet(f"{path}/open").where("pending").select(
+        "day", "order_id", ms_to_ts("ms").alias("app_ts"), F.col("seq").alias("app_seq"),
+        ms_to_ts("deadline").alias("fails_at"))
+
+
 def reconcile_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order id's first order and first payment, matched within 5 s."""
     app, pay = _inputs(spark, data_dir)
@@ -255,6 +290,19 @@ RECONCILE_PAYMENTS_SQL = _reconcile_sql(5000)
 RECONCILE_PAYMENTS_DAY_WAIT_SQL = _reconcile_sql(86_400_000)
 HOT_ORDER_RECONCILIATION_SQL = (RECONCILE_PAYMENTS_SQL.replace("app_orders", "topup_orders")
                                 .replace("payment_notices", "topup_payments"))
+
+RECONCILE_DAY_BY_DAY_SQL = f"""
+WITH t AS (SELECT DISTINCT order_id, 0 AS side, ts, seq FROM app_orders WHERE order_id IS NOT NULL AND ts IS NOT NULL
+           UNION ALL SELECT DISTINCT order_id, 1, ts, seq FROM payment_notices
+           WHERE order_id IS NOT NULL AND ts IS NOT NULL),
+w AS (SELECT *, min(CASE WHEN side = 0 THEN ts END) OVER (PARTITION BY order_id ORDER BY ts
+             RANGE BETWEEN 86400000 PRECEDING AND CURRENT ROW) + 86400000 AS deadline FROM t),
+d AS (SELECT DISTINCT (ts // 86400000 + 1) * 86400000 AS midnight FROM t),
+x AS (SELECT d.midnight, w.*, row_number() OVER (PARTITION BY midnight, order_id ORDER BY ts DESC, side DESC, seq DESC) AS back
+      FROM d JOIN w ON w.ts < midnight)
+SELECT CAST({sql_ts('midnight - 1')} AS DATE) AS day, order_id, {sql_ts('ts')} AS app_ts, seq AS app_seq,
+       {sql_ts('deadline')} AS fails_at FROM x WHERE back = 1 AND side = 0 AND deadline >= midnight
+"""
 RECONCILE_SUCCESS_ONLY_SQL = _reconcile_sql(5000, "AND status = 'success'")
 
 RECONCILIATION_REPORT_LINES_SQL = _TIMELINE_SQL.format(wait=5000, pay_filter="") + """
@@ -290,6 +338,16 @@ p AS (SELECT order_id, arg_min(ts, (ts, seq)) AS pay_ts, arg_min_null(status, (t
       GROUP BY order_id)
 """
 
+ORDER_PAYMENT_PAIRS_SQL = f"""
+WITH a AS (SELECT DISTINCT order_id, ts, seq FROM app_orders WHERE order_id IS NOT NULL AND ts IS NOT NULL),
+p AS (SELECT DISTINCT order_id, ts, seq FROM payment_notices WHERE order_id IS NOT NULL AND ts IS NOT NULL)
+SELECT coalesce(a.order_id, p.order_id) AS order_id,
+       CASE WHEN p.ts IS NULL THEN 'missing_payment' WHEN a.ts IS NULL THEN 'missing_app' ELSE 'matched' END AS outcome,
+       {sql_ts('a.ts')} AS app_ts, {sql_ts('p.ts')} AS pay_ts, a.seq AS app_seq, p.seq AS pay_seq,
+       {sql_ts('coalesce(p.ts, a.ts + 5000)')} AS decided_at
+FROM a FULL JOIN p ON a.order_id = p.order_id AND p.ts - a.ts BETWEEN 0 AND 5000
+"""
+
 RECONCILE_UNIQUE_SQL = _FIRSTS_SQL + f"""
 , j AS (SELECT coalesce(a.order_id, p.order_id) AS order_id, app_ts, pay_ts,
                (pay_ts - app_ts BETWEEN 0 AND 5000) IS TRUE AS ok FROM a FULL JOIN p USING (order_id))

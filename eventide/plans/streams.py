@@ -11,24 +11,26 @@ from __future__ import annotations
 import time
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import pv_uv, unique_visitors, window_counts
+from eventide.operators.windows import pv_uv, unique_visitors, window_apply, window_counts
 from eventide.plans.visits import CART, GAP_MS, PAY, abandoned
 from eventide.session import new_work_dir, use_stateful_streaming
 from eventide.sources import tables_io
 from eventide.sources.tables import (APP_ORDERS_SCHEMA, CLICK_LOG_SCHEMA, PAYMENT_NOTICES_SCHEMA, read_clicks,
-                                     read_orders, read_payments)
+                                     read_table)
 from eventide.streaming.clicks import click_stream, hourly_dashboard_stream, ranked_stream
 from eventide.streaming.keyed import connected_process, keyed_process
+from eventide.streaming.orders import closed_buckets, decided_in_buckets, order_payment_pairs
 from eventide.streaming.processors import (EVENT_TIMER_OUTPUT, FIRST_PAIR_OUTPUT, IDLE_REPORT_OUTPUT,
                                            LATENCY_OUTPUT, PROCESSING_TIMER_OUTPUT, RECONCILE_OUTPUT,
                                            EventTimeTimers, FirstPairMatcher, PaymentLatency,
                                            ProcessingTimeTimers, Reconciler, VisitorIdleReport)
 from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, batch_folder_writer, before_end,
                                        end_marker, land_slice, progress_rows, read_sink, replay,
-                                       replay_inputs, slice_bounds, slices_in_order, state_partitions)
+                                       replay_inputs, slices_in_order, state_partitions)
 
 DELAY = "4 hours"
 MARKER_SEQ = -1
@@ -246,11 +248,12 @@ def side_stream(raw: DataFrame, side: int, payload=()) -> DataFrame:
     return deduped.where(before_end("ts"))
 
 
-def _order_inputs(spark: SparkSession, data_dir: str) -> list[Replayed]:
+def _order_inputs(spark: SparkSession, data_dir: str, orders: str = "app_orders",
+                  payments: str = "payment_notices") -> list[Replayed]:
     order_marker = end_marker(spark, APP_ORDERS_SCHEMA, order_id="", source="", seq=MARKER_SEQ)
     pay_marker = end_marker(spark, PAYMENT_NOTICES_SCHEMA, order_id="", source="", seq=MARKER_SEQ)
-    return [Replayed("orders", read_orders(spark, data_dir), "seq", 3, order_marker),
-            Replayed("payments", read_payments(spark, data_dir), "seq", 5, pay_marker)]
+    return [Replayed("orders", read_table(spark, data_dir, orders), "seq", 3, order_marker),
+            Replayed("payments", read_table(spark, data_dir, payments), "seq", 5, pay_marker)]
 
 
 def _quarantine_job(spark: SparkSession, work: str) -> StreamJob:
@@ -331,6 +334,64 @@ def stream_reconcile_unique(spark: SparkSession, data_dir: str, order_wait_ms: i
     return read_sink(spark, job.sink)
 
 
+ORDER_STREAMS = {"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA}
+
+
+def pairs_job(spark: SparkSession, inputs: list[Replayed], wait: str = FIVE) -> MultiStreamJob:
+    """Run the join of the order and payment streams to its end and return the finished job."""
+    use_stateful_streaming(spark)
+    work = new_work_dir(spark, "stream_order_payment_pairs")
+    job = MultiStreamJob("stream_order_payment_pairs", work, APP_ORDERS_SCHEMA,
+                         lambda s: order_payment_pairs(s["orders"], s["payments"], wait, ORDER_DELAY),
+                         keep=lambda b: b.where(before_end("decided_at")), inputs=ORDER_STREAMS)
+    replay_inputs(spark, work, inputs, [job])
+    return job
+
+
+def stream_order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with every payment notice that follows within 5 s, and the orders and payments without any."""
+    return read_sink(spark, pairs_job(spark, _order_inputs(spark, data_dir)).sink)
+
+
+def hot_reconciliation(spark: SparkSession, inputs: list[Replayed], wait: str = FIVE,
+                       bucket: str = "10 minutes") -> DataFrame:
+    """Reconcile two order streams in which one order id may carry much of all rows.
+
+    The streams only gather time buckets of each order id until they are complete; each
+    batch of complete buckets is then decided like a table.
+    """
+    use_stateful_streaming(spark)
+    work = new_work_dir(spark, "stream_hot_order_reconciliation")
+    job = MultiStreamJob("stream_hot_order_reconciliation", work, APP_ORDERS_SCHEMA,
+                         lambda s: closed_buckets(s["orders"], s["payments"], wait, ORDER_DELAY, bucket),
+                         keep=lambda b: decided_in_buckets(b, wait).where(before_end("decided_at")), inputs=ORDER_STREAMS)
+    replay_inputs(spark, work, inputs, [job])
+    return read_sink(spark, job.sink)
+
+
+def stream_hot_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ups reconciled with their payments as they stream in; one terminal's order id carries much of them."""
+    return hot_reconciliation(spark, _order_inputs(spark, data_dir, "topup_orders", "topup_payments"))
+
+
+def page_path(rows: pd.DataFrame) -> pd.DataFrame:
+    """One visitor's pages of one window in order, and how often the page changed."""
+    rows = rows.sort_values(["ts", "seq"])
+    path = rows["url"].tolist()
+    out = rows[["window_start", "window_end", "name"]].head(1)
+    return out.assign(path=[path], steps=len(path), changes=sum(a != b for a, b in zip(path, path[1:])))
+
+
+PATH_SCHEMA = ("window_start timestamp, window_end timestamp, name string, path array<string>, "
+               "steps long, changes long")
+
+
+def stream_window_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's page path per minute, by a function that is called once per closed window."""
+    return run_click_job(spark, data_dir, "stream_window_click_paths", lambda s: window_apply(
+        click_stream(s, DELAY), ["name"], "1 minute", page_path, PATH_SCHEMA))
+
+
 class _ForeachMulti(MultiStreamJob):
     """A multi-input stream job whose sink is a custom per-batch function."""
 
@@ -450,7 +511,7 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
 
     table = read_clicks(spark, data_dir)
     landing = f"{work}/landing"
-    for i, part in enumerate(slices_in_order(table, arrival_order(), slice_bounds(table, arrival_order(), slices))):
+    for i, part in enumerate(slices_in_order(table, arrival_order(), slices)):
         land_slice(part, landing, i)
     source = (spark.readStream.schema(CLICK_LOG_SCHEMA).format("parquet").option("maxFilesPerTrigger", 1)
               .load(f"{landing}/*"))

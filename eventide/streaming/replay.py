@@ -27,6 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.ranking import numbered
+from eventide.session import new_work_dir
+
 # 2200-01-01 00:00:00 UTC in epoch milliseconds: the end-of-input marker time,
 # far after any real event and still inside pandas' nanosecond timestamp range.
 END_OF_INPUT_MS = 7_258_118_400_000
@@ -36,15 +39,6 @@ def _order_col(order: str | Column) -> Column:
     return F.col(order) if isinstance(order, str) else order
 
 
-def slice_bounds(df: DataFrame, order: str | Column, slices: int) -> list[float]:
-    """Interior boundaries of ``slices`` nearly equal slices of ``order``."""
-    if slices <= 1:
-        return []
-    probs = [i / slices for i in range(1, slices)]
-    keyed = df.select(_order_col(order).cast("double").alias("_order"))
-    return sorted(set(keyed.approxQuantile("_order", probs, 0.001)))
-
-
 def land_slice(df: DataFrame, landing: str, index: int) -> str:
     """Write one slice of arrivals as its own committed folder."""
     path = f"{landing}/slice={index:05d}"
@@ -52,19 +46,28 @@ def land_slice(df: DataFrame, landing: str, index: int) -> str:
     return path
 
 
-def slices_in_order(df: DataFrame, order: str | Column, bounds: Sequence[float]) -> list[DataFrame]:
-    """``df`` split at ``bounds`` of ``order``, earliest slice first."""
-    edges = [None, *bounds, None]
-    key = _order_col(order).cast("double")
-    parts = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (key >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (key < F.lit(hi))
-        parts.append(df.where(cond))
-    return parts
+def cut_in_slices(df: DataFrame, order: Sequence[Column], slices: int, path: str) -> DataFrame:
+    """Write ``df`` in ``order`` as folders ``{path}/slice=0``, ``1``, ... that differ in size by one row at most.
+
+    One sort deals the rows out to all slices, however many there are. Returns the table
+    with its ``slice``.
+    """
+    placed = numbered(df, order)
+    rows = df.count()
+    cut = placed.select(*df.columns, F.floor((F.col("position") - 1) * slices / F.lit(max(rows, 1))).alias("slice"))
+    cut.write.partitionBy("slice").parquet(path)
+    return df.sparkSession.read.schema(cut.schema).parquet(path)
+
+
+def slices_in_order(df: DataFrame, order: str | Column, slices: int) -> list[DataFrame]:
+    """``df`` cut into ``slices`` equal slices by ``order``, earliest first; fewer if it has fewer rows."""
+    spark = df.sparkSession
+    slices = min(slices, df.limit(slices).count())
+    if slices <= 1:
+        return [df]
+    path = new_work_dir(spark, "slices")
+    cut_in_slices(df, [_order_col(order)], slices, path)
+    return [spark.read.schema(df.schema).parquet(f"{path}/slice={i}") for i in range(slices)]
 
 
 def end_marker(spark: SparkSession, schema: T.StructType, ts: str = "ts", **values) -> DataFrame:
@@ -181,7 +184,7 @@ def replay(spark: SparkSession, table: DataFrame, jobs: Sequence[StreamJob], ord
     ``marker`` row lands last, as the end of input, followed by a final run.
     """
     landings = {job.landing for job in jobs}
-    parts = slices_in_order(table, order, slice_bounds(table, order, slices))
+    parts = slices_in_order(table, order, slices)
     runs_after = set(range(len(parts))) if stops is None else set(stops) | {len(parts) - 1}
     for i, part in enumerate(parts):
         for landing in landings:
@@ -233,7 +236,7 @@ def replay_inputs(spark: SparkSession, work: str, inputs: Sequence[Replayed], jo
     reach the jobs in micro-batches of different sizes; the end markers land
     last, followed by a final run.
     """
-    parts = {i.name: slices_in_order(i.table, i.order, slice_bounds(i.table, i.order, i.slices)) for i in inputs}
+    parts = {i.name: slices_in_order(i.table, i.order, i.slices) for i in inputs}
     for step in range(max(len(p) for p in parts.values())):
         for i in inputs:
             if step < len(parts[i.name]):

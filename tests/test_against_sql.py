@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import clicks, ingest, orders, timers, visits
+from eventide.plans import clicks, ingest, orders, timers, visitors, visits
 from tests.compare import assert_same, duck
 
 JOBS = [
@@ -31,6 +31,12 @@ JOBS = [
     (clicks.hot_visitor_windows, clicks.HOT_VISITOR_WINDOWS_SQL),
     (clicks.visitor_last_page, clicks.VISITOR_LAST_PAGE_SQL),
     (clicks.duplicate_click_report, clicks.DUPLICATE_CLICK_REPORT_SQL),
+    (visitors.unique_visitors_rollup, visitors.UNIQUE_VISITORS_ROLLUP_SQL),
+    (visitors.visitor_peak_day, visitors.VISITOR_PEAK_DAY_SQL),
+    (visitors.visitor_active_time, visitors.VISITOR_ACTIVE_TIME_SQL),
+    (visitors.daily_url_chart, visitors.DAILY_URL_CHART_SQL),
+    (ingest.replay_click_log, ingest.REPLAY_CLICK_LOG_SQL),
+    (orders.reconcile_day_by_day, orders.RECONCILE_DAY_BY_DAY_SQL),
     (orders.reconcile_payments, orders.RECONCILE_PAYMENTS_SQL),
     (orders.reconcile_payments_day_wait, orders.RECONCILE_PAYMENTS_DAY_WAIT_SQL),
     (orders.reconcile_success_only, orders.RECONCILE_SUCCESS_ONLY_SQL),

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import reconcile as rec
 from eventide.plans import clicks, ingest, orders, streams, timers, visits
 from eventide.session import new_work_dir, use_stateful_streaming
-from eventide.sources.tables import CLICK_LOG_SCHEMA, read_clicks, valid_clicks
+from eventide.sources.tables import (APP_ORDERS_SCHEMA, CLICK_LOG_SCHEMA, PAYMENT_NOTICES_SCHEMA, read_clicks,
+                                     valid_clicks)
 from eventide.streaming.keyed import keyed_process, keyed_process_table
+from eventide.streaming.replay import Replayed, end_marker, read_sink
 from eventide.streaming.processors import IDLE_REPORT_OUTPUT, VisitorIdleReport
 from tests.compare import assert_same, duck
 
@@ -22,6 +27,9 @@ STREAM_JOBS = [
     (streams.stream_reconcile_payments, orders.RECONCILE_PAYMENTS_SQL),
     (streams.stream_reconcile_success_only, orders.RECONCILE_SUCCESS_ONLY_SQL),
     (streams.stream_reconcile_unique, orders.RECONCILE_UNIQUE_SQL),
+    (streams.stream_order_payment_pairs, orders.ORDER_PAYMENT_PAIRS_SQL),
+    (streams.stream_hot_order_reconciliation, orders.HOT_ORDER_RECONCILIATION_SQL),
+    (streams.stream_window_click_paths, clicks.WINDOW_CLICK_PATHS_SQL),
     (streams.stream_abandoned_carts, visits.ABANDONED_CARTS_SQL),
     (streams.stream_click_sink, ingest.INGEST_CLICKS_SQL),
     (streams.keyed_process_custom, streams.KEYED_PROCESS_CUSTOM_SQL),
@@ -87,3 +95,29 @@ def test_processing_time_timers_fire_once_per_arrival_time(spark, small):
     arrival_times = {r.at for r in arrivals}
     assert len(timers) == len({r.at for r in timers}) == len(arrival_times)
     assert all(any((t.at - a).total_seconds() == 10 for a in arrival_times) for t in timers)
+
+
+def order_rows(spark, orders, payments):
+    """Both order inputs, made up for the test from ``(order_id, ts)`` in arrival order."""
+    a = spark.createDataFrame([(i, "app", ts, n) for n, (i, ts) in enumerate(orders)], APP_ORDERS_SCHEMA)
+    p = spark.createDataFrame([(i, "bank", "ok", ts, n) for n, (i, ts) in enumerate(payments)], PAYMENT_NOTICES_SCHEMA)
+    marks = [end_marker(spark, schema, order_id="", seq=-1) for schema in (APP_ORDERS_SCHEMA, PAYMENT_NOTICES_SCHEMA)]
+    return [Replayed("orders", a, "seq", 3, marks[0]), Replayed("payments", p, "seq", 2, marks[1])]
+
+
+def test_orders_leave_the_state_once_no_payment_can_follow(spark):
+    minutes = [(f"o{i}", 60_000 * i) for i in range(1, 301)]
+    job = streams.pairs_job(spark, order_rows(spark, minutes, [(i, ts + 1000) for i, ts in minutes if ts % 120_000]))
+    held = [sum(op["numRowsTotal"] for op in json.loads(p.json)["stateOperators"]) for p in job.progress]
+    assert max(held) > 100 and held[-1] <= 4  # what remains are the marks of the end
+    counts = {r.outcome: r["count"] for r in read_sink(spark, job.sink).groupBy("outcome").count().collect()}
+    assert counts == {"matched": 150, "missing_payment": 150}
+
+
+def test_a_busy_order_id_is_decided_alike_in_any_buckets(spark):
+    draw = random.Random(3)
+    orders = [("busy", 500 * draw.randrange(400)) for _ in range(150)]
+    inputs = order_rows(spark, orders, [("busy", ts + draw.choice([0, 500, 4500, 5000, 9000])) for _, ts in orders])
+    tables = [i.table.withColumn("ts", F.timestamp_millis("ts")) for i in inputs]
+    expected = sorted(map(str, rec.reconcile(*tables).collect()))
+    assert sorted(map(str, streams.hot_reconciliation(spark, inputs, bucket="10 seconds").collect())) == expected
