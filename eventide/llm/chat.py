@@ -7,8 +7,9 @@ in order beside the text.
 
     <|role|>user<|text|>What is this? <|image|><|end|>
 
-Every control string begins with ``<|``, which escaped text never contains: a
-backslash is doubled and ``<|`` becomes ``<\|``.
+Every control string has bars, which escaped text never has without a backslash before
+them: a backslash is doubled and ``|`` becomes ``\|``. So no control string can be put
+together from the ends of neighbouring parts either.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ PART = "struct<kind:string,text:string,ref:string,tokens:int>"
 
 def escaped(text: Column) -> Column:
     doubled = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    return F.replace(doubled, F.lit("|"), F.lit("\\|"))
 
 
 def unescaped(text: Column) -> Column:

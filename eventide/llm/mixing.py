@@ -6,6 +6,10 @@ surely needs; what remains is a sample of fixed size. For it each document draws
 random odds, divided by its odds of inclusion, and the documents with the
 smallest ratios are taken until the words of the target are reached.
 
+Longer documents have higher odds of inclusion, because long contexts are scarcer and
+teach more than fragments: the odds double where a document has four times the words.
+Each source's odds are scaled so that the words expected from them are its target.
+
 The cut is found in two rounds of sums over ranges of ratios, so no source is ever
 sorted or gathered, however large it is.
 """
@@ -61,14 +65,16 @@ def copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float =
     """How often the mix takes each document.
 
     Reads ``doc_id``, ``source`` and ``text``, and returns ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target`` and ``copies`` per row. Rows
+    ``size`` (words), ``source_size``, ``target``, ``copies`` and ``expected`` copies per row. Rows
     without source form a source of their own. Rows that repeat an id and size
     are taken alike, and so are rows without id that repeat a text. Wordless
     documents add nothing and are not taken. A rerun takes the same documents.
     """
     own = stored(measured(docs.select("doc_id", "source", "text"), seed).drop("text"), "mixing-sizes")
+    odds = inclusion_odds(F.col("size"))
+    expected = F.when(F.col("size") > 0, F.col("whole") + F.when(F.col("rest") > 0, odds / (1 + odds)).otherwise(0.0))
     return with_copies(own, source_cuts(own, weights, share, most)).select(
-        "doc_id", "source", "size", "source_size", "target", "copies")
+        "doc_id", "source", "size", "source_size", "target", "copies", F.coalesce(expected, F.lit(0.0)).alias("expected"))
 
 
 def measured(docs: DataFrame, seed: int) -> DataFrame:
@@ -84,11 +90,43 @@ def with_source_values(docs: DataFrame, values: DataFrame, most_rows: int = 100_
     return docs.join(named, F.col("source").eqNullSafe(F.col("value_source"))).drop("value_source")
 
 
+def length_class(size: Column) -> Column:
+    """The power of two that a document's words reach. Documents of a class have equal odds."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1))))
+
+
+def inclusion_odds(size: Column) -> Column:
+    return F.col("scale") * F.pow(F.lit(2.0), length_class(size) / 2)
+
+
+def odds_scales(own: DataFrame, plan: DataFrame) -> DataFrame:
+    """``source, scale``: what the odds of a source's documents are multiplied by, so that the words
+    expected from its sample are the ``rest`` of its words that is still to be taken.
+
+    Found by halving an interval of logarithms, over one number per class of lengths.
+    """
+    words = own.groupBy("source", length_class(F.col("size")).alias("length")).agg(F.sum("size").alias("words"))
+    classes = words.groupBy("source").agg(F.collect_list(F.struct("length", "words")).alias("classes"))
+
+    def expected(log_scale: Column) -> Column:
+        odds = lambda c: F.exp(log_scale) * F.pow(F.lit(2.0), c["length"] / 2)
+        return F.aggregate("classes", F.lit(0.0), lambda total, c: total + c["words"] * odds(c) / (1 + odds(c)))
+
+    def halved(ends: Column, _: Column) -> Column:
+        middle = (ends["low"] + ends["high"]) / 2
+        short = expected(middle) < F.col("rest") * F.col("source_size")
+        return F.struct(F.when(short, middle).otherwise(ends["low"]).alias("low"),
+                        F.when(short, ends["high"]).otherwise(middle).alias("high"))
+
+    whole = F.struct(F.lit(-60.0).alias("low"), F.lit(60.0).alias("high"))
+    scale = F.aggregate(F.sequence(F.lit(1), F.lit(50)), whole, halved, lambda ends: F.exp(ends["low"]))
+    return with_source_values(classes, plan).select("source", scale.alias("scale"))
+
+
 def with_ranges(docs: DataFrame) -> DataFrame:
     """Add the ``coarse`` and the ``fine`` range into which a document's rank within its source falls."""
     # Random odds over inclusion odds, as the share of all ratios that lie below.
-    odds = F.col("uniform") / (1 - F.col("uniform"))
-    ratio = odds / (F.col("rest") / (1 - F.col("rest")))
+    ratio = F.col("uniform") / (1 - F.col("uniform")) / inclusion_odds(F.col("size"))
     coarse = F.least(F.floor(F.col("rank") * RANGES), F.lit(RANGES - 1))
     fine = F.least(F.floor((F.col("rank") * RANGES - F.col("coarse")) * RANGES), F.lit(RANGES - 1))
     return (docs.withColumn("rank", F.when(F.col("rest") > 0, ratio / (1 + ratio)).otherwise(1.0))
@@ -105,8 +143,9 @@ def source_cuts(own: DataFrame, weights: Sequence[float], share: float, most: fl
     """
     sizes = own.groupBy("source").agg(F.sum("size").alias("source_size"))
     times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    plan = stored(targets(sizes, weights, share, most).withColumn("whole", F.floor(times))
-                  .withColumn("rest", times - F.col("whole")), "mixing-targets")
+    shares = stored(targets(sizes, weights, share, most).withColumn("whole", F.floor(times))
+                    .withColumn("rest", times - F.col("whole")), "mixing-targets")
+    plan = stored(with_source_values(shares, odds_scales(own, shares)), "mixing-odds")
     ranged = with_ranges(with_source_values(own, plan))
     wanted = F.first(F.col("target") - F.col("whole") * F.col("source_size")).alias("wanted")
     reached = stored(crossing(ranged.groupBy("source", "coarse").agg(F.sum("size").alias("words"), wanted), "coarse")

@@ -33,7 +33,7 @@ ENCODED_AT_ONCE = 1000
 LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
 MARKS = ".,;:!?"
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 class WordEncoder:
@@ -140,6 +140,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE,
            with_ids: bool = False) -> DataFrame:
     """The tokenised documents, each closed by ``end_id``, cut only where longer than ``capacity``.
+    Ids travel as text, because pandas would round large ones beside a null.
     ``with_ids`` adds the ids themselves as little-endian unsigned 32-bit numbers in ``ids``."""
     shipped = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     closing = np.array([end_id], "<u4").tobytes()
@@ -156,7 +157,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SE
                     rows.append((doc_id, number, start // 4, len(own) // 4, zlib.crc32(own)) + (own,) * with_ids)
             yield pd.DataFrame(rows, columns=columns)
 
-    return in_small_batches(docs).select("doc_id", "text").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
+    return in_small_batches(docs).select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = SEQUENCE,
@@ -170,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
     size = docs.agg(F.sum(F.octet_length("text").cast("long") + 4)).first()[0] or 0
     groups = int(-(-size // GROUP_BYTES)) or 1
     cut = pieces(docs, tokenizer_path, end_id, capacity, with_ids)
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
+    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))  # equal rows are dealt out too
     grouped = cut.withColumn("pack_group", group)
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
@@ -180,4 +181,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
         return rows
 
     schema = PIECES + ", ids binary" * with_ids + ", offset long, sequence_id long"
-    return grouped.groupBy("pack_group").applyInPandas(place, schema)
+    placed = grouped.groupBy("pack_group").applyInPandas(place, schema)
+    return placed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

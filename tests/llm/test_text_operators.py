@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -77,6 +78,23 @@ def test_packed_pieces_are_the_documents_and_leave_no_gaps(docs):
     assert max(sequences.values()) <= 64
 
 
+def test_packed_ids_stay_exact_beside_missing_ones(spark):
+    ids = [None, 9007199254740993, None, 5]
+    docs = spark.createDataFrame([(i, "", None, "") for i in ids], DOCS)
+    rows = packing.pack(docs, tokenizer("word_bpe_49k.json")).collect()
+    assert sorted(str(r.doc_id) for r in rows) == sorted(map(str, ids))
+
+
+def test_words_learned_together_have_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+    path, draw = tokenizer("word_bpe_49k.json"), random.Random(8)
+    encoder, encode = packing.WordEncoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path).encode
+    letters = ["a", "B", "z", "é", "É", "ß", "İ", "σ", "Σ", "'s", "'", ".", ",", "!", "-", " ", "\n", "\t", "9", "٣", "你", "e\u0301"]
+    for _ in range(3000):  # made up: marks, capitals and accents in any order
+        text = "".join(draw.choice(letters) for _ in range(draw.randint(0, 10)))
+        assert np.frombuffer(encoder.of_text(text), "<u4").tolist() == encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_sequence():
     sequence, offset = packing.best_fit(np.array([6, 5, 4, 3, 2]), 10)
     assert sequence.tolist() == [0, 1, 0, 1, 1] and offset.tolist() == [0, 0, 6, 5, 8]
@@ -136,6 +154,23 @@ def test_conversation_reads_back_with_attachments(spark):
     assert (one.attachments[0].ref, one.attachment_tokens, two.learned) == ("cat.png", 256, "")
 
 
+def test_no_control_string_is_put_together_from_parts(spark):
+    draw, rows = random.Random(6), []
+    for conv_id in range(200):  # made up: control strings torn over neighbouring parts
+        text = "".join(draw.choice(["<|end|>", "<|role|>", "<|text|>", "<", "|", "\\", ">", "ok"]) for _ in range(6))
+        cuts = sorted(draw.sample(range(len(text) + 1), 2))
+        parts = [("text", part, None, None) for part in (text[:cuts[0]], text[cuts[0]:cuts[1]], text[cuts[1]:])]
+        rows += [(conv_id, 0, "assistant", parts), (conv_id, 1, "user", parts[:1])]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{chat.PART}>"))
+    digests = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
+    for (conv_id, _, _, parts), (_, _, _, first) in zip(rows[::2], rows[1::2]):
+        text = "".join(p[1] for p in parts)
+        told = f"assistant\n{text}\nuser\n{first[0][1]}\n"
+        found = digests[conv_id]
+        assert (found.n_turns, found.turns_sha256) == (2, hashlib.sha256(told.encode()).hexdigest())
+        assert (found.loss_chars, found.loss_sha256) == (len(text), hashlib.sha256(text.encode()).hexdigest())
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark):
     rows = [(i, "w " * (i % 9), ["a", "b", None][i % 3], "clash") for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCS)
@@ -148,6 +183,22 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_longer_documents_are_taken_more_often_as_intended(spark):
+    rows = [(i, "w " * [2, 8, 32][i % 3], ["a", "b", "c"][i % 7 % 3], "") for i in range(9000)]
+    drawn = mixing.copies(spark.createDataFrame(rows, DOCS), weights=(3, 2, 1), share=0.9).collect()
+    for source in "abc":
+        own = [r for r in drawn if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 32
+        assert abs(sum(r.size * r.expected for r in own) - own[0].target) <= 1
+        chances = []
+        for size in (2, 8, 32):
+            copies, expected = zip(*[(r.copies, r.expected) for r in own if r.size == size])
+            assert len(set(expected)) == 1 and abs(sum(copies) / len(copies) - expected[0]) < 0.06
+            chances.append(expected[0] % 1)
+        odds = [c / (1 - c) for c in chances]
+        assert not any(odds) or [odds[1] / odds[0], odds[2] / odds[1]] == pytest.approx([2, 2])
+
+
 def test_mix_keeps_documents_without_id(spark):
     rows = [(None if i % 4 else i, f"w{i} " * (1 + i % 9), ["a", "b", None][i % 3], "clash") for i in range(3000)]
     docs = spark.createDataFrame(rows + [(None, " ", "wordless", "clash")], DOCS)
