@@ -26,7 +26,7 @@ from eventide.llm.tables import in_small_batches
 SEQUENCE = 4096
 GROUP_BYTES = 32 << 20   # text bytes a group stands for; a group has about as many tokens at most
 LONGEST = 64             # characters of a word worth remembering
-REMEMBERED = 500_000     # words a worker remembers, some 100 MB, before it starts afresh
+REMEMBERED = 1_000_000   # words a worker remembers, some 160 MB, before it starts afresh
 ENCODED_AT_ONCE = 1000
 
 #: Latin letters that are one letter in lower case too, and marks that end a word.
