@@ -111,18 +111,27 @@ def test_token_counts_equal_the_library(docs):
         assert counter.of_text(text) == len(model.encode(text))
 
 
-def test_top_k_equals_brute_force_with_ties(spark):
+@pytest.mark.parametrize("large", [[], [2 ** 27 + 1, -(2 ** 28), 5], [3_000_000_000, -1_500_000_001]])
+def test_top_k_equals_brute_force_with_ties(spark, large):
     draw = np.random.default_rng(3)
     rows = [(i, draw.integers(-3, 4, 4).tolist()) for i in range(200)] + [(900, None)]
+    for i, component in enumerate(large):  # their products need up to 63 bits
+        rows[20 * i + i] = (20 * i + i, [component, 1, -2, i])
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     found = topk.top_k(vectors, F.col("vec_id") % 20 == 0, 7).collect()
     expected = []
     for q, left in rows[:200:20]:
-        best = sorted((-int(np.dot(left, right)), i) for i, right in rows[:200] if i != q)[:7]
+        best = sorted((-sum(a * b for a, b in zip(left, right)), i) for i, right in rows[:200] if i != q)[:7]
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert sorted(map(tuple, found)) == expected
 
 
+def test_top_k_refuses_scores_beyond_64_bits(spark):
+    vectors = spark.createDataFrame([(i, [2 ** 40, i]) for i in range(3)], "vec_id long, vector array<long>")
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        topk.top_k(vectors, F.lit(True), 1)
+
+
 def test_fingerprints_ignore_order_and_can_be_edited(spark):
     texts = spark.createDataFrame([("a b\nc, d\ne", "e\na b\nc, d", "a b\nc, d", "e", None)], "t string, u string, v string, w string, n string")
     t, u, v, w, n = (fingerprint.fingerprint(F.col(c)) for c in "tuvwn")
