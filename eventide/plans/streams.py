@@ -34,6 +34,7 @@ from eventide.streaming.replay import (MultiStreamJob, Replayed, StreamJob, batc
 
 DELAY = "4 hours"
 MARKER_SEQ = -1
+ORDER_STREAMS = {"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA}
 
 
 def arrival_order() -> Column:
@@ -314,10 +315,10 @@ def stream_reconcile_success_only(spark: SparkSession, data_dir: str, order_wait
     return _reconcile_stream(spark, data_dir, "stream_reconcile_success_only", order_wait_ms, "success")
 
 
-def stream_reconcile_unique(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
-    """Streaming match of each order id's first order and first payment within 5 s."""
+def first_pairs_job(spark: SparkSession, inputs: list[Replayed], order_wait_ms: int) -> MultiStreamJob:
+    """Match each order id's first order and first payment of replayed ``orders`` and ``payments``."""
     use_stateful_streaming(spark)
-    work = new_work_dir(spark, "stream_reconcile_unique")
+    work = new_work_dir(spark, "first_pairs")
 
     def build(streams: dict) -> DataFrame:
         both = side_stream(streams["orders"], 0).unionByName(side_stream(streams["payments"], 1)).drop("ts")
@@ -327,14 +328,15 @@ def stream_reconcile_unique(spark: SparkSession, data_dir: str, order_wait_ms: i
                           F.timestamp_millis("pay_ms").alias("pay_ts"),
                           F.timestamp_millis("decided_ms").alias("decided_at"))
 
-    job = MultiStreamJob("stream_reconcile_unique", work, APP_ORDERS_SCHEMA, build,
-                         keep=lambda b: b.where(before_end("decided_at")),
-                         inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
-    replay_inputs(spark, work, _order_inputs(spark, data_dir), [job])
-    return read_sink(spark, job.sink)
+    job = MultiStreamJob("first_pairs", work, APP_ORDERS_SCHEMA, build,
+                         keep=lambda b: b.where(before_end("decided_at")), inputs=ORDER_STREAMS)
+    replay_inputs(spark, work, inputs, [job])
+    return job
 
 
-ORDER_STREAMS = {"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA}
+def stream_reconcile_unique(spark: SparkSession, data_dir: str, order_wait_ms: int = 5000) -> DataFrame:
+    """Streaming match of each order id's first order and first payment within 5 s."""
+    return read_sink(spark, first_pairs_job(spark, _order_inputs(spark, data_dir), order_wait_ms).sink)
 
 
 def pairs_job(spark: SparkSession, inputs: list[Replayed], wait: str = FIVE) -> MultiStreamJob:
@@ -424,7 +426,7 @@ def keyed_process_custom(spark: SparkSession, data_dir: str, idle_ms: int = 30 *
     return run_click_job(spark, data_dir, "keyed_process_custom", build, keep=None)
 
 
-def payment_latencies(spark: SparkSession, inputs: list[Replayed], timeout_ms: int) -> DataFrame:
+def latencies_job(spark: SparkSession, inputs: list[Replayed], timeout_ms: int) -> MultiStreamJob:
     """Run :class:`~eventide.streaming.processors.PaymentLatency` over replayed ``orders`` and ``payments``."""
     use_stateful_streaming(spark)
     work = new_work_dir(spark, "payment_latencies")
@@ -436,10 +438,9 @@ def payment_latencies(spark: SparkSession, inputs: list[Replayed], timeout_ms: i
         return out.select("order_id", "outcome", F.timestamp_millis("order_ms").alias("order_ts"),
                           F.timestamp_millis("paid_ms").alias("paid_ts"), "latency_ms")
 
-    job = MultiStreamJob("payment_latencies", work, APP_ORDERS_SCHEMA, build,
-                         inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
+    job = MultiStreamJob("payment_latencies", work, APP_ORDERS_SCHEMA, build, inputs=ORDER_STREAMS)
     replay_inputs(spark, work, inputs, [job])
-    return read_sink(spark, job.sink)
+    return job
 
 
 def two_input_process_custom(spark: SparkSession, data_dir: str, timeout_ms: int = 24 * 3600 * 1000) -> DataFrame:
@@ -448,7 +449,7 @@ def two_input_process_custom(spark: SparkSession, data_dir: str, timeout_ms: int
     Per order id, the first successful payment at or after the first order reports
     ``paid`` with its latency; a day without one reports ``unpaid``.
     """
-    return payment_latencies(spark, _order_inputs(spark, data_dir), timeout_ms)
+    return read_sink(spark, latencies_job(spark, _order_inputs(spark, data_dir), timeout_ms).sink)
 
 
 def late_drops(spark: SparkSession, clicks: DataFrame, slices: int = 12) -> DataFrame:

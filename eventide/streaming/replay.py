@@ -100,19 +100,23 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | None = None
 
 
 @contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Set ``key`` for a while and restore it afterwards."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def state_partitions(spark: SparkSession, partitions: int | None = None):
     """Start a streaming query with ``partitions`` state partitions (default: one per core).
 
     A new checkpoint keeps the count it starts with; a restarted query reads
     it from its checkpoint. The session setting is restored afterwards.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+    return setting(spark, "spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
 
 
 @dataclass
@@ -156,7 +160,11 @@ class StreamJob:
         return self.build(self.source(spark))
 
     def run(self, spark: SparkSession) -> None:
-        """Process everything landed so far, then stop."""
+        """Process everything landed so far, then stop. ``progress`` gets a report of every batch."""
+        with setting(spark, "spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1)):
+            self._run(spark)
+
+    def _run(self, spark: SparkSession) -> None:
         with state_partitions(spark):
             query = (self.stream(spark).writeStream
                      .queryName(f"{self.name}_{abs(hash(self.work)) % 10**8}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from eventide.session import new_work_dir, use_stateful_streaming
 from eventide.sources.tables import (APP_ORDERS_SCHEMA, CLICK_LOG_SCHEMA, PAYMENT_NOTICES_SCHEMA, read_clicks,
                                      valid_clicks)
 from eventide.streaming.keyed import keyed_process, keyed_process_table
-from eventide.streaming.replay import Replayed, end_marker, read_sink
+from eventide.streaming.replay import Replayed, StreamJob, end_marker, progress_rows, read_sink
 from eventide.streaming.processors import IDLE_REPORT_OUTPUT, VisitorIdleReport
 from tests.compare import assert_same, duck
 
@@ -43,7 +43,7 @@ def test_stream_equals_batch(spark, small, job, sql):
 
 def made_clicks(spark, rows):
     """Clicks made up for the test, from ``(seq, ts)`` in arrival order, one second apart."""
-    return spark.createDataFrame([(seq, "visitor", "./home", ts, datetime(2026, 3, 2, 0, 0, i))
+    return spark.createDataFrame([(seq, "visitor", "./home", ts, datetime(2026, 3, 2) + timedelta(seconds=i))
                                   for i, (seq, ts) in enumerate(rows)], CLICK_LOG_SCHEMA)
 
 
@@ -63,8 +63,8 @@ def test_payment_latencies_do_not_depend_on_batches(spark, small, slices):
     inputs = streams._order_inputs(spark, small)
     for item, n in zip(inputs, slices):
         item.slices = n
-    got = streams.payment_latencies(spark, inputs, 24 * 3600 * 1000)
-    assert_same(got, duck(small), streams.TWO_INPUT_PROCESS_CUSTOM_SQL)
+    got = streams.latencies_job(spark, inputs, 24 * 3600 * 1000)
+    assert_same(read_sink(spark, got.sink), duck(small), streams.TWO_INPUT_PROCESS_CUSTOM_SQL)
 
 
 def test_tap_keeps_every_input_row_beside_the_counts(spark, small):
@@ -105,10 +105,34 @@ def order_rows(spark, orders, payments):
     return [Replayed("orders", a, "seq", 3, marks[0]), Replayed("payments", p, "seq", 2, marks[1])]
 
 
+def held_rows(job):
+    """Rows in a job's state after each of its batches."""
+    return [sum(op["numRowsTotal"] for op in json.loads(p.json)["stateOperators"]) for p in job.progress]
+
+
+@pytest.mark.parametrize("run", [streams.first_pairs_job, streams.latencies_job])
+def test_decided_orders_are_forgotten(spark, run):
+    days = [(f"o{i}", 24 * 3600 * 1000 * i) for i in range(1, 301)]
+    job = run(spark, order_rows(spark, days, [(i, ts + 1000) for i, ts in days]), 5000)
+    rows = read_sink(spark, job.sink).where("order_id != ''").collect()
+    assert len({r.order_id for r in rows}) == len(rows) == 300
+    held = held_rows(job)
+    assert max(held) > 30 and held[-1] <= 8  # what remains are the marks of the end
+
+
+def test_every_batch_of_a_long_run_is_reported(spark):
+    job = StreamJob("many_batches", new_work_dir(spark, "many_batches"), CLICK_LOG_SCHEMA, lambda stream: stream,
+                    options={"maxFilesPerTrigger": 1})
+    made_clicks(spark, [(i, i) for i in range(104)]).repartition(104, "seq").write.option(
+        "maxRecordsPerFile", 1).parquet(f"{job.landing}/slice=0")
+    job.run(spark)
+    assert sum(rows for _, rows, _, _ in progress_rows(job.progress)) == 104
+
+
 def test_orders_leave_the_state_once_no_payment_can_follow(spark):
     minutes = [(f"o{i}", 60_000 * i) for i in range(1, 301)]
     job = streams.pairs_job(spark, order_rows(spark, minutes, [(i, ts + 1000) for i, ts in minutes if ts % 120_000]))
-    held = [sum(op["numRowsTotal"] for op in json.loads(p.json)["stateOperators"]) for p in job.progress]
+    held = held_rows(job)
     assert max(held) > 100 and held[-1] <= 4  # what remains are the marks of the end
     counts = {r.outcome: r["count"] for r in read_sink(spark, job.sink).groupBy("outcome").count().collect()}
     assert counts == {"matched": 150, "missing_payment": 150}
