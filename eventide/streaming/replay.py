@@ -60,14 +60,20 @@ def cut_in_slices(df: DataFrame, order: Sequence[Column], slices: int, path: str
 
 
 def slices_in_order(df: DataFrame, order: str | Column, slices: int) -> list[DataFrame]:
-    """``df`` cut into ``slices`` equal slices by ``order``, earliest first; fewer if it has fewer rows."""
-    spark = df.sparkSession
-    slices = min(slices, df.limit(slices).count())
-    if slices <= 1:
+    """``df`` cut by ``order`` into at most ``slices`` slices of about equal size, earliest first.
+
+    Rows that are equal in ``order`` stay together. The slices are ranges of ``df`` itself, so
+    nothing is sorted or stored.
+    """
+    at = _order_col(order)
+    shares = [i / slices for i in range(1, slices)]
+    last_of = (df.agg(F.percentile_approx(at, shares, 10_000)).first()[0] or []) if shares else []
+    bounds = sorted(set(last_of))
+    if not bounds:
         return [df]
-    path = new_work_dir(spark, "slices")
-    cut_in_slices(df, [_order_col(order)], slices, path)
-    return [spark.read.schema(df.schema).parquet(f"{path}/slice={i}") for i in range(slices)]
+    between = [(at > low) & (at <= high) for low, high in zip(bounds, bounds[1:])]
+    parts = [df.where(c) for c in [at.isNull() | (at <= bounds[0]), *between, at > bounds[-1]]]
+    return parts if parts[-1].limit(1).count() else parts[:-1]
 
 
 def end_marker(spark: SparkSession, schema: T.StructType, ts: str = "ts", **values) -> DataFrame:
