@@ -105,7 +105,7 @@ def stream_url_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three URLs per 10 s window sliding by 5 s over the click stream."""
     return run_click_job(spark, data_dir, "stream_top_urls",
-                         lambda s: ranked_stream(click_stream(s, DELAY, ["url"]), "url", TEN, FIVE, n=3))
+                         lambda s: ranked_stream(delivered_clicks(s, DELAY, ["url"]), "url", TEN, FIVE, n=3))
 
 
 def stream_hourly_click_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
