@@ -93,7 +93,7 @@ def stream_pv_uv_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact unique visitors per 10 s tumbling window over the click stream."""
     return run_click_job(spark, data_dir, "stream_unique_visitors",
-                         lambda s: unique_visitors(click_stream(s, DELAY, ["name"]), "name", TEN))
+                         lambda s: unique_visitors(delivered_clicks(s, DELAY, ["name"]), "name", TEN))
 
 
 def stream_url_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
