@@ -87,7 +87,7 @@ def stream_restart_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pv_uv_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per exact unique visitor in 10 s tumbling windows over the click stream."""
     return run_click_job(spark, data_dir, "stream_pv_uv_ratio",
-                         lambda s: pv_uv(click_stream(s, DELAY, ["name"]), "name", TEN))
+                         lambda s: pv_uv(delivered_clicks(s, DELAY, ["name"]), "name", TEN, once="seq"))
 
 
 def stream_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
