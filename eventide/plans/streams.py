@@ -80,7 +80,7 @@ def stream_sliding_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-visitor 10 s tumbling counts, stopped and restarted twice from the checkpoint."""
     return run_click_job(spark, data_dir, "stream_restart_user_clicks",
-                         lambda s: window_counts(click_stream(s, DELAY, ["name"]), ["name"], TEN),
+                         lambda s: window_counts(delivered_clicks(s, DELAY, ["name"]), ["name"], TEN, once="seq"),
                          slices=3)
 
 
