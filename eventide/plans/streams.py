@@ -99,7 +99,7 @@ def stream_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_url_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full URL ranking per 10 s window sliding by 5 s over the click stream."""
     return run_click_job(spark, data_dir, "stream_url_ranking",
-                         lambda s: ranked_stream(click_stream(s, DELAY, ["url"]), "url", TEN, FIVE))
+                         lambda s: ranked_stream(delivered_clicks(s, DELAY, ["url"]), "url", TEN, FIVE))
 
 
 def stream_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
