@@ -157,7 +157,7 @@ def tap_user_clicks(spark: SparkSession, clicks: DataFrame, work: str, slices: i
     """
     def build(stream: DataFrame) -> DataFrame:
         raw = stream.where(F.col("seq") != MARKER_SEQ).select(F.struct("*").alias("click"))
-        counts = window_counts(click_stream(stream, DELAY, ["name"]), ["name"], TEN)
+        counts = window_counts(delivered_clicks(stream, DELAY, ["name"]), ["name"], TEN, once="seq")
         return raw.unionByName(counts.select(F.struct("*").alias("count")), allowMissingColumns=True)
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +174,7 @@ def tap_user_clicks(spark: SparkSession, clicks: DataFrame, work: str, slices: i
 
 def stream_tap_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-visitor 10 s counts from a stream that also fills a raw copy of its input."""
-    use_stateful_streaming(spark)
+    use_stateful_streaming(spark, count_state=False)
     return tap_user_clicks(spark, read_clicks(spark, data_dir), new_work_dir(spark, "stream_tap_user_clicks"))[1]
 
 
