@@ -34,14 +34,24 @@ def broadcast_if_few(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def labels_of(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)``, one row per document that has a label."""
+    return (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+            .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, text, label)`` of every document that has a text and a label."""
+    return (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+            .join(broadcast_if_few(labels_of(labels, label)), "doc_id"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``(doc_id, text, label)`` of at most ``size`` labelled documents, the same ones in every run.
 
     Documents without text or label are left out.
     """
-    ids = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-           .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+    ids = labels_of(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     # At most `size` pairs of numbers are broadcast.
     return (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
             .join(F.broadcast(ids), "doc_id"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from eventide.llm.tables import labelled_sample, stored
+from eventide.llm.tables import labelled, stored
 
 OPENINGS = (None, 7, 4)   # the word and its first letters, from specific to general
 LEVELS = range(len(OPENINGS))
@@ -183,44 +183,58 @@ def estimated(docs: DataFrame, vocabulary: pd.DataFrame) -> tuple[list[np.ndarra
     return list(keys), gains
 
 
-def train(docs: DataFrame, labels: DataFrame, size: int = 20_000) -> ToxicityModel:
-    """Estimate the models from at most ``size`` documents labelled in ``labels.toxic`` (0 or 1), and
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Estimate the models from every document labelled in ``labels.toxic`` (0 or 1), and
     the shared word counts from all documents.
 
     A fifth of the labelled documents is kept aside to weigh the features. Only
-    the counts of labelled words and those features reach the driver.
+    the counts of labelled words reach the driver.
     """
-    sample = stored(labelled_sample(docs, labels, "toxic", size).repartition("doc_id"), "toxicity-sample")
+    known = stored(labelled(docs, labels, "toxic").repartition("doc_id"), "toxicity-labelled")
     aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
     names = [level_name(level) for level in LEVELS]
-    pairs = sample.where(~aside).select("label", "text").mapInPandas(
+    pairs = known.where(~aside).select("label", "text").mapInPandas(
         word_pairs, ", ".join(f"{n} long" for n in ["previous", *names]) + ", label int").distinct()
     vocabulary = pairs.groupBy(*names).agg(
         F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
     keys, gains = estimated(docs, vocabulary.toArrow().to_pandas())
-    return calibrated(ToxicityModel(keys, gains, np.array([-4.0, 0.0, 0.0, 1.0])), sample.where(aside))
+    return calibrated(ToxicityModel(keys, gains, np.array([-4.0, 0.0, 0.0, 1.0])), known.where(aside))
 
 
 def calibrated(model: ToxicityModel, held: DataFrame) -> ToxicityModel:
     """Weigh the features by logistic regression on documents whose words were not counted."""
     shipped = held.sparkSession.sparkContext.broadcast(model)
+    names = [f"x{i}" for i in range(len(model.weights))]
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "features": [shipped.value.features(t) for t in batch["text"]]})
+            rows = np.array([shipped.value.features(t) for t in batch["text"]]).reshape(-1, len(names))
+            yield pd.DataFrame(rows, columns=names).assign(label=batch["label"].to_numpy())
 
-    rows = held.select("label", "text").mapInPandas(measure, "label int, features array<double>").toArrow().to_pandas()
-    if rows["label"].nunique() < 2:
+    rows = stored(held.select("label", "text").mapInPandas(
+        measure, ", ".join(f"{n} double" for n in names) + ", label int"), "toxicity-features")
+    if rows.select("label").distinct().limit(2).count() < 2:
         return model
-    x, y = np.stack(rows["features"]), rows["label"].to_numpy(float)
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(len(names))
     for _ in range(25):  # Newton's method, held back a little by a ridge
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (y - p) - 0.1 * weights
-        weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
+        slope, curve = slopes(rows, names, weights)
+        step = np.linalg.solve(curve + 0.1 * np.eye(len(weights)), slope - 0.1 * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-9:
+            break
     return replace(model, weights=weights, known={})
 
 
+def slopes(rows: DataFrame, names: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the log-likelihood of ``rows``, summed by Spark."""
+    fit = sum((F.col(n) * float(w) for n, w in zip(names, weights)), F.lit(0.0))
+    p, x = F.col("p"), [F.col(n) for n in names]
+    fitted = rows.withColumn("p", 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), fit)))))
+    sums = np.array(fitted.agg(*[F.sum(a * (F.col("label") - p)) for a in x],
+                               *[F.sum(a * b * p * (1 - p)) for a in x for b in x]).first(), float)
+    return sums[:len(x)], sums[len(x):].reshape(len(x), len(x))
+
+
 def scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function giving each whole text's probability (0 to 1) of being toxic. Null and
     wordless texts get the probability of a text that favours neither model."""

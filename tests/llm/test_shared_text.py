@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, hard_negatives, prefix_tree
+from eventide.llm.tables import labelled
 
 WORDS = "alpha Beta gamma DELTA epsilon zeta eta theta iota kappa".split()
 
@@ -127,3 +128,9 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
 def test_no_vectors_give_no_negatives(spark):
     none = spark.createDataFrame([], "vec_id long, label int, vector array<long>")
     assert hard_negatives.hard_negatives(none, F.col("vec_id") == 0).count() == 0
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    assert labelled(docs, labels, "toxic").count() == 25_000
