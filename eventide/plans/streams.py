@@ -484,10 +484,10 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
     several keys a core rather than one global key, so no task takes the whole
     stream; timers of equal time from different buckets are merged into one
     at the sink, as a single global key fires them once. Deliveries count
-    once per ``seq`` (copies share their ``received_at``). The landed slices
-    are read one file per micro-batch on a one-second processing-time
-    trigger; the query is stopped once every click has arrived and every
-    timer has fired.
+    once per ``seq`` (copies share their ``received_at``). The slices land
+    while the query runs on a one-second processing-time trigger, and each
+    micro-batch takes all that has landed, in however many files; the query
+    is stopped once every click has arrived and every timer has fired.
     """
     use_stateful_streaming(spark)
     work = new_work_dir(spark, "stream_processing_time_timers")
@@ -510,16 +510,17 @@ def stream_processing_time_timers(spark: SparkSession, data_dir: str, delay_ms:
 
     table = read_clicks(spark, data_dir)
     landing = f"{work}/landing"
-    for i, part in enumerate(slices_in_order(table, arrival_order(), slices)):
-        land_slice(part, landing, i)
-    source = (spark.readStream.schema(CLICK_LOG_SCHEMA).format("parquet").option("maxFilesPerTrigger", 1)
-              .load(f"{landing}/*"))
+    first, *later = slices_in_order(table, arrival_order(), slices)
+    land_slice(first, landing, 0)
+    source = spark.readStream.schema(CLICK_LOG_SCHEMA).format("parquet").load(f"{landing}/*")
     with state_partitions(spark):
         query = (build(source).writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint")
                  .trigger(processingTime="1 second").start())
-    expected = table.select("seq").distinct().count()
     done = False
     try:
+        for i, part in enumerate(later, 1):
+            land_slice(part, landing, i)
+        expected = table.select("seq").distinct().count()
         while query.isActive and not done:
             time.sleep(2)
             done = _timers_done(spark, arrivals, timers_table, expected)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import pv_uv, window_apply, window_counts
+from eventide.plans.streams import stream_processing_time_timers
+from eventide.session import new_work_dir
+from eventide.sources.tables import CLICK_LOG_SCHEMA
 from eventide.streaming.clicks import fired_timers, hourly_dashboard_stream
 from eventide.streaming.replay import slices_in_order
 
@@ -56,3 +61,13 @@ def test_slices_are_ranges_of_the_table(spark):
     assert sum(parts, []) == sorted(r.seq for r in table.collect())
     assert len(parts) == 4 and all(200 <= len(part) <= 300 for part in parts)
     assert len(slices_in_order(table.where("seq = 7"), "seq", 4)) == 1
+
+
+def test_live_clicks_in_many_files_arrive_in_few_batches(spark):
+    start = datetime(2026, 3, 2)
+    rows = [(i, "visitor", "./home", 1000 * i, start + timedelta(seconds=i)) for i in range(400)]
+    data = new_work_dir(spark, "many_files")
+    spark.createDataFrame(rows, CLICK_LOG_SCHEMA).repartition(40, "seq").write.parquet(f"{data}/click_log.parquet")
+    arrived = stream_processing_time_timers(spark, data).where("kind = 'arrival'")
+    assert arrived.count() == 400
+    assert arrived.select("at").distinct().count() <= 6
