@@ -130,14 +130,16 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     State holds a visitor's visits to the two pages until none can follow within the wait. Then the
     rules of the batch job tell which waits ran out.
     """
-    use_stateful_streaming(spark)
+    use_stateful_streaming(spark, count_state=False)
     work = new_work_dir(spark, "stream_abandoned_carts")
 
     def build(stream: DataFrame) -> DataFrame:
-        steps = click_stream(stream, DELAY).where(F.col("url").isin(CART, PAY))
+        # With the time in it, the condition stays behind the watermark, which clicks on any page move on.
+        on_page = F.col("url").isin(CART, PAY) == before_end("ts")
+        steps = delivered_clicks(stream, DELAY).where(on_page & before_end("ts"))
         step = F.struct("url", "seq", F.unix_millis("ts").alias("ms"))
         visit = F.session_window("ts", f"{GAP_MS + 1} milliseconds")
-        return steps.groupBy("name", visit).agg(F.collect_list(step).alias("steps")).select("name", "steps")
+        return steps.groupBy("name", visit).agg(F.collect_set(step).alias("steps")).select("name", "steps")
 
     def report(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
