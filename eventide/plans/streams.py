@@ -279,23 +279,12 @@ def _quarantine_job(spark: SparkSession, work: str) -> StreamJob:
 
 def _reconcile_stream(spark: SparkSession, data_dir: str, name: str, order_wait_ms: int,
                       status: str | None) -> DataFrame:
-    use_stateful_streaming(spark)
-    work = new_work_dir(spark, name)
-
-    def build(streams: dict) -> DataFrame:
-        # The status is checked behind the watermark, which payments of any status move on.
-        payments = side_stream(streams["payments"], 1, ["status"])
-        if status is not None:
-            payments = payments.where(F.col("status") == status)
-        both = side_stream(streams["orders"], 0).unionByName(payments.drop("status")).drop("ts")
-        out = both.groupBy("order_id").transformWithStateInPandas(
-            Reconciler(order_wait_ms), RECONCILE_OUTPUT, "Append", "EventTime")
-        return out.select("order_id", "outcome", F.timestamp_millis("app_ms").alias("app_ts"),
-                          F.timestamp_millis("pay_ms").alias("pay_ts"), "app_seq", "pay_seq",
-                          F.timestamp_millis("decided_ms").alias("decided_at"))
-
-    job = MultiStreamJob(name, work, APP_ORDERS_SCHEMA, build, keep=lambda b: b.where(before_end("decided_at")),
-                         inputs={"orders": APP_ORDERS_SCHEMA, "payments": PAYMENT_NOTICES_SCHEMA})
+    use_stateful_streaming(spark, count_state=False)
+    work, wait = new_work_dir(spark, name), f"{order_wait_ms} milliseconds"
+    job = MultiStreamJob(
+        name, work, APP_ORDERS_SCHEMA,
+        lambda s: closed_buckets(s["orders"], s["payments"], wait, ORDER_DELAY, "10 minutes", status),
+        keep=lambda b: decided_in_buckets(b, wait).where(before_end("decided_at")), inputs=ORDER_STREAMS)
     replay_inputs(spark, work, _order_inputs(spark, data_dir), [job, _quarantine_job(spark, work)])
     return read_sink(spark, job.sink)
 

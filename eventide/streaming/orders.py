@@ -7,7 +7,7 @@ each id's rows in time buckets, so that the tasks share an id that carries much
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_ms, interval_text, ms_to_ts
@@ -38,23 +38,27 @@ def order_payment_pairs(orders: DataFrame, payments: DataFrame, wait: str, delay
                        "app_seq", "pay_seq", F.coalesce(pay_ts, app_ts + longest).alias("decided_at"))
 
 
-def closed_buckets(orders: DataFrame, payments: DataFrame, wait: str, delay: str, bucket: str) -> DataFrame:
+def closed_buckets(orders: DataFrame, payments: DataFrame, wait: str, delay: str, bucket: str,
+                   status: str | None = None) -> DataFrame:
     """The rows of each order id per time bucket, with the rows around it that can decide its outcomes, once
     all of them have arrived.
 
     A bucket needs rows up to one wait after its end, and rows are also placed up to two
     waits ahead of their own time, so its watermark stays three waits further behind.
+    With ``status`` only payments of that status count, but all of them move the watermark on.
     """
     wait_ms, bucket_ms = duration_ms(wait), max(duration_ms(bucket), duration_ms(wait))
 
-    def side(raw: DataFrame, name: str) -> DataFrame:
-        rows = valid_rows(raw).select("order_id", F.lit(name).alias("side"), F.col("ts").alias("ms"), "seq")
+    def side(raw: DataFrame, name: str, counts: Column) -> DataFrame:
+        rows = valid_rows(raw).select("order_id", F.lit(name).alias("side"), F.col("ts").alias("ms"), "seq",
+                                      counts.alias("counts"))
         placed = in_buckets(rows, wait_ms, bucket_ms).withColumn("placed_at", ms_to_ts(F.col("bucket") * bucket_ms))
         return placed.withWatermark("placed_at", interval_text(duration_ms(delay) + 3 * wait_ms))
 
-    both = side(orders, APP).unionByName(side(payments, PAYMENT))
+    wanted = F.lit(True) if status is None else F.col("status") == status
+    both = side(orders, APP, F.lit(True)).unionByName(side(payments, PAYMENT, wanted))
     return both.groupBy(F.window("placed_at", interval_text(bucket_ms)), "order_id").agg(
-        F.collect_set(F.struct("side", "ms", "seq", "own", "bucket")).alias("rows"))
+        F.collect_set(F.when(F.col("counts"), F.struct("side", "ms", "seq", "own", "bucket"))).alias("rows"))
 
 
 def decided_in_buckets(closed: DataFrame, wait: str) -> DataFrame:
