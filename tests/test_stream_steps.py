@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import pv_uv, window_apply, window_counts
@@ -11,6 +12,7 @@ from eventide.plans.streams import stream_processing_time_timers
 from eventide.session import new_work_dir
 from eventide.sources.tables import CLICK_LOG_SCHEMA
 from eventide.streaming.clicks import fired_timers, hourly_dashboard_stream
+from eventide.streaming.processors import VisitorIdleReport
 from eventide.streaming.replay import slices_in_order
 
 
@@ -71,3 +73,13 @@ def test_live_clicks_in_many_files_arrive_in_few_batches(spark):
     arrived = stream_processing_time_timers(spark, data).where("kind = 'arrival'")
     assert arrived.count() == 400
     assert arrived.select("at").distinct().count() <= 6
+
+
+def test_one_call_reports_the_idle_visitors_of_a_group():
+    report = VisitorIdleReport(1000)
+    rows = pd.DataFrame({"name": ["a", "b", None, "a", "a", "a"], "url": ["x", None, "y", "z", "z", "w"],
+                         "seq": [1, 2, 3, 4, 4, 5], "ms": [0, 100, 200, 1000, 1000, 9000]})
+    kept, done = report.settled(report.arrived(rows), 5000)
+    assert sorted(done.itertuples(index=False, name=None), key=str) == [
+        ("a", 0, 1000, 2, "z"), ("b", 100, 100, 1, None), (None, 200, 200, 1, "y")]
+    assert kept[["name", "last"]].values.tolist() == [["a", 9000]]
