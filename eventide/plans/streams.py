@@ -234,18 +234,17 @@ ORDER_DELAY = "10 minutes"
 
 
 def side_stream(raw: DataFrame, side: int, payload=()) -> DataFrame:
-    """Valid rows of an order or payment stream as ``order_id, side, ms, seq, *payload, ts``.
+    """Valid rows of an order or payment stream as ``key_group, order_id, side, ms, *payload, ts``.
 
-    One row per ``seq``, watermarked 10 minutes behind the input's latest
-    time; the end-of-input marker advances the watermark and is then
-    filtered out on its event time, which keeps the filter above the
-    watermark.
+    They are watermarked 10 minutes behind the input's latest time; the
+    end-of-input marker advances the watermark and is then filtered out on its
+    event time, which keeps the filter above the watermark. Copies of a delivery are still
+    in it: they change neither which row is the first nor when it came.
     """
     valid = raw.where(F.col("order_id").isNotNull() & F.col("ts").isNotNull())
-    rows = valid.select("order_id", F.lit(side).alias("side"), F.col("ts").alias("ms"), "seq", *payload,
+    rows = valid.select(key_group("order_id"), "order_id", F.lit(side).alias("side"), F.col("ts").alias("ms"), *payload,
                         F.timestamp_millis("ts").alias("ts"))
-    deduped = rows.withWatermark("ts", ORDER_DELAY).dropDuplicates(["seq", "ts"])
-    return deduped.where(before_end("ts"))
+    return rows.withWatermark("ts", ORDER_DELAY).where(before_end("ts"))
 
 
 def _order_inputs(spark: SparkSession, data_dir: str, orders: str = "app_orders",
@@ -309,9 +308,8 @@ def first_pairs_job(spark: SparkSession, inputs: list[Replayed], order_wait_ms:
     work = new_work_dir(spark, "first_pairs")
 
     def build(streams: dict) -> DataFrame:
-        both = side_stream(streams["orders"], 0).unionByName(side_stream(streams["payments"], 1)).drop("ts")
-        out = both.groupBy("order_id").transformWithStateInPandas(
-            FirstPairMatcher(order_wait_ms), FIRST_PAIR_OUTPUT, "Append", "EventTime")
+        both = side_stream(streams["orders"], 0).unionByName(side_stream(streams["payments"], 1))
+        out = keyed_process(both, ["key_group"], FirstPairMatcher(order_wait_ms), FIRST_PAIR_OUTPUT)
         return out.select("order_id", "outcome", F.timestamp_millis("app_ms").alias("app_ts"),
                           F.timestamp_millis("pay_ms").alias("pay_ts"),
                           F.timestamp_millis("decided_ms").alias("decided_at"))

@@ -12,7 +12,7 @@ from eventide.plans.streams import stream_processing_time_timers
 from eventide.session import new_work_dir
 from eventide.sources.tables import CLICK_LOG_SCHEMA
 from eventide.streaming.clicks import fired_timers, hourly_dashboard_stream
-from eventide.streaming.processors import VisitorIdleReport
+from eventide.streaming.processors import FirstPairMatcher, VisitorIdleReport
 from eventide.streaming.replay import slices_in_order
 
 
@@ -83,3 +83,13 @@ def test_one_call_reports_the_idle_visitors_of_a_group():
     assert sorted(done.itertuples(index=False, name=None), key=str) == [
         ("a", 0, 1000, 2, "z"), ("b", 100, 100, 1, None), (None, 200, 200, 1, "y")]
     assert kept[["name", "last"]].values.tolist() == [["a", 9000]]
+
+
+def test_one_call_decides_the_first_pairs_of_a_group_of_orders():
+    pairs = FirstPairMatcher(5000)
+    rows = pd.DataFrame({"order_id": ["a", "a", "a", "b", "c", "d"], "side": [0, 1, 1, 0, 1, 0],
+                         "ms": [1000, 2000, 3000, 1000, 1000, 90_000]})
+    kept, decided = pairs.settled(pairs.arrived(rows), 50_000)
+    assert sorted(decided[["order_id", "outcome", "decided_ms"]].values.tolist()) == [
+        ["a", "matched", 2000], ["b", "missing_payment", 6000], ["c", "missing_app", 1000]]
+    assert pairs.settled(kept, 60_000)[1].empty
