@@ -417,9 +417,9 @@ def latencies_job(spark: SparkSession, inputs: list[Replayed], timeout_ms: int)
     work = new_work_dir(spark, "payment_latencies")
 
     def build(streams: dict) -> DataFrame:
-        orders = side_stream(streams["orders"], 0).drop("side", "ts")
-        payments = side_stream(streams["payments"], 1, ["status"]).drop("side", "ts")
-        out = connected_process(orders, payments, "order_id", PaymentLatency(timeout_ms), LATENCY_OUTPUT)
+        orders = side_stream(streams["orders"], 0).drop("side")
+        payments = side_stream(streams["payments"], 1, ["status"]).drop("side")
+        out = connected_process(orders, payments, "key_group", PaymentLatency(timeout_ms), LATENCY_OUTPUT)
         return out.select("order_id", "outcome", F.timestamp_millis("order_ms").alias("order_ts"),
                           F.timestamp_millis("paid_ms").alias("paid_ts"), "latency_ms")
 

@@ -12,7 +12,7 @@ from eventide.plans.streams import stream_processing_time_timers
 from eventide.session import new_work_dir
 from eventide.sources.tables import CLICK_LOG_SCHEMA
 from eventide.streaming.clicks import fired_timers, hourly_dashboard_stream
-from eventide.streaming.processors import FirstPairMatcher, VisitorIdleReport
+from eventide.streaming.processors import FirstPairMatcher, PaymentLatency, VisitorIdleReport
 from eventide.streaming.replay import slices_in_order
 
 
@@ -93,3 +93,12 @@ def test_one_call_decides_the_first_pairs_of_a_group_of_orders():
     assert sorted(decided[["order_id", "outcome", "decided_ms"]].values.tolist()) == [
         ["a", "matched", 2000], ["b", "missing_payment", 6000], ["c", "missing_app", 1000]]
     assert pairs.settled(kept, 60_000)[1].empty
+
+
+def test_one_call_reports_the_latencies_of_a_group_of_orders():
+    latency = PaymentLatency(5000)
+    rows = pd.DataFrame({"order_id": ["a", "a", "a", "b", "c"], "side": [0, 1, 1, 0, 0], "ms": [1000, 500, 3000, 1000, 90_000],
+                         "status": [None, "success", "success", None, None]})
+    kept, reported = latency.settled(latency.arrived(rows), 50_000)
+    assert sorted(map(str, reported[["order_id", "outcome"]].values.tolist())) == ["['a', 'paid']", "['b', 'unpaid']"]
+    assert reported["latency_ms"].max() == 2000 and latency.settled(kept, 60_000)[1].empty
