@@ -22,7 +22,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.timecols import duration_ms, interval_text, ms_to_ts, ts_to_ms
+from eventide.functions.timecols import duration_ms, floor_ms, interval_text, ms_to_ts, ts_to_ms
+
+
+ROWS_PER_TASK = 500_000
+PART_MS = duration_ms("4 hours")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a table by ``keys`` into as many tasks as its size needs, so that a task's memory stays the same."""
+    return df.repartition(df.count() // ROWS_PER_TASK + df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def once_in_parts(df: DataFrame, keys: Sequence[str], size: int | str, slide: int | str | None) -> DataFrame:
+    """The rows of a table without their copies, with the ``part`` of time in which their windows start.
+
+    A row whose windows start in two parts is in both. This is the only shuffle: what is then grouped by
+    ``part`` and ``keys`` is together already, and rows are copied into their windows afterwards.
+    """
+    first, last = _window_starts(size, slide)
+    part = F.explode(F.sequence(F.floor(first / F.lit(PART_MS)), F.floor(last / F.lit(PART_MS))))
+    return spread(df.withColumn("part", part), *keys, "part").distinct()
+
+
+def _window_starts(size: int | str, slide: int | str | None) -> tuple[Column, Column]:
+    """Start of the first and of the last window that holds ``ts``, in epoch milliseconds."""
+    size_ms, slide_ms = duration_ms(size), duration_ms(slide or size)
+    ms = ts_to_ms("ts")
+    return floor_ms(ms - size_ms, slide_ms) + slide_ms, floor_ms(ms, slide_ms)
+
+
+def _in_windows(rows: DataFrame, size: int | str, slide: int | str | None) -> DataFrame:
+    """Rows of :func:`once_in_parts` in each ``window`` of their part."""
+    first, last = _window_starts(size, slide)
+    started = rows.withColumn("start", F.explode(F.sequence(first, last, F.lit(duration_ms(slide or size)))))
+    return (started.where(F.floor(F.col("start") / F.lit(PART_MS)) == F.col("part"))
+            .withColumn("window", _window_from("start", size)))
+
+
+def _window_from(start: str, size: int | str) -> Column:
+    return F.struct(ms_to_ts(start).alias("start"), ms_to_ts(F.col(start) + duration_ms(size)).alias("end"))
 
 
 def event_window(size: int | str, slide: int | str | None = None, ts: str = "ts") -> Column:
@@ -54,6 +93,9 @@ def row_count(once: str | None = None) -> Column:
 def window_counts(df: DataFrame, keys: Sequence[str], size: int | str,
                   slide: int | str | None = None, out: str = "clicks", once: str | None = None) -> DataFrame:
     """Rows per window and key: ``window_start, window_end, *keys, out``. Copies that share ``once`` count as one."""
+    if once is not None and not df.isStreaming:
+        rows = _in_windows(once_in_parts(df, keys, size, slide), size, slide)
+        return with_bounds(rows.groupBy("part", "window", *keys).agg(row_count().alias(out)), *keys, out)
     counted = df.groupBy(event_window(size, slide), *keys).agg(row_count(once).alias(out))
     return with_bounds(counted, *keys, out)
 
@@ -65,12 +107,32 @@ def distinct_per_window(df: DataFrame, keys: Sequence[str], value: str, size: in
     Returns ``window, *keys, pv, uv``; the window stays a struct so the result
     can feed a further streaming aggregation.
     """
+    if once is not None and keys and not df.isStreaming and duration_ms(size) % duration_ms(slide or size) == 0:
+        return _distinct_by_panes(df, keys, value, size, slide or size)
     per_value = (df.groupBy(event_window(size, slide), *keys, value)
                  .agg(row_count(once).alias("views")))
     return (per_value.groupBy("window", *keys)
             .agg(F.sum("views").alias("pv"), F.count(F.lit(1)).alias("uv")))
 
 
+def _distinct_by_panes(df: DataFrame, keys: Sequence[str], value: str, size: int | str, slide: int | str) -> DataFrame:
+    """Views and distinct values per window and key of a table, from counts in panes as long as the slide.
+
+    A value counts in those windows of a pane that don't hold its previous pane too, so values
+    are never copied into their windows.
+    """
+    size_ms, slide_ms = duration_ms(size), duration_ms(slide)
+    panes = (once_in_parts(df, keys, size, slide)
+             .groupBy("part", *keys, value, floor_ms(ts_to_ms("ts"), slide_ms).alias("pane")).agg(row_count().alias("n")))
+    before = F.lag("pane").over(Window.partitionBy("part", *keys, value).orderBy("pane"))
+    starts = F.sequence(F.col("pane") - size_ms + slide_ms, F.col("pane"), F.lit(slide_ms))
+    placed = (panes.withColumn("before", before).withColumn("start", F.explode(starts))
+              .where(F.floor(F.col("start") / F.lit(PART_MS)) == F.col("part")))
+    first_seen = F.col("before").isNull() | (F.col("before") < F.col("start"))
+    counts = placed.groupBy("part", "start", *keys).agg(F.sum("n").alias("pv"), F.count_if(first_seen).alias("uv"))
+    return counts.select(_window_from("start", size).alias("window"), *keys, "pv", "uv")
+
+
 def pv_uv(df: DataFrame, user: str, size: int | str, slide: int | str | None = None,
           keys: Sequence[str] = (), once: str | None = None) -> DataFrame:
     """Page views, exact unique visitors and views per visitor per window. Copies that share ``once`` are one view."""
@@ -121,14 +183,15 @@ def latest_per_window(df: DataFrame, keys: Sequence[str], size: int | str,
 
 def window_summary(df: DataFrame, keys: Sequence[str], item: str, size: int | str,
                    slide: int | str | None = None) -> DataFrame:
-    """Per window and key: rows, distinct ``item`` values, first and last ``ts``.
+    """Per window and key of a table: rows, distinct ``item`` values, first and last ``ts``. Copies count once.
 
     The accumulator is split in two mergeable levels: per item, then per key,
     so a visitor with very many distinct pages never sits in one buffer.
     """
-    per_item = df.groupBy(event_window(size, slide), *keys, item).agg(
+    rows = _in_windows(once_in_parts(df, keys, size, slide), size, slide)
+    per_item = rows.groupBy("part", "window", *keys, item).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    summary = per_item.groupBy("window", *keys).agg(
+    summary = per_item.groupBy("part", "window", *keys).agg(
         F.sum("n").alias("clicks"),
         F.count(F.lit(1)).alias(f"{item}s"),
         F.min("lo").alias("first_ts"),

@@ -19,7 +19,7 @@ from eventide.functions.timecols import MS_PER_HOUR, bucket_start, ts_to_ms, utc
 from eventide.operators import ranking, windows
 from eventide.plans.common import VALID_CLICKS_SQL, sql_floor, sql_time_text, sql_ts, write_table
 from eventide.session import use_utc
-from eventide.sources.tables import read_clicks, valid_clicks
+from eventide.sources.tables import read_clicks, timed_clicks, valid_clicks
 
 TEN_SECONDS = "10 seconds"
 FIVE_SECONDS = "5 seconds"
@@ -30,6 +30,11 @@ def _clicks(spark: SparkSession, data_dir: str, columns=("name", "url")) -> Data
     return valid_clicks(read_clicks(spark, data_dir), columns)
 
 
+def _deliveries(spark: SparkSession, data_dir: str, columns=("name", "url")) -> DataFrame:
+    use_utc(spark)
+    return timed_clicks(read_clicks(spark, data_dir), columns)
+
+
 def tumbling_user_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clicks per visitor in 10 s tumbling windows, written as a table."""
     counts = windows.window_counts(_clicks(spark, data_dir, ["name"]), ["name"], TEN_SECONDS)
@@ -96,7 +101,7 @@ def window_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_pv_uv_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and exact unique visitors per URL, 1 h windows sliding by 15 min."""
-    return windows.pv_uv(_clicks(spark, data_dir), "name", "1 hour", "15 minutes", keys=["url"])
+    return windows.pv_uv(_deliveries(spark, data_dir), "name", "1 hour", "15 minutes", keys=["url"], once="seq")
 
 
 def daily_user_url_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

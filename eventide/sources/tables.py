@@ -75,8 +75,16 @@ def one_per_seq(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``ts`` is converted from epoch milliseconds to a timestamp.
     """
-    cols = [ms_to_ts("ts").alias("ts") if c == "ts" else F.col(c) for c in columns]
-    return raw.select(*cols).distinct()
+    return _selected(raw, columns).distinct()
+
+
+def _selected(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return raw.select(*[ms_to_ts("ts").alias("ts") if c == "ts" else F.col(c) for c in columns])
+
+
+def timed_clicks(raw: DataFrame, columns: Sequence[str] = ("name", "url")) -> DataFrame:
+    """The rows of :func:`valid_clicks` with their copies, for steps that count each ``seq`` once themselves."""
+    return _selected(raw.where(F.col("ts").isNotNull()), ["seq", *columns, "ts"])
 
 
 def valid_clicks(raw: DataFrame, columns: Sequence[str] = ("name", "url")) -> DataFrame:
