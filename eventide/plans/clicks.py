@@ -91,7 +91,7 @@ def window_latest_click(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_click_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor and 10 s window sliding by 5 s: clicks, distinct URLs, first and last time."""
-    return windows.window_summary(_clicks(spark, data_dir), ["name"], "url", TEN_SECONDS, FIVE_SECONDS)
+    return windows.window_summary(_deliveries(spark, data_dir), ["name"], "url", TEN_SECONDS, FIVE_SECONDS)
 
 
 def window_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:

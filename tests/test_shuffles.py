@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import pv_uv
+from eventide.operators.windows import pv_uv, window_summary
 
 ROWS = [(1, "a", "x", 1000), (1, "a", "x", 1000), (2, "a", "y", 500), (3, None, "x", 2000), (4, "a", "x", 61_000)]
 
@@ -23,3 +23,10 @@ def test_visitors_of_a_url_are_counted_after_one_shuffle(spark):
     assert shuffles(views) == 1
     assert sorted((r.window_start.minute, r.url, r.pv, r.uv) for r in views.collect()) == [
         (0, "x", 3, 2), (0, "y", 1, 1), (1, "x", 1, 1), (59, "x", 2, 2), (59, "y", 1, 1)]
+
+
+def test_a_window_summary_shuffles_clicks_once(spark):
+    summary = window_summary(clicks(spark), ["name"], "url", "10 seconds", "5 seconds")
+    assert shuffles(summary) == 1
+    assert sorted((str(r.name), r.clicks, r.urls) for r in summary.collect()) == [
+        ("None", 1, 1), ("None", 1, 1), ("a", 1, 1), ("a", 1, 1), ("a", 2, 2), ("a", 2, 2)]
