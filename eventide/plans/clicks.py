@@ -43,7 +43,7 @@ def tumbling_user_clicks(spark: SparkSession, data_dir: str, out: str | None = N
 
 def sliding_user_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clicks per visitor in 10 s windows sliding by 5 s, written as a table."""
-    counts = windows.window_counts(_clicks(spark, data_dir, ["name"]), ["name"], TEN_SECONDS, FIVE_SECONDS)
+    counts = windows.window_counts(_deliveries(spark, data_dir, ["name"]), ["name"], TEN_SECONDS, FIVE_SECONDS, once="seq")
     return write_table(spark, counts, "sliding_user_clicks", out)
 
 

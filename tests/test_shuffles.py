@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import pv_uv, window_summary
+from eventide.operators.windows import pv_uv, spread, window_counts, window_summary
 
 ROWS = [(1, "a", "x", 1000), (1, "a", "x", 1000), (2, "a", "y", 500), (3, None, "x", 2000), (4, "a", "x", 61_000)]
 
@@ -30,3 +30,10 @@ def test_a_window_summary_shuffles_clicks_once(spark):
     assert shuffles(summary) == 1
     assert sorted((str(r.name), r.clicks, r.urls) for r in summary.collect()) == [
         ("None", 1, 1), ("None", 1, 1), ("a", 1, 1), ("a", 1, 1), ("a", 2, 2), ("a", 2, 2)]
+
+
+def test_larger_tables_are_counted_in_more_tasks(spark):
+    few, many = (spread(spark.range(n), "id").rdd.getNumPartitions() for n in (1000, 5_000_000))
+    assert many == few + 10
+    counts = window_counts(clicks(spark), ["name"], "10 seconds", "5 seconds", once="seq")
+    assert shuffles(counts) == 1 and sum(r.clicks for r in counts.collect()) == 8
