@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, ts_to_ms, utc_date
+from eventide.operators.windows import spread
 from eventide.plans.common import VALID_CLICKS_SQL, sql_floor, sql_ts
 from eventide.session import new_work_dir, use_utc
-from eventide.sources.tables import read_clicks, valid_clicks
+from eventide.sources.tables import read_clicks, timed_clicks, valid_clicks
 from eventide.sources.tables_io import replace_partitions
 
 GAP_MS = 30 * 60 * 1000
 BUCKET_MS = 2 * MS_PER_HOUR
+SESSION_BUCKET_MS = 12 * MS_PER_HOUR
 CART, PAY = "./cart", "./cart?step=pay"
 
 
@@ -26,18 +28,19 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_clicks(read_clicks(spark, data_dir)).select("name", "url", "seq", ts_to_ms("ts").alias("ms"))
 
 
-def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS,
+def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = SESSION_BUCKET_MS,
              closes: Column | None = None) -> DataFrame:
     """One row per session of ``clicks`` (``name, url, seq, ms``): clicks at most ``gap_ms`` apart.
-    A click for which ``closes`` holds is the last one of its session.
+    A click for which ``closes`` holds is the last one of its session. Copies of a click count once.
 
-    Sessions are first built per time bucket. Where one goes on from an earlier bucket,
-    its start is looked up in a table with one row per visitor and bucket.
+    Sessions are first built per time bucket, and most end there. Where one goes on from an earlier
+    bucket, its start is looked up in a table with one row per visitor and bucket.
     """
     bucket_ms = max(bucket_ms, gap_ms)
     own = F.floor(F.col("ms") / F.lit(bucket_ms))
     placed = clicks.withColumn("own", own).withColumn(
         "bucket", F.explode(F.sequence(own, F.floor((F.col("ms") + F.lit(gap_ms)) / F.lit(bucket_ms)))))
+    placed = spread(placed, "name", "bucket").distinct()
     ordered = Window.partitionBy("name", "bucket").orderBy("ms", "seq")
     before = F.lag("ms").over(ordered)
     opens = before.isNull() | (F.col("ms") - before > gap_ms)
@@ -48,6 +51,10 @@ def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS
     pages = marked.groupBy("name", "bucket", "start", "url").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("ms", "seq")).alias("first"),
         F.max(F.struct("ms", "seq")).alias("last"))
+    end = F.max("last.ms").over(Window.partitionBy("name", "bucket", "start"))
+    pages = pages.withColumn("ended", F.col("start").isNotNull() & (end + gap_ms < (F.col("bucket") + 1) * bucket_ms))
+    ended = _session_totals(pages.where("ended").withColumnRenamed("start", "session"), "bucket")
+    pages = pages.where("NOT ended")
     earlier = Window.partitionBy("visitor").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     going_on = (pages.groupBy(F.col("name").alias("visitor"), F.col("bucket").alias("at"))
                 .agg(F.max("start").alias("latest"))
@@ -56,14 +63,23 @@ def sessions(clicks: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS
     whole = (pages.join(going_on, same).withColumn("session", F.coalesce("start", "carried"))
              .groupBy("name", "session", "url")
              .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
-    return whole.groupBy("name", F.col("session.ms").alias("session"), F.col("session.seq").alias("first_seq")).agg(
+    return ended.unionByName(_session_totals(whole))
+
+
+def _session_totals(pages: DataFrame, *within: str) -> DataFrame:
+    """One row per session from its pages. All pages of a session share the columns ``within``."""
+    totals = pages.groupBy("name", *within, "session").agg(
         F.max("last.ms").alias("end"), F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("urls"),
         F.min_by("url", "first").alias("entry_url"), F.max_by("url", "last").alias("exit_url"))
+    return totals.select("name", F.col("session.ms").alias("session"), F.col("session.seq").alias("first_seq"),
+                         "end", "clicks", "urls", "entry_url", "exit_url")
 
 
 def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions, split where more than 30 minutes pass without a click."""
-    return sessions(_clicks(spark, data_dir)).select(
+    use_utc(spark)
+    clicks = timed_clicks(read_clicks(spark, data_dir)).select("name", "url", "seq", ts_to_ms("ts").alias("ms"))
+    return sessions(clicks).select(
         "name", ms_to_ts("session").alias("session_start"), ms_to_ts("end").alias("session_end"),
         (F.col("end") - F.col("session")).alias("duration_ms"), "clicks", "urls", "entry_url", "exit_url")
 

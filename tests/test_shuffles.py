@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import pv_uv, spread, window_counts, window_summary
+from eventide.plans.visits import sessions
 
 ROWS = [(1, "a", "x", 1000), (1, "a", "x", 1000), (2, "a", "y", 500), (3, None, "x", 2000), (4, "a", "x", 61_000)]
 
@@ -37,3 +38,10 @@ def test_larger_tables_are_counted_in_more_tasks(spark):
     assert many == few + 10
     counts = window_counts(clicks(spark), ["name"], "10 seconds", "5 seconds", once="seq")
     assert shuffles(counts) == 1 and sum(r.clicks for r in counts.collect()) == 8
+
+
+def test_sessions_count_copies_once_and_cross_time_buckets(spark):
+    timed = clicks(spark).select("name", "url", "seq", F.unix_millis("ts").alias("ms"))
+    for bucket_ms in (60_000, 3_600_000):
+        found = sessions(timed, 60_000, bucket_ms).select("name", "session", "end", "clicks", "urls", "exit_url")
+        assert sorted(map(tuple, found.collect()), key=str) == [(None, 2000, 2000, 1, 1, "x"), ("a", 500, 61_000, 3, 2, "x")]
