@@ -11,7 +11,7 @@ from eventide.operators.windows import pv_uv, window_apply, window_counts
 from eventide.plans.streams import stream_processing_time_timers
 from eventide.session import new_work_dir
 from eventide.sources.tables import CLICK_LOG_SCHEMA
-from eventide.streaming.clicks import fired_timers, hourly_dashboard_stream
+from eventide.streaming.clicks import dashboard_of_hours, fired_timers, gathered_hours, hourly_dashboard_stream
 from eventide.streaming.processors import FirstPairMatcher, PaymentLatency, VisitorIdleReport
 from eventide.streaming.replay import slices_in_order
 
@@ -57,6 +57,14 @@ def test_the_dashboard_counts_visitors_and_pages_in_one_pass(spark):
     assert "Union" not in plan
 
 
+def test_an_hour_is_gathered_in_few_sets_without_copies(spark):
+    raw = spark.createDataFrame(ROWS, "seq long, name string, url string, ts long")
+    hours = gathered_hours(raw, parts=2)
+    assert hours.count() <= 2
+    [row] = dashboard_of_hours(hours).collect()
+    assert (row.clicks, row.visitors, row.top_url, row.top_url_clicks) == (4, 2, "x", 3)
+
+
 def test_slices_are_ranges_of_the_table(spark):
     table = spark.range(1000).select((F.col("id") % 250).alias("seq"))
     parts = [sorted(r.seq for r in part.collect()) for part in slices_in_order(table, "seq", 4)]
