@@ -102,8 +102,9 @@ class ToxicityModel:
 
 
 def word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct pairs of neighbouring words per class, as hashes."""
-    seen: dict[bytes, tuple[int, ...]] = {}
+    """What is to be known of each ``word``, as hashes: by ``kind`` 0 and 1, the ``other`` words that precede it
+    in ordinary and in toxic text, and by the kinds after these, its openings where they are shorter."""
+    seen: dict[bytes, int] = {}
     for batch in batches:
         for label, texts in batch.groupby("label")["text"]:
             rows = set()
@@ -112,11 +113,13 @@ def word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for word in words(text):
                     at = seen.get(word)
                     if at is None:
-                        at = seen[word] = hashes(word)
-                    rows.add((previous, *at))
-                    previous = at[0]
-            table = np.array(list(rows), np.uint64).reshape(-1, 1 + len(OPENINGS)).view(np.int64)
-            yield pd.DataFrame(table, columns=["previous", *map(level_name, LEVELS)]).assign(label=label)
+                        at, *openings = hashes(word)
+                        seen[word] = at
+                        rows.update((at, other, 1 + level) for level, other in enumerate(openings, 1) if other != at)
+                    rows.add((at, previous, label))
+                    previous = at
+            table = np.array(list(rows), np.uint64).reshape(-1, 3).view(np.int64)
+            yield pd.DataFrame(table, columns=["word", "other", "kind"])
         if len(seen) > REMEMBERED:
             seen.clear()
 
@@ -190,13 +193,16 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     A fifth of the labelled documents is kept aside to weigh the features. Only
     the counts of labelled words reach the driver.
     """
-    known = stored(labelled(docs, labels, "toxic").repartition("doc_id"), "toxicity-labelled")
+    known = labelled(docs, labels, "toxic")
     aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
-    names = [level_name(level) for level in LEVELS]
     pairs = known.where(~aside).select("label", "text").mapInPandas(
-        word_pairs, ", ".join(f"{n} long" for n in ["previous", *names]) + ", label int").distinct()
-    vocabulary = pairs.groupBy(*names).agg(
-        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
+        word_pairs, "word long, other long, kind int").distinct()
+    kind, word = F.col("kind"), F.col("word")
+    openings = [F.coalesce(F.max(F.when(kind == 1 + level, F.col("other"))), word).alias(level_name(level))
+                for level in LEVELS[1:]]
+    vocabulary = pairs.groupBy("word").agg(
+        F.count_if(kind == 1).alias("toxic"), F.count_if(kind == 0).alias("ordinary"), *openings
+    ).withColumnRenamed("word", level_name(0))
     keys, gains = estimated(docs, vocabulary.toArrow().to_pandas())
     return calibrated(ToxicityModel(keys, gains, np.array([-4.0, 0.0, 0.0, 1.0])), known.where(aside))
 

@@ -9,10 +9,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, hard_negatives, prefix_tree
+from eventide.llm import decontamination, hard_negatives, prefix_tree, toxicity
 from eventide.llm.tables import labelled
 
 WORDS = "alpha Beta gamma DELTA epsilon zeta eta theta iota kappa".split()
@@ -134,3 +135,10 @@ def test_every_labelled_document_is_learned_from(spark):
     docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
     assert labelled(docs, labels, "toxic").count() == 25_000
+
+
+def test_openings_are_sent_once_a_word_not_with_each_pair():
+    texts = pd.DataFrame({"label": [1, 1], "text": ["wonderful day", "day wonderful day"]})
+    [table] = toxicity.word_pairs(iter([texts]))
+    assert table.shape[1] == 3
+    assert table.groupby("kind").size().to_dict() == {1: 4, 2: 1, 3: 1}
