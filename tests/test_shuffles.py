@@ -44,4 +44,4 @@ def test_sessions_count_copies_once_and_cross_time_buckets(spark):
     timed = clicks(spark).select("name", "url", "seq", F.unix_millis("ts").alias("ms"))
     for bucket_ms in (60_000, 3_600_000):
         found = sessions(timed, 60_000, bucket_ms).select("name", "session", "end", "clicks", "urls", "exit_url")
-        assert sorted(map(tuple, found.collect()), key=str) == [(None, 2000, 2000, 1, 1, "x"), ("a", 500, 61_000, 3, 2, "x")]
+        assert sorted(map(tuple, found.collect()), key=str) == [("a", 500, 61_000, 3, 2, "x"), (None, 2000, 2000, 1, 1, "x")]
