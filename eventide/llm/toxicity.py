@@ -11,15 +11,20 @@ over the whole text and over its most telling words, gives one probability.
 Counts are kept per word and per opening. Those shared by both models are needed only
 for what occurs in labelled text: for all else they divide out of the comparison,
 so the models are as large as the labelled vocabulary, whatever the corpus holds.
+
+The labelled vocabulary is numbered first, so that a pair of neighbouring words is shuffled as one number.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,7 +36,8 @@ LEVELS = range(len(OPENINGS))
 DISCOUNT = 1.5
 TELLING = (1, 3)          # the most telling words that are looked at by themselves
 REJECT_FROM = 0.3
-REMEMBERED = 500_000
+REMEMBERED = 200_000      # words that a task keeps at hand; each takes some 150 bytes
+KIND_BITS, OTHER_BITS = 2, 31
 
 #: ASCII punctuation separates words.
 SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -49,7 +55,8 @@ def hashes(word: bytes) -> tuple[int, ...]:
 
 def hash_table(found: list[bytes]) -> np.ndarray:
     """The hashes of many words, one row per level."""
-    return np.array([hashes(word) for word in found], np.uint64).reshape(-1, len(OPENINGS)).view(np.int64).T
+    flat = np.fromiter(chain.from_iterable(map(hashes, found)), np.uint64, len(found) * len(OPENINGS))
+    return flat.view(np.int64).reshape(-1, len(OPENINGS)).T
 
 
 def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -104,24 +111,67 @@ class ToxicityModel:
 def word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """What is to be known of each ``word``, as hashes: by ``kind`` 0 and 1, the ``other`` words that precede it
     in ordinary and in toxic text, and by the kinds after these, its openings where they are shorter."""
-    seen: dict[bytes, int] = {}
+    numbers: dict[bytes, int] = {}
     for batch in batches:
+        if not numbers or len(numbers) > REMEMBERED:
+            numbers = defaultdict(count(1).__next__)
+            table = np.zeros((len(OPENINGS), 1), np.int64)  # zero stands before a text's first word
         for label, texts in batch.groupby("label")["text"]:
-            rows = set()
+            pairs = []
             for text in texts:
-                previous = 0
-                for word in words(text):
-                    at = seen.get(word)
-                    if at is None:
-                        at, *openings = hashes(word)
-                        seen[word] = at
-                        rows.update((at, other, 1 + level) for level, other in enumerate(openings, 1) if other != at)
-                    rows.add((at, previous, label))
-                    previous = at
-            table = np.array(list(rows), np.uint64).reshape(-1, 3).view(np.int64)
-            yield pd.DataFrame(table, columns=["word", "other", "kind"])
-        if len(seen) > REMEMBERED:
-            seen.clear()
+                at = np.array([numbers[word] for word in words(text)], np.int64)
+                pairs.append(np.append(0, at)[:-1] << 32 | at)
+            pairs = np.unique(np.concatenate(pairs))
+            new = hash_table(list(islice(numbers, table.shape[1] - 1, None)))
+            table = np.concatenate([table, new], axis=1)
+            rows = [(table[0][pairs & 0xFFFFFFFF], table[0][pairs >> 32], label)]
+            for level in LEVELS[1:]:
+                shorter = new[level] != new[0]
+                rows.append((new[0][shorter], new[level][shorter], 1 + level))
+            yield pd.concat([pd.DataFrame({"word": word, "other": other, "kind": kind}) for word, other, kind in rows])
+
+
+def names_of(labelled_texts: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words and openings of the texts. A hash's place is its number."""
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[bytes] = set()
+        for batch in batches:
+            new = set().union(*map(words, batch["text"])) - seen
+            yield pd.DataFrame({"name": np.unique(hash_table(list(new)))})
+            seen = new if len(seen) > REMEMBERED else seen | new
+
+    names = labelled_texts.select("text").mapInPandas(found, "name long").distinct().toArrow()
+    return np.sort(names["name"].to_numpy())
+
+
+def numbered_pairs(known: DataFrame, names: Broadcast) -> DataFrame:
+    """What ``word_pairs`` finds, each row as one number made of the numbers of its two hashes and its kind."""
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table in word_pairs(batches):
+            word, other = (places(names.value, table[c].to_numpy()) for c in ("word", "other"))
+            yield pd.DataFrame({"pair": (word << OTHER_BITS | other) << KIND_BITS | table["kind"].to_numpy()})
+
+    return known.select("label", "text").mapInPandas(numbered, "pair long")
+
+
+def counted_words(known: DataFrame) -> pd.DataFrame:
+    """A row per word of the labelled texts: its hashes, and how many different words precede it in
+    ``toxic`` and in ``ordinary`` text."""
+    names = names_of(known)
+    shipped = known.sparkSession.sparkContext.broadcast(names)
+    pair = F.col("pair")
+    pairs = numbered_pairs(known, shipped).distinct().select(
+        F.shiftright(pair, OTHER_BITS + KIND_BITS).cast("int").alias("word"),
+        F.shiftright(pair, KIND_BITS).bitwiseAND(F.lit((1 << OTHER_BITS) - 1)).cast("int").alias("other"),
+        pair.bitwiseAND(F.lit((1 << KIND_BITS) - 1)).alias("kind"))
+    kind, word = F.col("kind"), F.col("word")
+    openings = [F.coalesce(F.max(F.when(kind == 1 + level, F.col("other"))), word).alias(level_name(level))
+                for level in LEVELS[1:]]
+    vocabulary = pairs.groupBy("word").agg(
+        F.count_if(kind == 1).alias("toxic"), F.count_if(kind == 0).alias("ordinary"), *openings
+    ).withColumnRenamed("word", level_name(0)).toArrow().to_pandas()
+    shipped.destroy()
+    return vocabulary.assign(**{level_name(i): names[vocabulary[level_name(i)].to_numpy(np.int64)] for i in LEVELS})
 
 
 def level_name(level: int) -> str:
@@ -154,6 +204,7 @@ def shared_counts(docs: DataFrame, keys: list[np.ndarray]) -> list[np.ndarray]:
 
     rows = (docs.select("text").mapInPandas(count, "level int, place long, n long")
             .groupBy("level", "place").agg(F.sum("n").alias("n")).toArrow().to_pandas())
+    shipped.destroy()
     out = [np.zeros(len(k) + 1) for k in keys]
     for level, own in rows.groupby("level"):
         out[level][own["place"]] = own["n"]
@@ -195,15 +246,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     known = labelled(docs, labels, "toxic")
     aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
-    pairs = known.where(~aside).select("label", "text").mapInPandas(
-        word_pairs, "word long, other long, kind int").distinct()
-    kind, word = F.col("kind"), F.col("word")
-    openings = [F.coalesce(F.max(F.when(kind == 1 + level, F.col("other"))), word).alias(level_name(level))
-                for level in LEVELS[1:]]
-    vocabulary = pairs.groupBy("word").agg(
-        F.count_if(kind == 1).alias("toxic"), F.count_if(kind == 0).alias("ordinary"), *openings
-    ).withColumnRenamed("word", level_name(0))
-    keys, gains = estimated(docs, vocabulary.toArrow().to_pandas())
+    keys, gains = estimated(docs, counted_words(known.where(~aside)))
     return calibrated(ToxicityModel(keys, gains, np.array([-4.0, 0.0, 0.0, 1.0])), known.where(aside))
 
 
@@ -219,6 +262,7 @@ def calibrated(model: ToxicityModel, held: DataFrame) -> ToxicityModel:
 
     rows = stored(held.select("label", "text").mapInPandas(
         measure, ", ".join(f"{n} double" for n in names) + ", label int"), "toxicity-features")
+    shipped.destroy()
     if rows.select("label").distinct().limit(2).count() < 2:
         return model
     weights = np.zeros(len(names))

@@ -142,3 +142,20 @@ def test_openings_are_sent_once_a_word_not_with_each_pair():
     [table] = toxicity.word_pairs(iter([texts]))
     assert table.shape[1] == 3
     assert table.groupby("kind").size().to_dict() == {1: 4, 2: 1, 3: 1}
+
+
+def test_word_pairs_are_shuffled_as_one_number_and_counted_exactly(spark):
+    draw = random.Random(7)
+    rows = [(n % 2, made_up(draw, draw.randint(0, 12))) for n in range(60)]
+    known = spark.createDataFrame(rows, "label int, text string")
+    before = defaultdict(lambda: (set(), set()))
+    for label, text in rows:
+        found = toxicity.words(text)
+        for previous, word in zip([b"", *found], found):
+            before[word][label].add(previous)
+    expected = sorted((*np.array(toxicity.hashes(word), np.uint64).view(np.int64).tolist(), len(toxic), len(ordinary))
+                      for word, (ordinary, toxic) in before.items())
+    names = spark.sparkContext.broadcast(toxicity.names_of(known))
+    assert toxicity.numbered_pairs(known, names).dtypes == [("pair", "bigint")]
+    counted = toxicity.counted_words(known)[["level_0", "level_1", "level_2", "toxic", "ordinary"]]
+    assert sorted(counted.itertuples(index=False, name=None)) == expected
