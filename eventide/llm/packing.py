@@ -26,7 +26,7 @@ from eventide.llm.tables import in_small_batches
 SEQUENCE = 4096
 GROUP_BYTES = 32 << 20   # text bytes a group stands for; a group has about as many tokens at most
 LONGEST = 64             # characters of a word worth remembering
-REMEMBERED = 1_000_000   # words a worker remembers, some 160 MB, before it starts afresh
+REMEMBERED = 500_000     # words a worker remembers, some 80 MB, before it starts afresh
 ENCODED_AT_ONCE = 1000
 
 #: Latin letters that are one letter in lower case too, and marks that end a word.
@@ -175,6 +175,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
     grouped = cut.withColumn("pack_group", group)
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
+        encoder_of.cache_clear()  # all texts are encoded by now, and the group needs the memory
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
         sequence, rows["offset"] = best_fit(rows["length"].to_numpy(), capacity)
         rows["sequence_id"] = rows.pop("pack_group") * (1 << 32) + sequence

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, mixing, near_dup, packing, quality, tokens, topk, toxicity
+from eventide.llm.tables import in_small_batches
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_MODEL = "piece_bpe_32k.model"
@@ -66,7 +67,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, learned without the held-out fold."""
-    docs = read(spark, data_dir, "documents")
+    docs = in_small_batches(read(spark, data_dir, "documents"))
     model = toxicity.train(docs, read(spark, data_dir, "labels").where(~toxicity_held_out()))
     score = toxicity.scorer(docs, model)("text")
     scored = docs.select("doc_id", toxicity_held_out().alias("held_out"), score.alias("score"))

@@ -19,10 +19,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_small_batches(docs: DataFrame, rows: int = 2000, size: str = "8m") -> DataFrame:
-    """Send at most ``rows`` documents, of about ``size`` bytes together, at once to Python workers from now
-    on. Batches are held several times over, on both sides, so long texts would otherwise take much of an
-    executor's memory."""
+def in_small_batches(docs: DataFrame, rows: int = 500, size: str = "2m") -> DataFrame:
+    """Read at most ``rows`` documents at once from now on, and send as many, of about ``size`` bytes together,
+    to Python workers. Batches are held several times over, on both sides, so long texts would otherwise take
+    much of an executor's memory."""
+    docs.sparkSession.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(rows))
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
     return docs
